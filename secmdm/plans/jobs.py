@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secmdm.operators import entities, exposure, incident, kpis, lineage, profile, quality, reports, sampling, silver
+from secmdm.plans import pipeline
 from secmdm.plans.feeds import Feeds
+from secmdm.schemas import RAW_TABLES
+from secmdm.session import scratch_path
+from secmdm.sources import catalog, validate
+from secmdm.sources import raw as raw_sources
 from secmdm.sources.catalog import DEFAULT_DATABASE, replace_table
 
 
@@ -387,3 +392,34 @@ def resize_table(spark: SparkSession, base: str, n: int = 50000, seed: int = 42)
     rows = silver.silver_holdings(raw, keep=("_file", "_row"))
     out = sampling.resize(rows, n, seed, ["_file", "_row"])
     return out.select("portfolio_id", "date", "region", "sector_code", "exposure_usd", "golden_resolved", "sub_product")
+
+
+# Landing, registration, validation and the pipeline -----------------------------------------
+
+def _raw_tables(f: Feeds) -> dict[str, DataFrame]:
+    return {name: f.raw(name) for name in RAW_TABLES}
+
+
+def land_raw_files(spark: SparkSession, base: str, target: str | None = None, num_files: int = 5) -> DataFrame:
+    """Lands the five raw tables under ``target`` (a fresh folder in the shared checkpoint
+    area when not given) and reports what was written."""
+    f = Feeds(spark, base)
+    out = target or scratch_path(spark, "landing")
+    return raw_sources.land_raw_files(spark, _raw_tables(f), out, num_files)
+
+
+def register_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    Feeds(spark, base)
+    return catalog.register_raw_tables(spark, base)
+
+
+def validate_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    return validate.validate_raw_tables(_raw_tables(Feeds(spark, base)))
+
+
+def refresh_all_tables(spark: SparkSession, base: str) -> DataFrame:
+    return pipeline.refresh_all_tables(spark, base)
+
+
+def upsert_silver_master(spark: SparkSession, base: str) -> DataFrame:
+    return pipeline.upsert_silver_master(spark, base)

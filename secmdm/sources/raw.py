@@ -102,10 +102,13 @@ def land_raw_files(spark: SparkSession, tables: dict[str, DataFrame], base: str,
     for name, df in tables.items():
         folder = write_raw(df, base, name, num_files)
         written = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
+        per_file = written.select(F.input_file_name().alias("_file")).groupBy("_file").agg(
+            F.count(F.lit(1)).alias("_n")
+        )
         reports.append(
-            written.agg(
-                F.count(F.lit(1)).alias("rows_written"),
-                F.count_distinct(F.input_file_name()).alias("files_written"),
+            per_file.agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_written"),
+                F.count(F.lit(1)).alias("files_written"),
             ).select(F.lit(raw_name(name)).alias("folder"), "rows_written", "files_written")
         )
     out = reports[0]
