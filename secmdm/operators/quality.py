@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.cleanse import blank_as_null
 from secmdm.functions.calendar import week_start
-from secmdm.operators.silver import COMBO_KEYS
+from secmdm.operators.silver import COMBO_KEYS, SILVER_SECURITY_MASTER_SQL
 
 K = ("date", "region", "sub_product")
 ID_FIELDS = ("cusip", "isin", "sedol")
@@ -126,3 +126,44 @@ def with_discordant_flag(master: DataFrame, name: str = "discordant_conflict_fla
 def quality_daily_discordant(master: DataFrame) -> DataFrame:
     """Daily quality counts where a conflict means disagreeing identifiers."""
     return quality_daily(with_discordant_flag(master), conflict="discordant_conflict_flag")
+
+
+# Reference SQL (DuckDB dialect) for the daily and weekly measures, built on the silver SQL.
+
+QUALITY_DAILY_SQL = f"""
+WITH m AS ({SILVER_SECURITY_MASTER_SQL}),
+daily AS (
+  SELECT date, region, sub_product,
+    count(*) FILTER (WHERE identifier_conflict_flag) AS c,
+    count(*) FILTER (WHERE adr_mapping_issue_flag OR (sub_product = 'etf' AND identifier_conflict_flag)) AS a
+  FROM m GROUP BY date, region, sub_product
+),
+by_isin AS (
+  SELECT date, region, sub_product, count(*) AS n FROM m
+  WHERE isin IS NOT NULL AND isin <> '' GROUP BY date, region, sub_product, isin
+  HAVING count(DISTINCT NULLIF(bloomberg_ticker, '')) > 1 AND count(DISTINCT vendor) > 1
+),
+by_cusip AS (
+  SELECT date, region, sub_product, count(*) AS n FROM m
+  WHERE cusip IS NOT NULL AND cusip <> '' GROUP BY date, region, sub_product, cusip
+  HAVING count(DISTINCT NULLIF(bloomberg_ticker, '')) > 1 AND count(DISTINCT vendor) > 1
+),
+d AS (
+  SELECT date, region, sub_product, sum(n) AS n
+  FROM (SELECT * FROM by_isin UNION ALL SELECT * FROM by_cusip) GROUP BY date, region, sub_product
+)
+SELECT daily.date, daily.region, daily.sub_product,
+  CAST(daily.c AS BIGINT) AS identifier_conflict_events,
+  CAST(COALESCE(d.n, 0) AS BIGINT) AS duplicate_candidates,
+  CAST(daily.a AS BIGINT) AS adr_etf_mapping_issues
+FROM daily LEFT JOIN d ON daily.date = d.date AND daily.region = d.region AND daily.sub_product = d.sub_product
+"""
+
+QUALITY_WEEKLY_SQL = f"""
+WITH q AS ({QUALITY_DAILY_SQL})
+SELECT date_trunc('week', date)::TIMESTAMP AS week_start, region, sub_product,
+  CAST(sum(identifier_conflict_events) AS BIGINT) AS weekly_identifier_conflicts,
+  CAST(sum(duplicate_candidates) AS BIGINT) AS weekly_duplicate_candidates,
+  CAST(sum(adr_etf_mapping_issues) AS BIGINT) AS weekly_mapping_issues
+FROM q GROUP BY 1, 2, 3
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import in_range
 from secmdm.operators.quality import K
+from secmdm.operators.silver import SILVER_VENDOR_CHANGE_LOG_SQL
 
 INCIDENT_VENDORS = ("bloomberg", "moody's", "internal-mdm")
 
@@ -97,3 +98,11 @@ def gold_vendor_changes(changes: DataFrame) -> DataFrame:
         F.col("change_time").alias("change_date"), "vendor", "change_type", "scope_region", "module", "notes",
         "error_codes",
     )
+
+
+# Reference SQL (DuckDB dialect) for the presentation change log.
+
+GOLD_VENDOR_CHANGES_SQL = f"""
+WITH s AS ({SILVER_VENDOR_CHANGE_LOG_SQL})
+SELECT change_time AS change_date, vendor, change_type, scope_region, module, notes, error_codes FROM s
+"""
