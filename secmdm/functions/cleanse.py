@@ -25,8 +25,15 @@ def folded(c: Column | str) -> Column:
 
 
 def clean_identifier(c: Column | str) -> Column:
-    """CUSIP, ISIN, SEDOL: drop every non-alphanumeric character and upper-case; NULL stays NULL."""
-    return F.upper(F.regexp_replace(_c(c), r"[^A-Za-z0-9]", ""))
+    """CUSIP, ISIN, SEDOL: drop every non-alphanumeric character and upper-case; NULL stays NULL.
+
+    Most identifiers are already clean, so a match test runs first and the (much slower)
+    replacement only runs on values that need it.
+    """
+    col = _c(c)
+    return F.when(col.rlike(r"^[A-Za-z0-9]*$"), F.upper(col)).otherwise(
+        F.upper(F.regexp_replace(col, r"[^A-Za-z0-9]", ""))
+    )
 
 
 def clean_code(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.cleanse import blank_as_null
 from secmdm.operators.quality import ID_FIELDS, discordant_groups
-from secmdm.operators.silver import COMBO_KEYS
+from secmdm.operators.silver import combo_key
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.session import checkpoint_root
 
@@ -101,12 +101,15 @@ def resolve_entities(master: DataFrame, min_shared: int = 2, max_rounds: int = 6
 
 
 def attach_entities(master: DataFrame, entities: DataFrame) -> DataFrame:
-    """Master rows with the entity of their tuple; rows with all-NULL tuples drop out."""
-    rows = with_tuple(master)
-    ent = entities.select(*[F.col(f).alias(f"_e_{f}") for f in ID_FIELDS], "entity_id")
-    cond = [rows[f"_t_{f}"].eqNullSafe(ent[f"_e_{f}"]) for f in ID_FIELDS]
-    joined = rows.join(ent, cond, "inner")
-    return joined.drop(*[f"_e_{f}" for f in ID_FIELDS], *[f"_t_{f}" for f in ID_FIELDS], "member_key")
+    """Master rows with the entity of their tuple; rows with all-NULL tuples drop out.
+
+    The tuple is joined as one struct key (NULL fields equal), one row per key on the
+    entity side, so adaptive execution can split a hot tuple on the master side.
+    """
+    rows = with_tuple(master).withColumn("_tk", F.struct(*[F.col(f"_t_{f}") for f in ID_FIELDS]))
+    ent = entities.select(F.struct(*[F.col(f).alias(f"_t_{f}") for f in ID_FIELDS]).alias("_tk"), "entity_id")
+    joined = rows.join(ent, "_tk", "inner")
+    return joined.drop("_tk", *[f"_t_{f}" for f in ID_FIELDS], "member_key")
 
 
 def _vendor_rank(rules: Rules) -> F.Column:
@@ -228,12 +231,12 @@ def entity_summary(master: DataFrame, attached: DataFrame, rules: Rules = DEFAUL
     """Counts on resolved entities: all, multi-vendor, conflicted in the last N days, records per entity."""
     latest = master.agg(F.max("date").alias("latest"))
     per_entity = attached.groupBy("entity_id").agg((F.min("vendor") != F.max("vendor")).alias("multi"))
-    groups = discordant_groups(master).withColumn("_disc", F.lit(True))
+    groups = discordant_groups(master)
     recent = attached.crossJoin(F.broadcast(latest)).where(
         (F.col("date") >= F.date_sub(F.col("latest"), rules.kpi_days - 1)) & (F.col("date") <= F.col("latest"))
     )
-    g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in COMBO_KEYS], "_disc")
-    hit = recent.join(g, [recent[k].eqNullSafe(g[f"_g_{k}"]) for k in COMBO_KEYS], "inner")
+    g = groups.select(combo_key().alias("_combo"))
+    hit = recent.withColumn("_combo", combo_key()).join(g, "_combo", "left_semi")
     conflicted = hit.select("entity_id").distinct().agg(F.count(F.lit(1)).alias("conflicted_last_30d"))
     counts = per_entity.agg(F.count(F.lit(1)).alias("entities"), F.count_if("multi").alias("multi_vendor_entities"))
     records = master.agg(F.count_distinct(HASH).alias("_records"))

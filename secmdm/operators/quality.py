@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.cleanse import blank_as_null
 from secmdm.functions.calendar import week_start
-from secmdm.operators.silver import COMBO_KEYS, SILVER_SECURITY_MASTER_SQL
+from secmdm.operators.silver import COMBO_KEYS, SILVER_SECURITY_MASTER_SQL, combo_key
 
 K = ("date", "region", "sub_product")
 ID_FIELDS = ("cusip", "isin", "sedol")
@@ -115,12 +115,9 @@ def discordant_groups(master: DataFrame) -> DataFrame:
 
 def with_discordant_flag(master: DataFrame, name: str = "discordant_conflict_flag") -> DataFrame:
     """Marks each master row whose day, issuer and class group has disagreeing identifiers."""
-    groups = discordant_groups(master).select(*[F.col(k).alias(f"_g_{k}") for k in COMBO_KEYS]).withColumn(
-        "_hit", F.lit(True)
-    )
-    cond = [master[k].eqNullSafe(groups[f"_g_{k}"]) for k in COMBO_KEYS]
-    out = master.join(groups, cond, "left").withColumn(name, F.coalesce(F.col("_hit"), F.lit(False)))
-    return out.drop("_hit", *[f"_g_{k}" for k in COMBO_KEYS])
+    groups = discordant_groups(master).select(combo_key().alias("_combo")).withColumn("_hit", F.lit(True))
+    out = master.withColumn("_combo", combo_key()).join(groups, "_combo", "left")
+    return out.withColumn(name, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit", "_combo")
 
 
 def quality_daily_discordant(master: DataFrame) -> DataFrame:

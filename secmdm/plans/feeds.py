@@ -16,7 +16,7 @@ from secmdm.operators import exposure, quality, silver
 from secmdm.operators.reports import gold_vendor_changes
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.session import prepare
-from secmdm.sources.raw import read_raw_table
+from secmdm.sources.raw import read_raw_table, spread, with_position
 
 
 class Feeds:
@@ -26,8 +26,10 @@ class Feeds:
         self.base = base
         self.rules = rules
 
-    def raw(self, name: str) -> DataFrame:
-        return read_raw_table(self.spark, self.base, name)
+    def raw(self, name: str, position: bool = False) -> DataFrame:
+        """A raw table; ``position=True`` adds its file position (``_file``, ``_row``)."""
+        df = read_raw_table(self.spark, self.base, name)
+        return spread(with_position(df) if position else df)
 
     @cached_property
     def raw_master(self) -> DataFrame:

@@ -17,7 +17,7 @@ from secmdm.operators import entities, exposure, incident, kpis, lineage, profil
 from secmdm.plans import pipeline
 from secmdm.plans.feeds import Feeds
 from secmdm.schemas import RAW_TABLES
-from secmdm.session import scratch_path
+from secmdm.session import checkpoint_root, scratch_path
 from secmdm.sources import catalog, validate
 from secmdm.sources import raw as raw_sources
 from secmdm.sources.catalog import DEFAULT_DATABASE, replace_table
@@ -292,7 +292,10 @@ class _Entities:
     def __init__(self, spark: SparkSession, base: str, min_shared: int = 2):
         self.f = Feeds(spark, base)
         self.resolved = entities.resolve_entities(self.f.master, min_shared)
-        self.attached = entities.attach_entities(self.f.master, self.resolved)
+        # The attached master feeds several aggregates; materialise it once in the shared
+        # checkpoint folder instead of re-deriving the silver master for each of them.
+        checkpoint_root(spark)
+        self.attached = entities.attach_entities(self.f.master, self.resolved).checkpoint()
 
     @property
     def golden(self) -> DataFrame:
@@ -365,8 +368,7 @@ def normalize_basket_weights(spark: SparkSession, base: str) -> DataFrame:
 def _positioned_master(f: Feeds) -> DataFrame:
     """Silver master rows with the file and row index of their raw row, a position key that
     does not depend on how Spark splits the files."""
-    raw = f.raw_master.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return silver.silver_security_master(raw, f.rules)
+    return silver.silver_security_master(f.raw("raw_security_master_ingest", position=True), f.rules)
 
 
 def weighted_sample_rows(spark: SparkSession, base: str, n: int = 1000, seed: int = 42) -> DataFrame:
@@ -386,10 +388,7 @@ def weighted_resample_rows(spark: SparkSession, base: str, n: int = 100000, seed
 
 def resize_table(spark: SparkSession, base: str, n: int = 50000, seed: int = 42) -> DataFrame:
     f = Feeds(spark, base)
-    raw = f.raw("raw_holdings_report").select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    rows = silver.silver_holdings(raw, keep=("_file", "_row"))
+    rows = silver.silver_holdings(f.raw("raw_holdings_report", position=True), keep=("_file", "_row"))
     out = sampling.resize(rows, n, seed, ["_file", "_row"])
     return out.select("portfolio_id", "date", "region", "sector_code", "exposure_usd", "golden_resolved", "sub_product")
 

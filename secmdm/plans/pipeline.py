@@ -21,7 +21,7 @@ from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.schemas import GOLD_TABLES, SILVER_TABLES
 from secmdm.session import checkpoint_root, prepare
 from secmdm.sources.catalog import DEFAULT_DATABASE, qualified, replace_table
-from secmdm.sources.raw import read_raw_table
+from secmdm.sources.raw import read_raw_table, spread
 
 
 def refresh_all_tables(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE,
@@ -30,7 +30,7 @@ def refresh_all_tables(spark: SparkSession, base: str, database: str = DEFAULT_D
     prepare(spark)
 
     def raw(name: str) -> DataFrame:
-        return read_raw_table(spark, base, name)
+        return spread(read_raw_table(spark, base, name))
 
     def write(df: DataFrame, name: str) -> DataFrame:
         return spark.table(replace_table(df, database, name))
@@ -113,7 +113,7 @@ def upsert_silver_master(spark: SparkSession, base: str, cutoff: str = "2025-09-
                          database: str = DEFAULT_DATABASE, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Loads deliveries before ``cutoff`` as the first batch, then merges all later ones."""
     prepare(spark)
-    rows = silver.master_rows(read_raw_table(spark, base, "raw_security_master_ingest"), rules)
+    rows = silver.master_rows(spread(read_raw_table(spark, base, "raw_security_master_ingest")), rules)
     early = F.col("ingest_time") < F.lit(cutoff).cast("timestamp")
     table = load_master(rows.where(early), database)
     merge_master(rows.where(~F.coalesce(early, F.lit(False))), database)

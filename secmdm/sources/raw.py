@@ -52,6 +52,24 @@ def read_raw_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_raw(spark, raw_location(spark, base, name), RAW_SCHEMAS[name])
 
 
+def with_position(df: DataFrame) -> DataFrame:
+    """Adds ``_file`` and ``_row``: where the row sits in its file, independent of how Spark
+    splits the files.  Must be applied directly to a file scan."""
+    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins a scan that arrives in fewer splits than the session has cores.
+
+    A single small file (one row group) is read by one task, and every row-level step after
+    it would run single-threaded.  Large inputs arrive in many splits and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def timestamps_to_iso(df: DataFrame) -> DataFrame:
     """Every datetime column as UTC ISO text floored to milliseconds; a missing time as ``NaT``.
 
