@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from secmdm.functions.cleanse import blank_as_null
 from secmdm.operators.quality import ID_FIELDS, discordant_groups
 from secmdm.operators.silver import combo_key
+from secmdm.operators.sampling import global_positions
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.session import checkpoint_root
 
@@ -38,7 +39,7 @@ def with_tuple(master: DataFrame) -> DataFrame:
 
 
 def _star_edges(nodes: DataFrame, min_shared: int) -> DataFrame:
-    """(src, dst) edges linking every tuple to the smallest tuple of each block it belongs to."""
+    """(src, dst) node-id edges linking every tuple to the smallest tuple of each block it is in."""
     edges = None
     for subset in combinations(ID_FIELDS, min_shared):
         cols = [f"_t_{f}" for f in subset]
@@ -46,8 +47,8 @@ def _star_edges(nodes: DataFrame, min_shared: int) -> DataFrame:
         for c in cols:
             present = present & F.col(c).isNotNull()
         block = nodes.where(present)
-        heads = block.groupBy(*cols).agg(F.min("member_key").alias("dst"))
-        e = block.join(heads, cols, "inner").select(F.col("member_key").alias("src"), "dst").where(
+        heads = block.groupBy(*cols).agg(F.min("node_id").alias("dst"))
+        e = block.join(heads, cols, "inner").select(F.col("node_id").alias("src"), "dst").where(
             F.col("src") != F.col("dst")
         )
         edges = e if edges is None else edges.unionByName(e)
@@ -57,30 +58,34 @@ def _star_edges(nodes: DataFrame, min_shared: int) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Smallest reachable key per node, by min-label propagation with pointer jumping.
 
-    ``nodes`` has ``member_key``; ``edges`` has ``src`` and ``dst``.  Returns
-    (member_key, label).  Raises ``RuntimeError`` when ``max_rounds`` pass without convergence.
+    ``nodes`` has a long ``node_id``; ``edges`` has ``src`` and ``dst`` ids.  Returns
+    (node_id, label).  Each round is one aggregate over (node, candidate label) rows that
+    also carries the node's previous label, so convergence is checked by scanning the
+    checkpointed round, without another join.  Raises ``RuntimeError`` when ``max_rounds``
+    pass without convergence.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
-    labels = nodes.select(F.col("member_key").alias("node"), F.col("member_key").alias("label")).distinct()
-    labels = labels.checkpoint()
+    labels = nodes.select(F.col("node_id").alias("node"), F.col("node_id").alias("label")).checkpoint()
     for _ in range(max_rounds):
+        own = labels.select("node", "label", F.col("label").alias("prev"))
         # Propagate: each node takes the smallest label among its neighbours.
         via_edges = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast("long").alias("prev")
         )
         # Jump: each node takes its label's label.
         jump = labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.node")).select(
-            F.col("a.node").alias("node"), F.col("b.label").alias("label")
+            F.col("a.node").alias("node"), F.col("b.label").alias("label"), F.lit(None).cast("long").alias("prev")
+        )
+        new = own.unionByName(via_edges).unionByName(jump).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("prev").alias("prev")
         )
-        new = labels.unionByName(via_edges).unionByName(jump).groupBy("node").agg(F.min("label").alias("label"))
         new = new.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.select(F.col("node").alias("member_key"), "label")
+        labels = new.select("node", "label")
+        if new.where(F.col("label") != F.col("prev")).limit(1).count() == 0:
+            return labels.select(F.col("node").alias("node_id"), "label")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -90,13 +95,15 @@ def resolve_entities(master: DataFrame, min_shared: int = 2, max_rounds: int = 6
         raise ValueError("min_shared must be between 1 and 3")
     rows = with_tuple(master)
     nodes = rows.groupBy(*[f"_t_{f}" for f in ID_FIELDS], "member_key").agg(F.count(F.lit(1)).alias("rows"))
-    nodes = nodes.checkpoint()
+    # Number the tuples in member-key order: the smallest id is the smallest key, and the
+    # propagation rounds aggregate and join longs instead of text.
+    nodes = global_positions(nodes, [F.col("member_key")], name="node_id")
     edges = _star_edges(nodes, min_shared)
     comps = connected_components(nodes, edges, max_rounds)
-    out = nodes.join(comps, "member_key", "inner")
+    keys = nodes.select(F.col("node_id").alias("label"), F.col("member_key").alias("entity_id"))
+    out = nodes.join(comps, "node_id", "inner").join(keys, "label", "inner")
     return out.select(
-        *[F.col(f"_t_{f}").alias(f) for f in ID_FIELDS], F.col("label").alias("entity_id"),
-        F.col("rows").cast("bigint").alias("rows"),
+        *[F.col(f"_t_{f}").alias(f) for f in ID_FIELDS], "entity_id", F.col("rows").cast("bigint").alias("rows"),
     )
 
 
@@ -230,7 +237,7 @@ def attribute_lineage(golden: DataFrame, attached: DataFrame, comments: DataFram
 def entity_summary(master: DataFrame, attached: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Counts on resolved entities: all, multi-vendor, conflicted in the last N days, records per entity."""
     latest = master.agg(F.max("date").alias("latest"))
-    per_entity = attached.groupBy("entity_id").agg((F.min("vendor") != F.max("vendor")).alias("multi"))
+    per_entity = attached.groupBy("entity_id").agg((F.count_distinct("vendor") >= 2).alias("multi"))
     groups = discordant_groups(master)
     recent = attached.crossJoin(F.broadcast(latest)).where(
         (F.col("date") >= F.date_sub(F.col("latest"), rules.kpi_days - 1)) & (F.col("date") <= F.col("latest"))

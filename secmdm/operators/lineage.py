@@ -25,9 +25,9 @@ def approved_records(comments: DataFrame) -> DataFrame:
 def multi_vendor_records(master: DataFrame, record_key: str = HASH) -> DataFrame:
     """Records delivered under at least two distinct vendors, over all dates."""
     g = master.where(F.col(record_key).isNotNull()).groupBy(record_key).agg(
-        (F.min("vendor") != F.max("vendor")).alias("_mv")
+        F.count_distinct("vendor").alias("_vendors")
     )
-    return g.where("_mv").select(F.col(record_key).alias(HASH))
+    return g.where(F.col("_vendors") >= 2).select(F.col(record_key).alias(HASH))
 
 
 def lineage_records(master: DataFrame, comments: DataFrame) -> DataFrame:

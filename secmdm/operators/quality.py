@@ -2,7 +2,9 @@
 
 Duplicate candidates are computed in one pass over the master: ISIN and CUSIP are stacked
 into one (field, value) column and grouped with the daily key.  "More than one distinct
-value" is tested as ``min != max``, which combines map-side, instead of a distinct count.
+value" of a text column is a distinct count, which Spark plans as two levels of hash
+aggregation that combine map-side; ``min``/``max`` of text would fall back to a sort-based
+aggregate over every row.
 """
 
 from __future__ import annotations
@@ -36,12 +38,10 @@ def duplicate_candidates(master: DataFrame) -> DataFrame:
     ticker = blank_as_null("bloomberg_ticker")
     groups = stacked.groupBy(*K, "field", "value").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(ticker).alias("t_lo"),
-        F.max(ticker).alias("t_hi"),
-        F.min("vendor").alias("v_lo"),
-        F.max("vendor").alias("v_hi"),
+        F.count_distinct(ticker).alias("tickers"),
+        F.count_distinct("vendor").alias("vendors"),
     )
-    discordant = groups.where((F.col("t_lo") != F.col("t_hi")) & (F.col("v_lo") != F.col("v_hi")))
+    discordant = groups.where((F.col("tickers") > 1) & (F.col("vendors") > 1))
     return discordant.groupBy(*K).agg(F.sum("n").alias("duplicate_candidates"))
 
 
@@ -102,15 +102,9 @@ def identifier_discordance(master: DataFrame) -> DataFrame:
 
 def discordant_groups(master: DataFrame) -> DataFrame:
     """The (date, issuer, class) keys with disagreeing identifiers in any field."""
-    aggs = []
-    for f in ID_FIELDS:
-        v = blank_as_null(f)
-        aggs.append((F.min(v) != F.max(v)).alias(f"_d_{f}"))
-    g = master.groupBy(*COMBO_KEYS).agg(*aggs)
-    any_d = F.coalesce(F.col("_d_cusip"), F.lit(False)) | F.coalesce(F.col("_d_isin"), F.lit(False)) | F.coalesce(
-        F.col("_d_sedol"), F.lit(False)
-    )
-    return g.where(any_d).select(*COMBO_KEYS)
+    stacked = _stack_ids(master, COMBO_KEYS).where(F.col("value").isNotNull())
+    per_field = stacked.groupBy(*COMBO_KEYS, "field").agg(F.count_distinct("value").alias("n"))
+    return per_field.where(F.col("n") > 1).select(*COMBO_KEYS).distinct()
 
 
 def with_discordant_flag(master: DataFrame, name: str = "discordant_conflict_flag") -> DataFrame:
