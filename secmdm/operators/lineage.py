@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secmdm.functions.calendar import date_range, in_range
+from secmdm.functions.calendar import date_range
 from secmdm.operators.quality import K
 from secmdm.operators.silver import SILVER_SECURITY_MASTER_SQL, SILVER_STEWARD_COMMENTARY_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
+from secmdm.session import checkpoint_root
 
 HASH = "source_record_hash"
 
@@ -56,14 +57,24 @@ def lineage_completeness(
     """Dense daily percentage of records with lineage per date, region and sub-product.
 
     ``denominator='rows'`` divides by deliveries, so repeats lower the value; ``'records'``
-    divides by distinct records.  Cells without data read 0.00.
+    divides by distinct records.  Cells without data read 0.00.  The master is reduced once
+    to (cell, record, vendor) counts; the multi-vendor test, the cell statistics and the
+    region and sub-product sets all read that one aggregate, so the master is scanned once.
     """
     spark = master.sparkSession
-    in_cal = master.where(in_range("date", rules.calendar_start, rules.calendar_end))
-    per_record = in_cal.groupBy(*K, HASH).agg(F.count(F.lit(1)).alias("n"))
-    marked = per_record.join(
-        lineage_records(master, comments).withColumn("_has", F.lit(True)), HASH, "left"
-    )
+    # One row per (cell, record, vendor): far smaller than the deliveries, and read three
+    # times below (multi-vendor test, cell statistics, region and sub-product sets), each
+    # needing different columns, so it is materialised once in the shared checkpoint folder
+    # rather than re-derived from the master by each reader.
+    checkpoint_root(spark)
+    base = master.groupBy(*K, HASH, "vendor").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    # A NULL hash never counts (``with_lineage`` tests it) and cells outside the calendar
+    # never meet the scaffold, so ``base`` needs no filters.
+    multi = base.groupBy(HASH).agg(F.count_distinct("vendor").alias("_v")).where(F.col("_v") >= 2).select(HASH)
+    lineage_set = approved_records(comments).union(multi).distinct().select(
+        F.struct(HASH).alias("_h"), F.lit(True).alias("_has"))
+    per_record = base.groupBy(*K, HASH).agg(F.sum("n").alias("n"))
+    marked = per_record.withColumn("_h", F.struct(HASH)).join(lineage_set, "_h", "left")
     with_lineage = F.count_if(F.col("_has") & F.col(HASH).isNotNull())
     if denominator == "rows":
         total = F.sum("n")
@@ -71,9 +82,11 @@ def lineage_completeness(
         total = F.count_if(F.col(HASH).isNotNull())
     else:
         raise ValueError(f"denominator must be 'rows' or 'records', not {denominator!r}")
-    stats = marked.groupBy(*K).agg(total.alias("total"), with_lineage.alias("with_lineage"))
-    cells = scaffold(spark, master, rules)
-    out = cells.join(stats, list(K), "left")
+    key = F.struct(*[F.col(k) for k in K])
+    stats = marked.groupBy(*K).agg(total.alias("total"), with_lineage.alias("with_lineage")).select(
+        key.alias("_k"), "total", "with_lineage")
+    cells = scaffold(spark, base, rules).withColumn("_k", key)
+    out = cells.join(stats, "_k", "left")
     pct = F.expr("CAST(COALESCE(ROUND(try_divide(100.0 * with_lineage, total), 2), 0) AS DECIMAL(27,2))")
     return out.select(*K, pct.alias("lineage_completeness_pct"))
 

@@ -20,24 +20,43 @@ K = ("date", "region", "sub_product")
 ID_FIELDS = ("cusip", "isin", "sedol")
 
 
-def duplicate_candidates(master: DataFrame) -> DataFrame:
+def _delivery_counts(master: DataFrame, conflict: str) -> DataFrame:
+    """Master rows collapsed to counts per day key, identifiers, ticker, vendor and flags.
+
+    Every daily measure can be computed from this one aggregate, so the master is read once
+    and the partial aggregation already merges repeated deliveries map-side.
+    """
+    return master.groupBy(
+        *K, "isin", "cusip", "bloomberg_ticker", "vendor",
+        F.col(conflict).alias("_conflict"), F.col("adr_mapping_issue_flag").alias("_adr"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def duplicate_candidates(counts: DataFrame) -> DataFrame:
     """Per daily key: rows in ISIN groups, plus rows in CUSIP groups, that show more than one
-    non-empty ticker and more than one vendor.  A row can count twice; NULL dates score 0."""
-    stacked = master.where(F.col("date").isNotNull()).select(
+    non-empty ticker and more than one vendor.  A row can count twice.
+
+    ``counts`` is the output of ``_delivery_counts`` (a count ``n`` per distinct row shape).
+    A NULL-date group is computed here too; the equi-join in ``quality_daily`` never matches
+    it, so NULL dates score 0.  Filtering it here instead would be pushed below the shared
+    aggregate and stop the two branches from reusing one exchange.
+    """
+    stacked = counts.select(
         *K,
         "bloomberg_ticker",
         "vendor",
+        "n",
         F.explode(
             F.array(
                 F.struct(F.lit("isin").alias("field"), F.col("isin").alias("value")),
                 F.struct(F.lit("cusip").alias("field"), F.col("cusip").alias("value")),
             )
         ).alias("id"),
-    ).select(*K, "bloomberg_ticker", "vendor", "id.field", "id.value")
+    ).select(*K, "bloomberg_ticker", "vendor", "n", "id.field", "id.value")
     stacked = stacked.where(F.col("value").isNotNull() & (F.col("value") != ""))
     ticker = blank_as_null("bloomberg_ticker")
     groups = stacked.groupBy(*K, "field", "value").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("n").alias("n"),
         F.count_distinct(ticker).alias("tickers"),
         F.count_distinct("vendor").alias("vendors"),
     )
@@ -50,19 +69,23 @@ def quality_daily(master: DataFrame, conflict: str = "identifier_conflict_flag")
 
     ``conflict`` names the boolean column that marks a conflict row.
     """
-    flag = F.col(conflict)
-    daily = master.groupBy(*K).agg(
-        F.count_if(flag).alias("identifier_conflict_events"),
-        F.count_if(F.col("adr_mapping_issue_flag") | ((F.col("sub_product") == "etf") & flag)).alias(
-            "adr_etf_mapping_issues"
-        ),
+    counts = _delivery_counts(master, conflict)
+    flag = F.col("_conflict")
+    mapping = F.col("_adr") | ((F.col("sub_product") == "etf") & flag)
+    daily = counts.groupBy(*K).agg(
+        F.sum(F.when(flag, F.col("n")).otherwise(0)).cast("bigint").alias("identifier_conflict_events"),
+        F.sum(F.when(mapping, F.col("n")).otherwise(0)).cast("bigint").alias("adr_etf_mapping_issues"),
     )
-    dups = duplicate_candidates(master)
-    out = daily.join(dups, list(K), "left")
+    dups = duplicate_candidates(counts)
+    # Joined on one struct key: a struct is never NULL, so no filter is inferred and pushed
+    # into the duplicate branch, and both branches reuse the one shuffle of ``counts``.
+    key = F.struct(*[F.col(k) for k in K])
+    out = daily.withColumn("_k", key).join(dups.select(key.alias("_k"), "duplicate_candidates"), "_k", "left")
+    dup = F.when(F.col("date").isNull(), F.lit(0)).otherwise(F.coalesce(F.col("duplicate_candidates"), F.lit(0)))
     return out.select(
         *K,
         "identifier_conflict_events",
-        F.coalesce(F.col("duplicate_candidates"), F.lit(0)).cast("bigint").alias("duplicate_candidates"),
+        dup.cast("bigint").alias("duplicate_candidates"),
         "adr_etf_mapping_issues",
     )
 

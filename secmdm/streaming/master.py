@@ -41,7 +41,7 @@ def raw_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_tr
 
 
 def _table_exists(spark: SparkSession, database: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, database)
+    return spark.catalog.tableExists(f"{database}.{name}")
 
 
 def _overwrite_partitions(df: DataFrame, database: str, name: str, partition: str) -> None:
