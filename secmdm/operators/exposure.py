@@ -147,3 +147,23 @@ SELECT date, region, sub_product,
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total_misclassified_usd
 FROM e
 """
+
+EXPOSURE_IMPACT_BY_SECTOR_SQL = f"""
+WITH h AS ({SILVER_HOLDINGS_SQL}),
+avgs AS (
+  SELECT region, sub_product, sector_code,
+    avg(CASE WHEN golden_resolved = false AND (date IS NULL OR date < DATE '2025-08-25') THEN exposure_usd END) AS pre_avg,
+    avg(CASE WHEN golden_resolved = false AND date >= DATE '2025-08-25' THEN exposure_usd END) AS post_avg
+  FROM h WHERE sector_code IS NOT NULL GROUP BY region, sub_product, sector_code
+)
+SELECT h.date, h.region, h.sector_code,
+  CAST(sum(CASE WHEN h.golden_resolved = false AND COALESCE(a.post_avg, 0) <> COALESCE(a.pre_avg, 0)
+            THEN COALESCE(h.exposure_usd, 0) ELSE 0 END) AS DOUBLE) AS misclassified_exposure_usd
+FROM h LEFT JOIN avgs a ON h.region = a.region AND h.sub_product = a.sub_product AND h.sector_code = a.sector_code
+WHERE h.date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12'
+GROUP BY h.date, h.region, h.sector_code
+"""
+
+EXPOSURE_IMPACT_DEDUPLICATED_SQL = EXPOSURE_IMPACT_SQL.replace(
+    f"WITH h AS ({SILVER_HOLDINGS_SQL})", f"WITH h AS (SELECT DISTINCT * FROM ({SILVER_HOLDINGS_SQL}))"
+)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import date_range, in_range
-from secmdm.operators.quality import K
+from secmdm.operators.quality import K, QUALITY_DAILY_SQL
+from secmdm.operators.silver import SILVER_STEWARD_COMMENTARY_SQL, SILVER_VENDOR_CHANGE_LOG_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
 
 SCOPES = ("EMEA", "US", "APAC")
@@ -202,3 +203,38 @@ def steward_override_summary(comments: DataFrame, start: date = date(2025, 8, 20
         F.count_distinct("user_id").alias("stewards"),
         F.count_if(F.col("region") == "EMEA").alias("emea_comments"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+
+CONTRIBUTION_RANKING_SQL = f"""
+WITH q AS ({QUALITY_DAILY_SQL}),
+s AS (
+  SELECT region, sub_product, CAST(sum(duplicate_candidates) AS BIGINT) AS duplicates,
+    CAST(sum(adr_etf_mapping_issues) AS BIGINT) AS mapping_issues
+  FROM q WHERE date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12' GROUP BY ALL
+)
+SELECT region, sub_product, duplicates, mapping_issues,
+  CASE WHEN sum(duplicates) OVER () <> 0 THEN duplicates / sum(duplicates) OVER () END AS duplicate_share,
+  CASE WHEN sum(mapping_issues) OVER () <> 0 THEN mapping_issues / sum(mapping_issues) OVER () END AS mapping_share,
+  CAST(rank() OVER (ORDER BY duplicates DESC) AS INTEGER) AS duplicate_rank,
+  CAST(rank() OVER (ORDER BY mapping_issues DESC) AS INTEGER) AS mapping_rank
+FROM s
+"""
+
+VENDOR_SCOPE_ERROR_CODES_SQL = f"""
+WITH c AS ({SILVER_VENDOR_CHANGE_LOG_SQL}),
+e AS (SELECT *, unnest(string_split(error_codes, ',')) AS code FROM c WHERE error_codes IS NOT NULL)
+SELECT week_start, vendor, scope_region, code, CAST(count(*) AS BIGINT) AS mentions,
+  CAST(count(DISTINCT (change_time, change_type, module, notes)) AS BIGINT) AS distinct_changes
+FROM e WHERE code <> '' GROUP BY ALL
+"""
+
+STEWARD_OVERRIDE_SUMMARY_SQL = f"""
+WITH c AS ({SILVER_STEWARD_COMMENTARY_SQL})
+SELECT COALESCE(date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12', false) AS in_window,
+  attribute_name, reason_code, approval_status, CAST(count(*) AS BIGINT) AS comments,
+  CAST(count(DISTINCT source_record_hash) AS BIGINT) AS records, CAST(count(DISTINCT user_id) AS BIGINT) AS stewards,
+  CAST(count(*) FILTER (WHERE region = 'EMEA') AS BIGINT) AS emea_comments
+FROM c GROUP BY ALL
+"""

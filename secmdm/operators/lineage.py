@@ -119,3 +119,10 @@ SELECT cells.date, cells.region, cells.sub_product,
 FROM cells LEFT JOIN stats ON cells.date = stats.date AND cells.region = stats.region
   AND cells.sub_product = stats.sub_product
 """
+
+LINEAGE_COMPLETENESS_BY_RECORD_SQL = LINEAGE_COMPLETENESS_SQL.replace(
+    "count(*) AS total,", "count(DISTINCT m.source_record_hash) AS total,"
+).replace(
+    "round((100 * with_lineage)::DECIMAL(38, 10) / total, 2)",
+    "CASE WHEN total > 0 THEN round((100 * with_lineage)::DECIMAL(38, 10) / total, 2) END",
+)

@@ -181,3 +181,62 @@ SELECT date_trunc('week', date)::TIMESTAMP AS week_start, region, sub_product,
   CAST(sum(adr_etf_mapping_issues) AS BIGINT) AS weekly_mapping_issues
 FROM q GROUP BY 1, 2, 3
 """
+
+IDENTIFIER_DISCORDANCE_SQL = f"""
+WITH m AS ({SILVER_SECURITY_MASTER_SQL}),
+ids AS (
+  SELECT date, issuer_name, share_class, 'cusip' AS field, NULLIF(cusip, '') AS value FROM m
+  UNION ALL SELECT date, issuer_name, share_class, 'isin', NULLIF(isin, '') FROM m
+  UNION ALL SELECT date, issuer_name, share_class, 'sedol', NULLIF(sedol, '') FROM m
+),
+g AS (SELECT date, issuer_name, share_class, count(*) AS rows FROM m GROUP BY ALL),
+f AS (
+  SELECT date, issuer_name, share_class, field, count(DISTINCT value) AS distinct_values,
+    list_sort(list(DISTINCT value) FILTER (WHERE value IS NOT NULL)) AS id_values
+  FROM ids GROUP BY ALL HAVING count(DISTINCT value) > 1
+)
+SELECT f.date, f.issuer_name, f.share_class, f.field, CAST(f.distinct_values AS BIGINT) AS distinct_values,
+  f.id_values, CAST(g.rows AS BIGINT) AS rows
+FROM f JOIN g ON f.date IS NOT DISTINCT FROM g.date AND f.issuer_name IS NOT DISTINCT FROM g.issuer_name
+  AND f.share_class IS NOT DISTINCT FROM g.share_class
+"""
+
+QUALITY_DAILY_DISCORDANT_SQL = f"""
+WITH m0 AS ({SILVER_SECURITY_MASTER_SQL}),
+disc AS (
+  SELECT date, issuer_name, share_class FROM m0 GROUP BY ALL
+  HAVING count(DISTINCT NULLIF(cusip, '')) > 1 OR count(DISTINCT NULLIF(isin, '')) > 1
+      OR count(DISTINCT NULLIF(sedol, '')) > 1
+),
+m AS (
+  SELECT m0.* REPLACE (EXISTS (SELECT 1 FROM disc d WHERE d.date IS NOT DISTINCT FROM m0.date
+      AND d.issuer_name IS NOT DISTINCT FROM m0.issuer_name
+      AND d.share_class IS NOT DISTINCT FROM m0.share_class) AS identifier_conflict_flag)
+  FROM m0
+),
+daily AS (
+  SELECT date, region, sub_product,
+    count(*) FILTER (WHERE identifier_conflict_flag) AS c,
+    count(*) FILTER (WHERE adr_mapping_issue_flag OR (sub_product = 'etf' AND identifier_conflict_flag)) AS a
+  FROM m GROUP BY date, region, sub_product
+),
+by_isin AS (
+  SELECT date, region, sub_product, count(*) AS n FROM m
+  WHERE isin IS NOT NULL AND isin <> '' GROUP BY date, region, sub_product, isin
+  HAVING count(DISTINCT NULLIF(bloomberg_ticker, '')) > 1 AND count(DISTINCT vendor) > 1
+),
+by_cusip AS (
+  SELECT date, region, sub_product, count(*) AS n FROM m
+  WHERE cusip IS NOT NULL AND cusip <> '' GROUP BY date, region, sub_product, cusip
+  HAVING count(DISTINCT NULLIF(bloomberg_ticker, '')) > 1 AND count(DISTINCT vendor) > 1
+),
+d AS (
+  SELECT date, region, sub_product, sum(n) AS n
+  FROM (SELECT * FROM by_isin UNION ALL SELECT * FROM by_cusip) GROUP BY date, region, sub_product
+)
+SELECT daily.date, daily.region, daily.sub_product,
+  CAST(daily.c AS BIGINT) AS identifier_conflict_events,
+  CAST(COALESCE(d.n, 0) AS BIGINT) AS duplicate_candidates,
+  CAST(daily.a AS BIGINT) AS adr_etf_mapping_issues
+FROM daily LEFT JOIN d ON daily.date = d.date AND daily.region = d.region AND daily.sub_product = d.sub_product
+"""

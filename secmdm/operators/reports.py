@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import in_range
-from secmdm.operators.quality import K
-from secmdm.operators.silver import SILVER_VENDOR_CHANGE_LOG_SQL
+from secmdm.operators.exposure import EXPOSURE_CUMULATIVE_SQL, EXPOSURE_IMPACT_SQL
+from secmdm.operators.lineage import LINEAGE_COMPLETENESS_SQL
+from secmdm.operators.quality import K, QUALITY_DAILY_SQL, QUALITY_WEEKLY_SQL
+from secmdm.operators.silver import (
+    SILVER_SECURITY_MASTER_SQL,
+    SILVER_STEWARD_COMMENTARY_SQL,
+    SILVER_VENDOR_CHANGE_LOG_SQL,
+)
 
 INCIDENT_VENDORS = ("bloomberg", "moody's", "internal-mdm")
 
@@ -100,9 +106,62 @@ def gold_vendor_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the presentation change log.
+# Reference SQL (DuckDB dialect) for the presentation change log and the reports.
 
 GOLD_VENDOR_CHANGES_SQL = f"""
 WITH s AS ({SILVER_VENDOR_CHANGE_LOG_SQL})
 SELECT change_time AS change_date, vendor, change_type, scope_region, module, notes, error_codes FROM s
 """
+
+REPORT_DAILY_CONFLICTS_SQL = f"""
+SELECT * FROM ({QUALITY_DAILY_SQL})
+WHERE date BETWEEN DATE '2025-08-15' AND DATE '2025-09-15'
+ORDER BY date, region, sub_product
+"""
+
+REPORT_WEEKLY_MIX_SQL = f"""
+SELECT * FROM ({QUALITY_WEEKLY_SQL})
+WHERE week_start BETWEEN TIMESTAMP '2025-08-18 00:00:00' AND TIMESTAMP '2025-09-15 00:00:00'
+ORDER BY week_start, region, sub_product
+"""
+
+REPORT_LINEAGE_TREND_SQL = f"""
+SELECT * FROM ({LINEAGE_COMPLETENESS_SQL})
+WHERE date BETWEEN DATE '2025-08-15' AND DATE '2025-09-15'
+ORDER BY date, region, sub_product
+"""
+
+REPORT_VENDOR_CHANGES_SQL = f"""
+SELECT * FROM ({GOLD_VENDOR_CHANGES_SQL})
+WHERE vendor IN ('bloomberg', 'moody''s', 'internal-mdm') AND scope_region = 'Emea'
+  AND change_date BETWEEN TIMESTAMP '2025-08-15 00:00:00' AND TIMESTAMP '2025-09-15 00:00:00'
+ORDER BY change_date
+"""
+
+REPORT_VENDOR_CHANGES_ANY_SCOPE_SQL = f"""
+SELECT * FROM ({GOLD_VENDOR_CHANGES_SQL})
+WHERE vendor IN ('bloomberg', 'moody''s', 'internal-mdm') AND upper(scope_region) IN ('EMEA', 'GLOBAL')
+  AND CAST(change_date AS DATE) BETWEEN DATE '2025-08-15' AND DATE '2025-09-15'
+ORDER BY change_date
+"""
+
+REPORT_DAILY_EXPOSURE_SQL = f"""
+SELECT * FROM ({EXPOSURE_IMPACT_SQL})
+WHERE date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12'
+ORDER BY date, region, sub_product
+"""
+
+REPORT_CUMULATIVE_EXPOSURE_SQL = f"""
+SELECT * FROM ({EXPOSURE_CUMULATIVE_SQL})
+WHERE date BETWEEN DATE '2025-08-01' AND DATE '2025-09-30'
+ORDER BY date, region, sub_product
+"""
+
+REPORT_STEWARD_OVERRIDES_SQL = f"""
+WITH c AS ({SILVER_STEWARD_COMMENTARY_SQL}), m AS ({SILVER_SECURITY_MASTER_SQL})
+SELECT m.date, m.region, c.comment_id, c.attribute_name, c.old_value, c.new_value, c.user_id,
+  c.approval_status, c.reason_code, m.sub_product
+FROM c JOIN m ON c.source_record_hash = m.source_record_hash
+WHERE c.date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12' AND m.region = 'EMEA'
+ORDER BY c.date, c.comment_id
+"""

@@ -43,3 +43,50 @@ def test_matches_reference_sql(spark, folder, case):
 def test_quality_daily_at_larger_scale(spark):
     base = data_dir("sf0.01")
     same_rows(spark_rows(Feeds(spark, base).daily), duck_rows(duck(base), quality.QUALITY_DAILY_SQL))
+
+
+def _job_cases():
+    from secmdm.operators import incident, profile
+
+    return {
+        "build_lineage_completeness_by_record": (lineage.LINEAGE_COMPLETENESS_BY_RECORD_SQL, False),
+        "identifier_discordance": (quality.IDENTIFIER_DISCORDANCE_SQL, False),
+        "build_quality_daily_discordant": (quality.QUALITY_DAILY_DISCORDANT_SQL, False),
+        "exposure_impact_by_sector": (exposure.EXPOSURE_IMPACT_BY_SECTOR_SQL, False),
+        "exposure_impact_deduplicated": (exposure.EXPOSURE_IMPACT_DEDUPLICATED_SQL, False),
+        "report_daily_conflicts": (reports.REPORT_DAILY_CONFLICTS_SQL, True),
+        "report_weekly_mix": (reports.REPORT_WEEKLY_MIX_SQL, True),
+        "report_lineage_trend": (reports.REPORT_LINEAGE_TREND_SQL, True),
+        "report_vendor_changes": (reports.REPORT_VENDOR_CHANGES_SQL, False),
+        "report_vendor_changes_any_scope": (reports.REPORT_VENDOR_CHANGES_ANY_SCOPE_SQL, False),
+        "report_daily_exposure": (reports.REPORT_DAILY_EXPOSURE_SQL, True),
+        "report_cumulative_exposure": (reports.REPORT_CUMULATIVE_EXPOSURE_SQL, True),
+        "report_steward_overrides": (reports.REPORT_STEWARD_OVERRIDES_SQL, False),
+        "period_volume": (profile.PERIOD_VOLUME_SQL, False),
+        "segment_share": (profile.SEGMENT_SHARE_SQL, False),
+        "period_resolved_rate": (profile.PERIOD_RESOLVED_RATE_SQL, False),
+        "vendor_mix_daily": (profile.VENDOR_MIX_DAILY_SQL, False),
+        "etf_link_multiplicity": (profile.ETF_LINK_MULTIPLICITY_SQL, False),
+        "fk_coverage": (profile.FK_COVERAGE_SQL, False),
+        "etf_basket_profile": (profile.ETF_BASKET_PROFILE_SQL, False),
+        "adr_ticker_suffix_audit": (profile.ADR_TICKER_SUFFIX_AUDIT_SQL, False),
+        "apply_global_filters": (profile.APPLY_GLOBAL_FILTERS_SQL, False),
+        "latest_record_state": (profile.LATEST_RECORD_STATE_SQL, False),
+        "sector_changes": (profile.SECTOR_CHANGES_SQL, False),
+        "contribution_ranking": (incident.CONTRIBUTION_RANKING_SQL, False),
+        "vendor_scope_error_codes": (incident.VENDOR_SCOPE_ERROR_CODES_SQL, False),
+        "steward_override_summary": (incident.STEWARD_OVERRIDE_SUMMARY_SQL, False),
+    }
+
+
+@pytest.mark.parametrize("name", sorted(_job_cases()))
+def test_job_matches_reference_sql(spark, name):
+    from secmdm.plans import jobs
+
+    sql, ordered = _job_cases()[name]
+    base = data_dir("odd")
+    got = spark_rows(getattr(jobs, name)(spark, base))
+    want = duck_rows(duck(base), sql)
+    same_rows(got, want)
+    if ordered:
+        assert [r[:3] for r in got] == [r[:3] for r in want]
