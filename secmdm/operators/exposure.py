@@ -167,3 +167,21 @@ GROUP BY h.date, h.region, h.sector_code
 EXPOSURE_IMPACT_DEDUPLICATED_SQL = EXPOSURE_IMPACT_SQL.replace(
     f"WITH h AS ({SILVER_HOLDINGS_SQL})", f"WITH h AS (SELECT DISTINCT * FROM ({SILVER_HOLDINGS_SQL}))"
 )
+
+EXPOSURE_MATERIALITY_SQL = f"""
+WITH s AS ({EXPOSURE_IMPACT_BY_SECTOR_SQL}),
+pairs AS (SELECT DISTINCT region, sector_code FROM s),
+days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2025-08-20', DATE '2025-09-13', INTERVAL 1 DAY) t(d)),
+v AS (SELECT days.date, pairs.region, pairs.sector_code, COALESCE(s.misclassified_exposure_usd, 0) AS v
+  FROM days CROSS JOIN pairs LEFT JOIN s ON s.date = days.date AND s.region = pairs.region
+  AND s.sector_code IS NOT DISTINCT FROM pairs.sector_code),
+t AS (SELECT *, max(v) OVER (PARTITION BY region, sector_code ORDER BY date DESC
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tail_max FROM v),
+p AS (SELECT region, sector_code, sum(v) AS total_usd, max(v) AS peak_usd, arg_min(date, (-v, date)) AS peak_date
+  FROM v GROUP BY ALL)
+SELECT p.region, p.sector_code, p.total_usd, p.peak_date, p.peak_usd,
+  (SELECT min(t.date) FROM t WHERE t.region = p.region AND t.sector_code IS NOT DISTINCT FROM p.sector_code
+     AND t.date > p.peak_date AND t.tail_max < 1000000) AS below_from,
+  p.peak_usd >= 1000000 AS material
+FROM p
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import date_range, in_range
 from secmdm.operators.quality import K, QUALITY_DAILY_SQL
+from secmdm.operators.reports import GOLD_VENDOR_CHANGES_SQL
 from secmdm.operators.silver import SILVER_STEWARD_COMMENTARY_SQL, SILVER_VENDOR_CHANGE_LOG_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
 
@@ -238,3 +239,79 @@ SELECT COALESCE(date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12', false) AS
   CAST(count(*) FILTER (WHERE region = 'EMEA') AS BIGINT) AS emea_comments
 FROM c GROUP BY ALL
 """
+
+_CALENDAR_DAYS = "SELECT CAST(d AS DATE) AS date FROM range(DATE '2025-05-01', DATE '2025-11-07', INTERVAL 1 DAY) t(d)"
+
+SPIKE_VS_BASELINE_SQL = f"""
+WITH q AS ({QUALITY_DAILY_SQL}),
+cells AS (SELECT c.date, r.region, s.sub_product FROM ({_CALENDAR_DAYS}) c
+  CROSS JOIN (SELECT DISTINCT region FROM q) r CROSS JOIN (SELECT DISTINCT sub_product FROM q) s),
+v AS (SELECT cells.*, COALESCE(q.identifier_conflict_events, 0) AS value FROM cells
+  LEFT JOIN q ON cells.date = q.date AND cells.region = q.region AND cells.sub_product = q.sub_product),
+b AS (SELECT region, sub_product, avg(value) AS baseline_mean FROM v
+  WHERE date BETWEEN DATE '2025-08-01' AND DATE '2025-08-19' GROUP BY ALL),
+a AS (SELECT v.*, b.baseline_mean FROM v JOIN b USING (region, sub_product) WHERE v.date > DATE '2025-08-19'),
+p AS (SELECT region, sub_product, arg_min(date, (-value, date)) AS peak_date, max(value) AS peak_value,
+  min(date) FILTER (WHERE value > 2.0 * baseline_mean) AS first_day_above,
+  max(date) FILTER (WHERE value > 2.0 * baseline_mean) AS last_day_above,
+  count(*) FILTER (WHERE value > 2.0 * baseline_mean) AS days_above
+  FROM a GROUP BY ALL)
+SELECT b.region, b.sub_product, b.baseline_mean, p.peak_date, CAST(p.peak_value AS BIGINT) AS peak_value,
+  CASE WHEN b.baseline_mean <> 0 THEN p.peak_value / b.baseline_mean END AS peak_ratio,
+  p.first_day_above, p.last_day_above, CAST(p.days_above AS BIGINT) AS days_above
+FROM b JOIN p USING (region, sub_product)
+"""
+
+_SCOPE_SERIES = f"""
+SELECT c.date, s.scope, COALESCE(y.y, 0) AS y FROM ({_CALENDAR_DAYS}) c
+CROSS JOIN (VALUES ('EMEA'), ('US'), ('APAC'), ('ALL')) s(scope)
+LEFT JOIN (
+  SELECT date, region AS scope, sum(identifier_conflict_events) AS y FROM ({QUALITY_DAILY_SQL}) WHERE date IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT date, 'ALL', sum(identifier_conflict_events) FROM ({QUALITY_DAILY_SQL}) WHERE date IS NOT NULL GROUP BY ALL
+) y ON c.date = y.date AND s.scope = y.scope
+"""
+
+CHANGE_WINDOW_MEANS_SQL = f"""
+WITH g AS ({GOLD_VENDOR_CHANGES_SQL}),
+ch AS (SELECT DISTINCT change_date, vendor, change_type, scope_region, module FROM g WHERE change_date IS NOT NULL),
+k AS (SELECT *, CASE WHEN upper(trim(scope_region)) IN ('EMEA', 'US', 'APAC') THEN upper(trim(scope_region))
+  ELSE 'ALL' END AS scope FROM ch),
+o AS (SELECT k.*, off, CAST(change_date AS DATE) + CAST(off AS INTEGER) AS date FROM k, range(-7, 7) t(off)),
+s AS ({_SCOPE_SERIES})
+SELECT o.change_date, o.vendor, o.change_type, o.scope_region, o.module,
+  avg(s.y) FILTER (WHERE o.off < 0) AS before_mean, avg(s.y) FILTER (WHERE o.off >= 0) AS after_mean,
+  avg(s.y) FILTER (WHERE o.off >= 0) - avg(s.y) FILTER (WHERE o.off < 0) AS delta
+FROM o LEFT JOIN s ON o.date = s.date AND o.scope = s.scope GROUP BY ALL
+"""
+
+CHANGE_CONFLICT_LAG_CORRELATION_SQL = f"""
+WITH g AS ({GOLD_VENDOR_CHANGES_SQL}),
+ch AS (SELECT DISTINCT CAST(change_date AS DATE) AS date, CASE WHEN upper(trim(scope_region)) IN ('EMEA', 'US', 'APAC')
+  THEN upper(trim(scope_region)) ELSE 'ALL' END AS k FROM g WHERE change_date IS NOT NULL),
+s AS ({_SCOPE_SERIES}),
+x AS (SELECT s.date, s.scope, CASE WHEN EXISTS (SELECT 1 FROM ch WHERE ch.date = s.date AND (ch.k = s.scope OR ch.k = 'ALL'))
+  THEN 1.0 ELSE 0.0 END AS x FROM s),
+pairs AS (SELECT x.scope, lag, x.x, CAST(s.y AS DOUBLE) AS y FROM x, range(0, 8) l(lag)
+  JOIN s ON s.scope = x.scope AND s.date = x.date + CAST(lag AS INTEGER))
+SELECT scope, CAST(lag AS INTEGER) AS lag, CAST(count(*) AS BIGINT) AS pairs,
+  CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END
+    AS correlation
+FROM pairs GROUP BY ALL
+"""
+
+DAILY_QUALITY_WITH_CHANGES_SQL = f"""
+WITH q AS ({QUALITY_DAILY_SQL}), g AS ({GOLD_VENDOR_CHANGES_SQL}),
+qs AS (SELECT date, sum(identifier_conflict_events) AS c, sum(duplicate_candidates) AS d,
+  sum(adr_etf_mapping_issues) AS m FROM q WHERE date IS NOT NULL GROUP BY date),
+cs AS (SELECT CAST(change_date AS DATE) AS date, count(*) AS n,
+  list_sort(list(DISTINCT concat_ws('|', vendor, change_type, scope_region, module))) AS keys FROM g
+  WHERE change_date IS NOT NULL GROUP BY 1),
+es AS (SELECT date, list_sort(list(DISTINCT code)) AS codes FROM (
+  SELECT CAST(change_date AS DATE) AS date, unnest(string_split(error_codes, ',')) AS code FROM g
+  WHERE change_date IS NOT NULL AND error_codes IS NOT NULL) WHERE code <> '' GROUP BY date)
+SELECT c.date, CAST(COALESCE(qs.c, 0) AS BIGINT) AS conflicts, CAST(COALESCE(qs.d, 0) AS BIGINT) AS duplicates,
+  CAST(COALESCE(qs.m, 0) AS BIGINT) AS mapping_issues, CAST(COALESCE(cs.n, 0) AS BIGINT) AS changes,
+  COALESCE(cs.keys, []::VARCHAR[]) AS change_keys, COALESCE(es.codes, []::VARCHAR[]) AS error_codes
+FROM ({_CALENDAR_DAYS}) c LEFT JOIN qs USING (date) LEFT JOIN cs USING (date) LEFT JOIN es USING (date)
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from secmdm.operators.silver import SILVER_ETF_CONSTITUENTS_SQL, SILVER_SECURITY_MASTER_SQL
 from secmdm.session import checkpoint_root
 
 TWO_53 = float(2**53)
@@ -199,3 +200,26 @@ def normalize_weights(df: DataFrame, by: list[str], weight: str = "weight", top_
     total = F.sum("_b").over(Window.partitionBy(*by))
     out = ranked.withColumn("normalized_weight", F.when(total != 0, F.col("_b") / total))
     return out.drop("_known", "_rank", "_b")
+
+
+# Reference SQL (DuckDB dialect) for the deterministic numbering and basket normalisation.
+
+SEQUENCE_IDS_SQL = f"""
+WITH m AS ({SILVER_SECURITY_MASTER_SQL}),
+n AS (SELECT *, CAST(row_number() OVER (ORDER BY ingest_time NULLS LAST, ingest_id) AS VARCHAR) AS k FROM m)
+SELECT 'ING-' || CASE WHEN length(k) < 7 THEN lpad(k, 7, '0') ELSE k END AS seq_id, ingest_id, ingest_time FROM n
+"""
+
+NORMALIZE_BASKET_WEIGHTS_SQL = f"""
+WITH c AS ({SILVER_ETF_CONSTITUENTS_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY etf_isin, date, weight IS NOT NULL
+    ORDER BY weight DESC, constituent_isin ASC NULLS FIRST, constituent_id ASC NULLS FIRST) AS rn
+  FROM c
+),
+b AS (SELECT *, CASE WHEN weight IS NOT NULL AND rn <= 3 THEN weight * 1.8 ELSE weight END AS boosted FROM r)
+SELECT constituent_id, etf_isin, constituent_isin, date, weight,
+  CASE WHEN sum(boosted) OVER (PARTITION BY etf_isin, date) <> 0
+       THEN boosted / sum(boosted) OVER (PARTITION BY etf_isin, date) END AS normalized_weight
+FROM b
+"""

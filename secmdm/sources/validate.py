@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import parse_time
-from secmdm.schemas import RAW_TIME_COLUMNS
+from secmdm.schemas import RAW_SCHEMAS, RAW_TIME_COLUMNS
 from secmdm.sources.catalog import DEFAULT_DATABASE, replace_table
 
 
@@ -57,3 +57,24 @@ def validate_raw_tables(tables: dict[str, DataFrame], database: str = DEFAULT_DA
         part = check_table(df, name, col)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the check counts.
+
+def _check_sql(table: str, time_column: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, c.check_name, c.failing_rows, t.total_rows FROM
+  (SELECT CAST(count(*) AS BIGINT) AS total_rows,
+     CAST(count(*) FILTER (WHERE TRY_CAST({time_column} AS TIMESTAMPTZ) IS NULL) AS BIGINT) AS bad_time,
+     CAST(count(*) FILTER (WHERE {RAW_FIRST_COLUMNS[table]} IS NULL OR trim({RAW_FIRST_COLUMNS[table]}) = '') AS BIGINT)
+       AS null_key,
+     CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS repeated_row
+   FROM {table}) t,
+  LATERAL (VALUES ('bad_time', t.bad_time), ('null_key', t.null_key), ('repeated_row', t.repeated_row))
+    c(check_name, failing_rows)
+"""
+
+
+RAW_FIRST_COLUMNS = {name: schema.fields[0].name for name, schema in RAW_SCHEMAS.items()}
+
+VALIDATE_RAW_TABLES_SQL = "\nUNION ALL\n".join(_check_sql(t, c) for t, c in RAW_TIME_COLUMNS.items())

@@ -46,9 +46,21 @@ def test_quality_daily_at_larger_scale(spark):
 
 
 def _job_cases():
-    from secmdm.operators import incident, profile
+    from secmdm.functions.calendar import DATE_SPINE_SQL
+    from secmdm.operators import incident, profile, sampling
+    from secmdm.sources.validate import VALIDATE_RAW_TABLES_SQL
 
     return {
+        "build_date_spine": (DATE_SPINE_SQL, False),
+        "clamp_comment_times": (profile.CLAMP_COMMENT_TIMES_SQL, False),
+        "sequence_ids": (sampling.SEQUENCE_IDS_SQL, False),
+        "normalize_basket_weights": (sampling.NORMALIZE_BASKET_WEIGHTS_SQL, False),
+        "validate_raw_tables": (VALIDATE_RAW_TABLES_SQL, False),
+        "spike_vs_baseline": (incident.SPIKE_VS_BASELINE_SQL, False),
+        "change_window_means": (incident.CHANGE_WINDOW_MEANS_SQL, False),
+        "change_conflict_lag_correlation": (incident.CHANGE_CONFLICT_LAG_CORRELATION_SQL, False),
+        "daily_quality_with_changes": (incident.DAILY_QUALITY_WITH_CHANGES_SQL, False),
+        "exposure_materiality": (exposure.EXPOSURE_MATERIALITY_SQL, False),
         "build_lineage_completeness_by_record": (lineage.LINEAGE_COMPLETENESS_BY_RECORD_SQL, False),
         "identifier_discordance": (quality.IDENTIFIER_DISCORDANCE_SQL, False),
         "build_quality_daily_discordant": (quality.QUALITY_DAILY_DISCORDANT_SQL, False),
