@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from secmdm.functions.calendar import date_spine
 from secmdm.operators import exposure, kpis, lineage, quality, silver
 from secmdm.operators.reports import gold_vendor_changes
+from secmdm.operators.silver import SILVER_SECURITY_MASTER_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.schemas import GOLD_TABLES, SILVER_TABLES
 from secmdm.session import checkpoint_root, prepare
@@ -118,3 +119,39 @@ def upsert_silver_master(spark: SparkSession, base: str, cutoff: str = "2025-09-
     table = load_master(rows.where(early), database)
     merge_master(rows.where(~F.coalesce(early, F.lit(False))), database)
     return spark.table(table).select(*silver.MASTER_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+
+def _refresh_sql() -> str:
+    from secmdm.functions.calendar import DATE_SPINE_SQL
+    from secmdm.operators import exposure, kpis, lineage, quality, reports
+    from secmdm.operators import silver as s
+
+    tables = {
+        "silver_security_master_ingest": s.SILVER_SECURITY_MASTER_SQL,
+        "silver_etf_constituents": s.SILVER_ETF_CONSTITUENTS_SQL,
+        "silver_vendor_change_log": s.SILVER_VENDOR_CHANGE_LOG_SQL,
+        "silver_steward_commentary": s.SILVER_STEWARD_COMMENTARY_SQL,
+        "silver_holdings_report": s.SILVER_HOLDINGS_SQL,
+        "gold_date_spine": DATE_SPINE_SQL,
+        "gold_master_quality_timeseries": quality.QUALITY_DAILY_SQL,
+        "gold_master_quality_weekly": quality.QUALITY_WEEKLY_SQL,
+        "gold_lineage_completeness_timeseries": lineage.LINEAGE_COMPLETENESS_SQL,
+        "gold_vendor_change_log": reports.GOLD_VENDOR_CHANGES_SQL,
+        "gold_exposure_impact": exposure.EXPOSURE_IMPACT_SQL,
+        "gold_exposure_impact_cumulative": exposure.EXPOSURE_CUMULATIVE_SQL,
+        "gold_security_master_summary": kpis.MASTER_SUMMARY_SQL,
+        "gold_open_identifier_conflicts_latest": kpis.OPEN_CONFLICTS_LATEST_SQL,
+        "gold_global_filters_bridge": kpis.FILTER_VALUES_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in tables.items()
+    )
+
+
+REFRESH_ALL_TABLES_SQL = _refresh_sql()
+
+UPSERT_SILVER_MASTER_SQL = SILVER_SECURITY_MASTER_SQL.replace(
+    "FROM raw_security_master_ingest", "FROM (SELECT DISTINCT * FROM raw_security_master_ingest)"
+)

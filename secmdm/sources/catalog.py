@@ -74,3 +74,10 @@ def register_raw_tables(spark: SparkSession, base: str, database: str = DEFAULT_
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB dialect): the rows each registered raw table holds.
+
+REGISTER_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}" for name in RAW_TABLES
+)

@@ -133,3 +133,12 @@ def land_raw_files(spark: SparkSession, tables: dict[str, DataFrame], base: str,
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+# Reference SQL (DuckDB dialect): what landing five part files per table writes.
+
+LAND_RAW_FILES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS folder, CAST(count(*) AS BIGINT) AS rows_written, "
+    f"CAST(CASE WHEN count(*) >= 5 THEN 5 ELSE 1 END AS BIGINT) AS files_written FROM {name}"
+    for name in RAW_SCHEMAS
+)

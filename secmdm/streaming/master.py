@@ -158,3 +158,20 @@ def start_dedup_deliveries(spark: SparkSession, source_dir: str, target_dir: str
     w = w.outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
+
+
+# Reference SQL (DuckDB dialect) for the final state of the streamed outputs.
+
+UNRESOLVED_EXPOSURE_SQL = f"""
+SELECT date, region, sub_product,
+  CAST(sum(CASE WHEN golden_resolved = false THEN COALESCE(exposure_usd, 0) ELSE 0 END) AS DOUBLE) AS unresolved_usd,
+  CAST(count(*) FILTER (WHERE golden_resolved = false) AS BIGINT) AS unresolved_rows, CAST(count(*) AS BIGINT) AS rows
+FROM ({silver.SILVER_HOLDINGS_SQL}) GROUP BY ALL
+"""
+
+MAPPING_ISSUE_ALERTS_SQL = f"""
+SELECT DISTINCT ingest_id, ingest_time, source_record_hash, bloomberg_ticker, issuer_name, region, date
+FROM ({silver.SILVER_SECURITY_MASTER_SQL}) WHERE adr_mapping_issue_flag
+"""
+
+DEDUP_DELIVERIES_SQL = "SELECT DISTINCT * FROM raw_security_master_ingest"

@@ -50,7 +50,15 @@ def _job_cases():
     from secmdm.operators import incident, profile, sampling
     from secmdm.sources.validate import VALIDATE_RAW_TABLES_SQL
 
+    from secmdm.plans.pipeline import REFRESH_ALL_TABLES_SQL, UPSERT_SILVER_MASTER_SQL
+    from secmdm.sources.catalog import REGISTER_RAW_TABLES_SQL
+    from secmdm.sources.raw import LAND_RAW_FILES_SQL
+
     return {
+        "land_raw_files": (LAND_RAW_FILES_SQL, False),
+        "register_raw_tables": (REGISTER_RAW_TABLES_SQL, False),
+        "refresh_all_tables": (REFRESH_ALL_TABLES_SQL, False),
+        "upsert_silver_master": (UPSERT_SILVER_MASTER_SQL, False),
         "build_date_spine": (DATE_SPINE_SQL, False),
         "clamp_comment_times": (profile.CLAMP_COMMENT_TIMES_SQL, False),
         "sequence_ids": (sampling.SEQUENCE_IDS_SQL, False),
