@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secmdm.functions.cleanse import blank_as_null
-from secmdm.operators.quality import ID_FIELDS, discordant_groups
+from secmdm.operators.quality import ID_FIELDS, QUALITY_DAILY_SQL, discordant_groups
 from secmdm.operators.silver import combo_key
+from secmdm.operators.lineage import LINEAGE_COMPLETENESS_SQL
 from secmdm.operators.sampling import global_positions
+from secmdm.operators.silver import SILVER_SECURITY_MASTER_SQL, SILVER_STEWARD_COMMENTARY_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.session import checkpoint_root
 
@@ -184,17 +186,24 @@ def apply_overrides(golden: DataFrame, attached: DataFrame, comments: DataFrame,
     latest = linked.groupBy("entity_id", "attribute_name").agg(
         F.max_by("new_value", F.struct("comment_time", "comment_id")).alias("new_value")
     )
-    wide = latest.groupBy("entity_id").pivot("attribute_name", list(OVERRIDE_ATTRS)).agg(F.first("new_value"))
+    # The pivot carries a struct so a latest comment whose new value is NULL still counts as
+    # an override (the value becomes NULL) and is told apart from "no comment".
+    wide = latest.groupBy("entity_id").pivot("attribute_name", list(OVERRIDE_ATTRS)).agg(
+        F.first(F.struct(F.col("new_value").alias("v")))
+    )
     wide = wide.select("entity_id", *[F.col(a).alias(f"_o_{a}") for a in OVERRIDE_ATTRS])
     out = golden.join(wide, "entity_id", "left")
-    new_adr = F.lower(F.col("_o_is_adr")) == "true"
+
+    def chosen(a: str, golden_value: F.Column, new_value: F.Column) -> F.Column:
+        return F.when(F.col(f"_o_{a}").isNotNull(), new_value).otherwise(golden_value)
+
     replaced = F.array(*[F.when(F.col(f"_o_{a}").isNotNull(), F.lit(a)) for a in OVERRIDE_ATTRS])
     return out.select(
         "entity_id",
-        F.coalesce(F.col("_o_issuer_name"), F.col("issuer_name")).alias("issuer_name"),
-        F.coalesce(F.col("_o_share_class"), F.col("share_class")).alias("share_class"),
-        F.coalesce(F.col("_o_sector_code"), F.col("sector_code")).alias("sector_code"),
-        F.when(F.col("_o_is_adr").isNotNull(), new_adr).otherwise(F.col("is_adr")).alias("is_adr"),
+        chosen("issuer_name", F.col("issuer_name"), F.col("_o_issuer_name.v")).alias("issuer_name"),
+        chosen("share_class", F.col("share_class"), F.col("_o_share_class.v")).alias("share_class"),
+        chosen("sector_code", F.col("sector_code"), F.col("_o_sector_code.v")).alias("sector_code"),
+        chosen("is_adr", F.col("is_adr"), F.lower(F.col("_o_is_adr.v")) == "true").alias("is_adr"),
         F.array_sort(F.filter(replaced, lambda x: x.isNotNull())).alias("overridden"),
     )
 
@@ -303,3 +312,186 @@ def fix_effect(daily: DataFrame, lineage: DataFrame, attached: DataFrame, rules:
         "avg_lineage_pct",
         F.coalesce(F.col("new_entities"), F.lit(0)).cast("bigint").alias("new_entities"),
     )
+
+
+# Reference SQL (DuckDB dialect).  Components come from a recursive CTE over all tuple links,
+# a different method from the star edges and label propagation above.
+
+_ENTITY_CTES = f"""
+m AS ({SILVER_SECURITY_MASTER_SQL}),
+t AS (SELECT *, NULLIF(cusip, '') AS tc, NULLIF(isin, '') AS ti, NULLIF(sedol, '') AS ts FROM m),
+nodes AS (
+  SELECT tc, ti, ts, concat(COALESCE(tc, ''), '|', COALESCE(ti, ''), '|', COALESCE(ts, '')) AS k, count(*) AS rows
+  FROM t WHERE COALESCE(tc, ti, ts) IS NOT NULL GROUP BY tc, ti, ts
+),
+links AS (
+  SELECT a.k AS src, b.k AS dst FROM nodes a JOIN nodes b ON a.tc = b.tc AND a.ti = b.ti
+  UNION SELECT a.k, b.k FROM nodes a JOIN nodes b ON a.tc = b.tc AND a.ts = b.ts
+  UNION SELECT a.k, b.k FROM nodes a JOIN nodes b ON a.ti = b.ti AND a.ts = b.ts
+),
+reach(node, origin) AS (
+  SELECT k, k FROM nodes
+  UNION SELECT l.dst, r.origin FROM reach r JOIN links l ON l.src = r.node
+),
+ent AS (
+  SELECT n.tc, n.ti, n.ts, n.k, n.rows, min(r.origin) AS entity_id
+  FROM nodes n JOIN reach r ON r.node = n.k GROUP BY n.tc, n.ti, n.ts, n.k, n.rows
+),
+att AS (
+  SELECT t.*, ent.entity_id FROM t JOIN ent ON t.tc IS NOT DISTINCT FROM ent.tc AND t.ti IS NOT DISTINCT FROM ent.ti
+    AND t.ts IS NOT DISTINCT FROM ent.ts
+)"""
+
+RESOLVE_ENTITIES_SQL = f"""
+WITH RECURSIVE {_ENTITY_CTES}
+SELECT tc AS cusip, ti AS isin, ts AS sedol, entity_id, CAST(rows AS BIGINT) AS rows FROM ent
+"""
+
+_GOLDEN_CTES = f"""{_ENTITY_CTES},
+long AS (
+  SELECT entity_id, 'cusip' AS attr, NULLIF(cusip, '') AS value, vendor, ingest_time FROM att
+  UNION ALL SELECT entity_id, 'isin', NULLIF(isin, ''), vendor, ingest_time FROM att
+  UNION ALL SELECT entity_id, 'sedol', NULLIF(sedol, ''), vendor, ingest_time FROM att
+  UNION ALL SELECT entity_id, 'issuer_name', NULLIF(issuer_name, ''), vendor, ingest_time FROM att
+  UNION ALL SELECT entity_id, 'share_class', NULLIF(share_class, ''), vendor, ingest_time FROM att
+  UNION ALL SELECT entity_id, 'sector_code', NULLIF(sector_code, ''), vendor, ingest_time FROM att
+  UNION ALL SELECT entity_id, 'region', NULLIF(region, ''), vendor, ingest_time FROM att
+),
+pv AS (
+  SELECT entity_id, attr, value, count(*) AS n,
+    min(CASE vendor WHEN 'bloomberg' THEN 0 WHEN 'factset' THEN 1 ELSE 2 END) AS vr, max(ingest_time) AS lt
+  FROM long WHERE value IS NOT NULL GROUP BY ALL
+),
+best AS (
+  SELECT entity_id, attr, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, attr ORDER BY n DESC, vr ASC, lt DESC NULLS LAST, value ASC) AS rn
+    FROM pv) WHERE rn = 1
+),
+golden AS (
+  SELECT a.entity_id,
+    max(b.value) FILTER (WHERE b.attr = 'cusip') AS cusip, max(b.value) FILTER (WHERE b.attr = 'isin') AS isin,
+    max(b.value) FILTER (WHERE b.attr = 'sedol') AS sedol,
+    max(b.value) FILTER (WHERE b.attr = 'issuer_name') AS issuer_name,
+    max(b.value) FILTER (WHERE b.attr = 'share_class') AS share_class,
+    max(b.value) FILTER (WHERE b.attr = 'sector_code') AS sector_code,
+    max(b.value) FILTER (WHERE b.attr = 'region') AS region
+  FROM (SELECT DISTINCT entity_id FROM att) a LEFT JOIN best b ON a.entity_id = b.entity_id GROUP BY a.entity_id
+),
+flags AS (
+  SELECT entity_id,
+    CASE WHEN count(is_adr) = 0 THEN NULL ELSE count(*) FILTER (WHERE is_adr) >= count(*) FILTER (WHERE NOT is_adr) END AS is_adr,
+    CASE WHEN count(is_etf) = 0 THEN NULL ELSE count(*) FILTER (WHERE is_etf) >= count(*) FILTER (WHERE NOT is_etf) END AS is_etf,
+    CAST(count(*) AS BIGINT) AS source_rows, CAST(count(DISTINCT vendor) AS BIGINT) AS vendors,
+    CAST(count(DISTINCT source_record_hash) AS BIGINT) AS records
+  FROM att GROUP BY entity_id
+),
+gr AS (SELECT golden.*, flags.* EXCLUDE (entity_id) FROM golden JOIN flags USING (entity_id))"""
+
+GOLDEN_RECORDS_SQL = f"""
+WITH RECURSIVE {_GOLDEN_CTES}
+SELECT entity_id, cusip, isin, sedol, issuer_name, share_class, sector_code, region, is_adr, is_etf,
+  source_rows, vendors, records FROM gr
+"""
+
+_COMMENTS_CTE = f"c AS ({SILVER_STEWARD_COMMENTARY_SQL})"
+
+APPLY_STEWARD_OVERRIDES_SQL = f"""
+WITH RECURSIVE {_GOLDEN_CTES}, {_COMMENTS_CTE},
+he AS (SELECT DISTINCT source_record_hash, entity_id FROM att WHERE source_record_hash IS NOT NULL),
+ok AS (
+  SELECT he.entity_id, c.attribute_name, c.new_value, c.comment_time, c.comment_id FROM c JOIN he USING (source_record_hash)
+  WHERE c.is_approved AND c.comment_time IS NOT NULL
+    AND c.attribute_name IN ('issuer_name', 'share_class', 'sector_code', 'is_adr')
+    AND (c.attribute_name <> 'is_adr' OR lower(c.new_value) IN ('true', 'false'))
+),
+latest AS (
+  SELECT entity_id, attribute_name, arg_max(new_value, (comment_time, comment_id)) AS v FROM ok GROUP BY ALL
+)
+SELECT gr.entity_id,
+  CASE WHEN bool_or(l.attribute_name = 'issuer_name') THEN max(l.v) FILTER (WHERE l.attribute_name = 'issuer_name')
+       ELSE any_value(gr.issuer_name) END AS issuer_name,
+  CASE WHEN bool_or(l.attribute_name = 'share_class') THEN max(l.v) FILTER (WHERE l.attribute_name = 'share_class')
+       ELSE any_value(gr.share_class) END AS share_class,
+  CASE WHEN bool_or(l.attribute_name = 'sector_code') THEN max(l.v) FILTER (WHERE l.attribute_name = 'sector_code')
+       ELSE any_value(gr.sector_code) END AS sector_code,
+  CASE WHEN bool_or(l.attribute_name = 'is_adr') THEN lower(max(l.v) FILTER (WHERE l.attribute_name = 'is_adr')) = 'true'
+       ELSE any_value(gr.is_adr) END AS is_adr,
+  COALESCE(list_sort(list(l.attribute_name) FILTER (WHERE l.attribute_name IS NOT NULL)), []::VARCHAR[]) AS overridden
+FROM gr LEFT JOIN latest l USING (entity_id) GROUP BY gr.entity_id
+"""
+
+ATTRIBUTE_LINEAGE_SQL = f"""
+WITH RECURSIVE {_GOLDEN_CTES}, {_COMMENTS_CTE},
+g AS (
+  SELECT entity_id, 'issuer_name' AS attribute, issuer_name AS golden_value FROM gr
+  UNION ALL SELECT entity_id, 'share_class', share_class FROM gr
+  UNION ALL SELECT entity_id, 'sector_code', sector_code FROM gr
+),
+r AS (
+  SELECT entity_id, 'issuer_name' AS attribute, issuer_name AS value, vendor, source_record_hash FROM att
+  UNION ALL SELECT entity_id, 'share_class', share_class, vendor, source_record_hash FROM att
+  UNION ALL SELECT entity_id, 'sector_code', sector_code, vendor, source_record_hash FROM att
+),
+sup AS (
+  SELECT g.entity_id, g.attribute, list_sort(list(DISTINCT r.vendor)) AS vendors,
+    list_sort(list(DISTINCT r.source_record_hash) FILTER (WHERE r.source_record_hash IS NOT NULL)) AS hashes
+  FROM g JOIN r ON g.entity_id = r.entity_id AND g.attribute = r.attribute AND r.value = g.golden_value GROUP BY ALL
+),
+he AS (SELECT DISTINCT source_record_hash, entity_id FROM att WHERE source_record_hash IS NOT NULL),
+tr AS (
+  SELECT he.entity_id, c.attribute_name AS attribute,
+    list(c.comment_id ORDER BY c.comment_time ASC NULLS LAST, c.comment_id ASC) AS ids
+  FROM c JOIN he USING (source_record_hash) WHERE c.attribute_name IN ('issuer_name', 'share_class', 'sector_code')
+  GROUP BY ALL
+)
+SELECT g.entity_id, g.attribute, g.golden_value, COALESCE(sup.vendors, []::VARCHAR[]) AS supporting_vendors,
+  COALESCE(sup.hashes, []::VARCHAR[]) AS source_hashes, COALESCE(tr.ids, []::VARCHAR[]) AS comment_ids
+FROM g LEFT JOIN sup USING (entity_id, attribute) LEFT JOIN tr USING (entity_id, attribute)
+"""
+
+ENTITY_SUMMARY_SQL = f"""
+WITH RECURSIVE {_ENTITY_CTES},
+l AS (SELECT max(date) AS latest FROM m),
+disc AS (
+  SELECT date, issuer_name, share_class FROM m GROUP BY ALL
+  HAVING count(DISTINCT NULLIF(cusip, '')) > 1 OR count(DISTINCT NULLIF(isin, '')) > 1
+      OR count(DISTINCT NULLIF(sedol, '')) > 1
+),
+hit AS (
+  SELECT DISTINCT att.entity_id FROM att, l JOIN disc ON att.date = disc.date
+    AND att.issuer_name IS NOT DISTINCT FROM disc.issuer_name AND att.share_class IS NOT DISTINCT FROM disc.share_class
+  WHERE att.date BETWEEN l.latest - 29 AND l.latest
+),
+e AS (SELECT entity_id, count(DISTINCT vendor) AS v FROM att GROUP BY entity_id)
+SELECT CAST(count(*) AS BIGINT) AS entities, CAST(count(*) FILTER (WHERE v >= 2) AS BIGINT) AS multi_vendor_entities,
+  CAST((SELECT count(*) FROM hit) AS BIGINT) AS conflicted_last_30d,
+  CASE WHEN count(*) > 0 THEN (SELECT count(DISTINCT source_record_hash) FROM m) / count(*) END AS records_per_entity
+FROM e
+"""
+
+DUPLICATE_RATIO_BY_PERIOD_SQL = f"""
+WITH RECURSIVE {_ENTITY_CTES},
+p AS (SELECT * FROM (VALUES ('pre', DATE '2025-05-01', DATE '2025-08-19'), ('event', DATE '2025-08-20', DATE '2025-09-12'),
+  ('post', DATE '2025-09-13', DATE '2025-11-06')) v(period, lo, hi))
+SELECT p.period,
+  CAST((SELECT count(*) FROM m WHERE m.date BETWEEN p.lo AND p.hi) AS BIGINT) AS rows,
+  CAST(count(DISTINCT (att.tc, att.ti, att.ts)) AS BIGINT) AS tuples,
+  CAST(count(DISTINCT att.entity_id) AS BIGINT) AS entities,
+  CASE WHEN count(DISTINCT att.entity_id) > 0 THEN count(DISTINCT (att.tc, att.ti, att.ts)) / count(DISTINCT att.entity_id) END
+    AS tuples_per_entity
+FROM p LEFT JOIN att ON att.date BETWEEN p.lo AND p.hi GROUP BY p.period, p.lo, p.hi
+"""
+
+FIX_EFFECT_SQL = f"""
+WITH RECURSIVE {_ENTITY_CTES},
+q AS ({QUALITY_DAILY_SQL}), lin AS ({LINEAGE_COMPLETENESS_SQL}),
+p AS (SELECT * FROM (VALUES ('before', DATE '2025-05-01', DATE '2025-09-04'), ('after', DATE '2025-09-05', DATE '2025-11-06'))
+  v(period, lo, hi)),
+fs AS (SELECT entity_id, min(date) AS d FROM att GROUP BY entity_id)
+SELECT p.period, CAST(p.hi - p.lo + 1 AS BIGINT) AS days,
+  COALESCE((SELECT sum(identifier_conflict_events) FROM q WHERE q.date BETWEEN p.lo AND p.hi), 0) / (p.hi - p.lo + 1)
+    AS avg_daily_conflicts,
+  (SELECT avg(CAST(lineage_completeness_pct AS DOUBLE)) FROM lin WHERE lin.date BETWEEN p.lo AND p.hi) AS avg_lineage_pct,
+  CAST((SELECT count(*) FROM fs WHERE fs.d BETWEEN p.lo AND p.hi) AS BIGINT) AS new_entities
+FROM p
+"""

@@ -54,7 +54,16 @@ def _job_cases():
     from secmdm.sources.catalog import REGISTER_RAW_TABLES_SQL
     from secmdm.sources.raw import LAND_RAW_FILES_SQL
 
+    from secmdm.operators import entities
+
     return {
+        "resolve_entities": (entities.RESOLVE_ENTITIES_SQL, False),
+        "golden_records": (entities.GOLDEN_RECORDS_SQL, False),
+        "apply_steward_overrides": (entities.APPLY_STEWARD_OVERRIDES_SQL, False),
+        "attribute_lineage": (entities.ATTRIBUTE_LINEAGE_SQL, False),
+        "entity_summary": (entities.ENTITY_SUMMARY_SQL, False),
+        "duplicate_ratio_by_period": (entities.DUPLICATE_RATIO_BY_PERIOD_SQL, False),
+        "fix_effect": (entities.FIX_EFFECT_SQL, False),
         "land_raw_files": (LAND_RAW_FILES_SQL, False),
         "register_raw_tables": (REGISTER_RAW_TABLES_SQL, False),
         "refresh_all_tables": (REFRESH_ALL_TABLES_SQL, False),
