@@ -57,6 +57,7 @@ def _job_cases():
     from secmdm.operators import entities
 
     return {
+        "approx_top_issuers": (kpis.TOP_ISSUERS_SQL, True),
         "resolve_entities": (entities.RESOLVE_ENTITIES_SQL, False),
         "golden_records": (entities.GOLDEN_RECORDS_SQL, False),
         "apply_steward_overrides": (entities.APPLY_STEWARD_OVERRIDES_SQL, False),
