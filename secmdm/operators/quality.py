@@ -32,11 +32,12 @@ def _delivery_counts(master: DataFrame, conflict: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def duplicate_candidates(counts: DataFrame) -> DataFrame:
+def duplicate_candidates(counts: DataFrame, count_once: bool = False) -> DataFrame:
     """Per daily key: rows in ISIN groups, plus rows in CUSIP groups, that show more than one
     non-empty ticker and more than one vendor.  A row can count twice.
 
     ``counts`` is the output of ``_delivery_counts`` (a count ``n`` per distinct row shape).
+    ``count_once=True`` counts a row discordant in both its ISIN and its CUSIP group once.
     A NULL-date group is computed here too; the equi-join in ``quality_daily`` never matches
     it, so NULL dates score 0.  Filtering it here instead would be pushed below the shared
     aggregate and stop the two branches from reusing one exchange.
@@ -61,13 +62,23 @@ def duplicate_candidates(counts: DataFrame) -> DataFrame:
         F.count_distinct("vendor").alias("vendors"),
     )
     discordant = groups.where((F.col("tickers") > 1) & (F.col("vendors") > 1))
-    return discordant.groupBy(*K).agg(F.sum("n").alias("duplicate_candidates"))
-
-
-def quality_daily(master: DataFrame, conflict: str = "identifier_conflict_flag") -> DataFrame:
+    if not count_once:
+        return discordant.groupBy(*K).agg(F.sum("n").alias("duplicate_candidates"))
+    # Mark each row shape by whether its ISIN or its CUSIP group is discordant, then count it once.
+    hits = discordant.select(F.struct(*[F.col(k) for k in K], "field", "value").alias("_g"), F.lit(True).alias("_hit"))
+    marked = counts
+    for field in ("isin", "cusip"):
+        key = F.struct(*[F.col(k) for k in K], F.lit(field).alias("field"), F.col(field).alias("value"))
+        marked = marked.withColumn("_g", key).join(hits, "_g", "left").withColumnRenamed("_hit", f"_hit_{field}").drop("_g")
+    hit = F.coalesce(F.col("_hit_isin"), F.lit(False)) | F.coalesce(F.col("_hit_cusip"), F.lit(False))
+    return marked.where(hit).groupBy(*K).agg(F.sum("n").alias("duplicate_candidates"))
+
+
+def quality_daily(master: DataFrame, conflict: str = "identifier_conflict_flag", count_once: bool = False) -> DataFrame:
     """Daily conflict rows, duplicate candidates and ADR/ETF mapping issues per daily key.
 
-    ``conflict`` names the boolean column that marks a conflict row.
+    ``conflict`` names the boolean column that marks a conflict row; ``count_once`` is passed to
+    ``duplicate_candidates``.
     """
     counts = _delivery_counts(master, conflict)
     flag = F.col("_conflict")
@@ -76,7 +87,7 @@ def quality_daily(master: DataFrame, conflict: str = "identifier_conflict_flag")
         F.sum(F.when(flag, F.col("n")).otherwise(0)).cast("bigint").alias("identifier_conflict_events"),
         F.sum(F.when(mapping, F.col("n")).otherwise(0)).cast("bigint").alias("adr_etf_mapping_issues"),
     )
-    dups = duplicate_candidates(counts)
+    dups = duplicate_candidates(counts, count_once)
     # Joined on one struct key: a struct is never NULL, so no filter is inferred and pushed
     # into the duplicate branch, and both branches reuse the one shuffle of ``counts``.
     key = F.struct(*[F.col(k) for k in K])

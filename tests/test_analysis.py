@@ -140,3 +140,32 @@ def test_approximate_counts_within_bounds(spark):
     approx = jobs.approx_total_securities(spark, base).first()
     assert abs(approx.approx_records - exact.r) <= 0.02 * exact.r
     assert abs(approx.approx_issuer_classes - exact.k) <= 0.02 * exact.k
+
+
+def test_count_once_never_exceeds_double_count(spark):
+    f = Feeds(spark, data_dir("odd"))
+    twice = {(r.date, r.region, r.sub_product): r.duplicate_candidates for r in f.daily.collect()}
+    once = {(r.date, r.region, r.sub_product): r.duplicate_candidates
+            for r in quality.quality_daily(f.master, count_once=True).collect()}
+    assert twice.keys() == once.keys() and all(once[k] <= twice[k] for k in twice)
+    pdf = f.master.toPandas()
+    pdf = pdf[pdf.date.notna()]
+    flagged = set()
+    for field in ("isin", "cusip"):
+        g = pdf[pdf[field].notna() & (pdf[field] != "")]
+        for _, grp in g.groupby(["date", "region", "sub_product", field]):
+            tickers = {t for t in grp.bloomberg_ticker if t is not None and t == t and t != ""}
+            if len(tickers) > 1 and grp.vendor.nunique() > 1:
+                flagged.update(grp.index)
+    want = pdf.loc[sorted(flagged)].groupby(["date", "region", "sub_product"]).size().to_dict()
+    assert {k: v for k, v in once.items() if v} == want
+
+
+def test_require_approval_only_narrows_the_kpi(spark):
+    from secmdm.operators import kpis
+
+    f = Feeds(spark, data_dir("odd"))
+    plain = kpis.master_summary(f.master).first()
+    narrowed = kpis.master_summary(f.master, comments=f.comments, require_approval=True).first()
+    assert narrowed.total_securities == plain.total_securities
+    assert 0 < narrowed.golden_records_created_last_30d <= plain.golden_records_created_last_30d
