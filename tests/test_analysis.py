@@ -169,3 +169,15 @@ def test_require_approval_only_narrows_the_kpi(spark):
     narrowed = kpis.master_summary(f.master, comments=f.comments, require_approval=True).first()
     assert narrowed.total_securities == plain.total_securities
     assert 0 < narrowed.golden_records_created_last_30d <= plain.golden_records_created_last_30d
+
+
+def test_daily_distinct_estimates_within_five_percent(spark):
+    base = data_dir("sf0.01")
+    f = Feeds(spark, base)
+    exact = {(r.date, r.region, r.sub_product): (r.n, r.d) for r in f.master.groupBy("date", "region", "sub_product").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("source_record_hash").alias("d")).collect()}
+    got = jobs.approx_daily_distinct_records(spark, base).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        n, d = exact[(r.date, r.region, r.sub_product)]
+        assert r.rows == n and abs(r.approx_records - d) <= 0.05 * d
