@@ -31,11 +31,6 @@ def multi_vendor_records(master: DataFrame, record_key: str = HASH) -> DataFrame
     return g.where(F.col("_vendors") >= 2).select(F.col(record_key).alias(HASH))
 
 
-def lineage_records(master: DataFrame, comments: DataFrame) -> DataFrame:
-    """Unique key set of records with lineage."""
-    return approved_records(comments).union(multi_vendor_records(master)).distinct()
-
-
 def scaffold(spark: SparkSession, master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every calendar day times every region times every sub-product seen in the master.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secmdm.functions.cleanse import blank_as_null
+from secmdm.functions.cleanse import blank_as_null, has_value
 from secmdm.functions.calendar import week_start
 from secmdm.operators.silver import COMBO_KEYS, SILVER_SECURITY_MASTER_SQL, combo_key
 
@@ -54,7 +54,7 @@ def duplicate_candidates(counts: DataFrame, count_once: bool = False) -> DataFra
             )
         ).alias("id"),
     ).select(*K, "bloomberg_ticker", "vendor", "n", "id.field", "id.value")
-    stacked = stacked.where(F.col("value").isNotNull() & (F.col("value") != ""))
+    stacked = stacked.where(has_value("value"))
     ticker = blank_as_null("bloomberg_ticker")
     groups = stacked.groupBy(*K, "field", "value").agg(
         F.sum("n").alias("n"),

@@ -105,3 +105,12 @@ def test_merge_moves_a_row_to_a_new_date(spark):
     pipeline.merge_master(silver.master_rows(fix), db)
     out = {r.ingest_id: (str(r.date), r.id_combo_cnt) for r in spark.table(table).collect()}
     assert out == {"A": ("2025-08-02", 2), "B": ("2025-08-02", 2)}
+
+
+def test_millisecond_encoding_floors_and_drops_the_zone(spark):
+    df = spark.createDataFrame([("2025-08-20 09:30:00.123456",), (None,)], "t string").select(
+        F.col("t").cast("timestamp").alias("t"))
+    out = raw.timestamps_to_millis(df)
+    assert out.schema["t"].dataType.typeName() == "timestamp_ntz"
+    values = [r.t for r in out.collect()]
+    assert str(values[0]) == "2025-08-20 09:30:00.123000" and values[1] is None
