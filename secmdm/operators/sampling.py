@@ -106,16 +106,26 @@ def shuffle_rows(df: DataFrame, key: str, seed: int) -> DataFrame:
     return global_positions(df, order)
 
 
+TOP_K_LIMIT = 100_000
+
+
 def weighted_sample(df: DataFrame, weight: Column, n: int, seed: int, key: list[str]) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, as successive weighted draws.
 
     Efraimidis-Spirakis: each row gets ``-ln(u) / w`` and the n smallest are kept.  ``key``
     names columns that identify a row position (not its values), so copies draw separately.
-    The top-n keeps at most n rows per partition before the final merge.
+    Up to ``TOP_K_LIMIT`` the top-n keeps at most n rows per partition before the final merge;
+    beyond it the rows are numbered in key order with range partitioning and offsets, so no
+    task holds n rows.
     """
     scored = df.withColumn("_w", weight.cast("double")).withColumn("_u", uniform(seed, *key))
-    scored = scored.withColumn("_k", -F.log(F.col("_u")) / F.col("_w"))
-    return scored.where(F.col("_w") > 0).orderBy("_k", *key).limit(n).drop("_u", "_k").withColumnRenamed("_w", "weight")
+    scored = scored.withColumn("_k", -F.log(F.col("_u")) / F.col("_w")).where(F.col("_w") > 0)
+    if n <= TOP_K_LIMIT:
+        chosen = scored.orderBy("_k", *key).limit(n)
+    else:
+        ranked = global_positions(scored, [F.col("_k"), *[F.col(k) for k in key]], name="_p")
+        chosen = ranked.where(F.col("_p") < n).drop("_p")
+    return chosen.drop("_u", "_k").withColumnRenamed("_w", "weight")
 
 
 def weighted_resample(df: DataFrame, weight: Column, n: int, seed: int, key: list[str], segments: int | None = None) -> DataFrame:

@@ -91,3 +91,12 @@ def test_normalized_baskets_sum_to_one(spark):
         F.sum("normalized_weight").alias("s")).collect()
     assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
     assert out.where(F.col("weight").isNull() & F.col("normalized_weight").isNotNull()).count() == 0
+
+
+def test_large_sample_path_matches_top_k(spark, monkeypatch):
+    m = Feeds(spark, data_dir("sf0.001")).master.withColumn("_pos", F.monotonically_increasing_id()).checkpoint()
+    w = sampling.comment_sampler_weight()
+    small = sorted(r.ingest_id for r in sampling.weighted_sample(m, w, 500, 9, ["_pos"]).collect())
+    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 10)
+    large = sorted(r.ingest_id for r in sampling.weighted_sample(m, w, 500, 9, ["_pos"]).collect())
+    assert small == large and len(small) == 500
