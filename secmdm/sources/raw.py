@@ -64,10 +64,13 @@ def spread(df: DataFrame) -> DataFrame:
     A single small file (one row group) is read by one task, and every row-level step after
     it would run single-threaded.  Large inputs arrive in many splits and pass unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def timestamps_to_iso(df: DataFrame) -> DataFrame:
