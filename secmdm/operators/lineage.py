@@ -48,6 +48,8 @@ def lineage_completeness(
     comments: DataFrame,
     rules: Rules = DEFAULT_RULES,
     denominator: str = "rows",
+    record_key: str = HASH,
+    record_map: DataFrame | None = None,
 ) -> DataFrame:
     """Dense daily percentage of records with lineage per date, region and sub-product.
 
@@ -55,26 +57,38 @@ def lineage_completeness(
     divides by distinct records.  Cells without data read 0.00.  The master is reduced once
     to (cell, record, vendor) counts; the multi-vendor test, the cell statistics and the
     region and sub-product sets all read that one aggregate, so the master is scanned once.
+
+    ``record_key`` names the master column that identifies a record (the vendor record hash
+    by default).  With another key, such as a resolved entity id, ``record_map`` maps each
+    record hash to that key so approved comments can be attributed; "two or more vendors"
+    then means two or more vendors for the key.
     """
     spark = master.sparkSession
+    key_col = F.col(record_key)
     # One row per (cell, record, vendor): far smaller than the deliveries, and read three
     # times below (multi-vendor test, cell statistics, region and sub-product sets), each
     # needing different columns, so it is materialised once in the shared checkpoint folder
     # rather than re-derived from the master by each reader.
     checkpoint_root(spark)
-    base = master.groupBy(*K, HASH, "vendor").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    # A NULL hash never counts (``with_lineage`` tests it) and cells outside the calendar
-    # never meet the scaffold, so ``base`` needs no filters.
-    multi = base.groupBy(HASH).agg(F.count_distinct("vendor").alias("_v")).where(F.col("_v") >= 2).select(HASH)
-    lineage_set = approved_records(comments).union(multi).distinct().select(
-        F.struct(HASH).alias("_h"), F.lit(True).alias("_has"))
-    per_record = base.groupBy(*K, HASH).agg(F.sum("n").alias("n"))
-    marked = per_record.withColumn("_h", F.struct(HASH)).join(lineage_set, "_h", "left")
-    with_lineage = F.count_if(F.col("_has") & F.col(HASH).isNotNull())
+    base = master.groupBy(*K, key_col.alias("_rec"), "vendor").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    # A NULL key never counts (``with_lineage`` tests it) and cells outside the calendar never
+    # meet the scaffold, so ``base`` needs no filters.
+    multi = base.groupBy("_rec").agg(F.count_distinct("vendor").alias("_v")).where(F.col("_v") >= 2).select("_rec")
+    approved = approved_records(comments)
+    if record_key != HASH:
+        if record_map is None:
+            raise ValueError("a record_key other than the record hash needs record_map")
+        approved = approved.join(record_map.select(HASH, F.col(record_key).alias("_rec")), HASH).select("_rec")
+    else:
+        approved = approved.select(F.col(HASH).alias("_rec"))
+    lineage_set = approved.union(multi).distinct().select(F.struct("_rec").alias("_h"), F.lit(True).alias("_has"))
+    per_record = base.groupBy(*K, "_rec").agg(F.sum("n").alias("n"))
+    marked = per_record.withColumn("_h", F.struct("_rec")).join(lineage_set, "_h", "left")
+    with_lineage = F.count_if(F.col("_has") & F.col("_rec").isNotNull())
     if denominator == "rows":
         total = F.sum("n")
     elif denominator == "records":
-        total = F.count_if(F.col(HASH).isNotNull())
+        total = F.count_if(F.col("_rec").isNotNull())
     else:
         raise ValueError(f"denominator must be 'rows' or 'records', not {denominator!r}")
     key = F.struct(*[F.col(k) for k in K])

@@ -181,3 +181,21 @@ def test_daily_distinct_estimates_within_five_percent(spark):
     for r in got:
         n, d = exact[(r.date, r.region, r.sub_product)]
         assert r.rows == n and abs(r.approx_records - d) <= 0.05 * d
+
+
+def test_lineage_by_entity_key(spark):
+    from secmdm.operators import entities
+    from secmdm.operators.lineage import lineage_completeness
+
+    f = Feeds(spark, data_dir("sf0.001"))
+    attached = entities.attach_entities(f.master, entities.resolve_entities(f.master))
+    mapping = entities.record_entities(attached)
+    by_entity = lineage_completeness(attached, f.comments, record_key="entity_id", record_map=mapping,
+                                     denominator="records").collect()
+    assert len(by_entity) == 190 * 9 and all(0 <= r.lineage_completeness_pct <= 100 for r in by_entity)
+    # With the hash passed as an explicit key the default result is unchanged.
+    default = lineage_completeness(f.master, f.comments).collect()
+    explicit = lineage_completeness(f.master, f.comments, record_key="source_record_hash").collect()
+    assert sorted(map(tuple, default)) == sorted(map(tuple, explicit))
+    # Entities group several vendor records, so more cells see two vendors.
+    assert sum(r.lineage_completeness_pct for r in by_entity) > 0
