@@ -76,6 +76,7 @@ def _raw_master(spark, rows):
 def test_adr_flag_and_sub_product(spark):
     t_after, t_before = "2025-08-20T10:00:00.000Z", "2025-08-18T10:00:00.000Z"
     base = ("C", "I", "S")
+    # Made-up deliveries around the ticker format change.
     rows = [
         ("1", t_after, "Bloomberg", "A", *base, "ABC.LN", "X", "ADR", True, False, "G", "EMEA", "H1"),
         ("2", t_after, "Bloomberg", "A", *base, "ABC.PA", "X", "ADR", True, False, "G", "EMEA", "H1"),
@@ -95,6 +96,7 @@ def test_adr_flag_and_sub_product(spark):
 
 def test_null_issuers_share_a_combo_group(spark):
     t = "2025-08-20T10:00:00.000Z"
+    # Made-up deliveries with no issuer or class.
     rows = [(str(i), t, "FactSet", "A", "C", "I", "S", "", None, None, False, False, "G", "US", "H") for i in range(3)]
     out = silver.silver_security_master(_raw_master(spark, rows)).collect()
     assert all(r.id_combo_cnt == 3 and r.identifier_conflict_flag for r in out)

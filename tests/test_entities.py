@@ -66,6 +66,7 @@ def _master(spark, rows):
 
 def test_golden_record_ties_follow_vendor_then_recency(spark):
     t1, t2 = datetime(2025, 8, 1), datetime(2025, 9, 1)
+    # Made-up deliveries of one security by two vendors.
     rows = [
         ("1", t1, "factset", "C1", "I1", "S1", "Acme", "common", "GSX-1", "US", True, False, "H1"),
         ("2", t2, "bloomberg", "C1", "I1", "S1", "Acme Inc", "common", "GSX-2", "US", False, False, "H2"),
@@ -88,6 +89,7 @@ def test_golden_record_ties_follow_vendor_then_recency(spark):
 
 def test_overrides_take_latest_approved_comment(spark):
     t = datetime(2025, 8, 1)
+    # Made-up delivery and steward comments.
     m = _master(spark, [("1", t, "factset", "C1", "I1", "S1", "Acme", "common", "GSX-1", "US", False, False, "H1")])
     attached = entities.attach_entities(m, entities.resolve_entities(m))
     golden = entities.golden_records(attached)
