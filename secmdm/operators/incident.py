@@ -17,10 +17,22 @@ from secmdm.operators.quality import K, QUALITY_DAILY_SQL
 from secmdm.operators.reports import GOLD_VENDOR_CHANGES_SQL
 from secmdm.operators.silver import SILVER_STEWARD_COMMENTARY_SQL, SILVER_VENDOR_CHANGE_LOG_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
+from secmdm.session import checkpoint_root
 
 SCOPES = ("EMEA", "US", "APAC")
 
 
+def materialise_series(daily: DataFrame) -> DataFrame:
+    """Checkpoints a daily series read several times by one analysis.
+
+    The series is small at any scale (calendar days x regions x sub-products), while each
+    lazy read would recompute it from the delivery rows; one reliable checkpoint in the
+    shared folder makes every later read a scan of a few thousand rows.
+    """
+    checkpoint_root(daily.sparkSession)
+    return daily.checkpoint()
+
+
 def dense_daily(daily: DataFrame, measure: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The measure over every calendar day x region x sub-product of ``daily``, missing cells 0."""
     spark = daily.sparkSession
@@ -36,7 +48,7 @@ def spike_vs_baseline(daily: DataFrame, measure: str = "identifier_conflict_even
                       baseline_start: date = date(2025, 8, 1), baseline_end: date = date(2025, 8, 19),
                       factor: float = 2.0, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each region and sub-product against its baseline mean: peak, ratio and days above factor x mean."""
-    dense = dense_daily(daily, measure, rules)
+    dense = dense_daily(materialise_series(daily), measure, rules)
     g = ["region", "sub_product"]
     base = dense.where(in_range("date", baseline_start, baseline_end)).groupBy(*g).agg(
         F.avg(F.col("value").cast("double")).alias("baseline_mean")
@@ -110,6 +122,7 @@ def change_window_means(changes: DataFrame, daily: DataFrame, days: int = 7, rul
     """Mean daily conflicts in each change's scope over ``days`` days before and from the change."""
     keys = ["change_date", "vendor", "change_type", "scope_region", "module"]
     distinct_changes = changes.where(F.col("change_date").isNotNull()).select(*keys).distinct()
+    daily = materialise_series(daily)
     offsets = distinct_changes.withColumn("scope", change_scope_key()).withColumn(
         "offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1)))
     ).withColumn("date", F.date_add(F.to_date("change_date"), F.col("offset")))
@@ -127,7 +140,7 @@ def change_conflict_lag_correlation(changes: DataFrame, daily: DataFrame, max_la
                                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pearson correlation of a change-day indicator with conflicts ``lag`` days later, per scope."""
     spark = daily.sparkSession
-    series = scope_series(daily, "identifier_conflict_events", rules)
+    series = materialise_series(scope_series(materialise_series(daily), "identifier_conflict_events", rules))
     scopes = spark.createDataFrame([(s,) for s in (*SCOPES, "ALL")], "scope string")
     dated = changes.where(F.col("change_date").isNotNull()).select(
         F.to_date("change_date").alias("date"), change_scope_key().alias("k")
