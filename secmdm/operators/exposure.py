@@ -14,6 +14,7 @@ from secmdm.functions.calendar import date_range, in_range
 from secmdm.operators.quality import K
 from secmdm.operators.silver import SILVER_HOLDINGS_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
+from secmdm.session import checkpoint_root
 
 PHASE_KEYS = ("region", "sub_product", "sector_code")
 
@@ -88,6 +89,10 @@ def exposure_materiality(by_sector: DataFrame, threshold: float = 1_000_000.0, r
     series (window days x observed region/sector pairs), never over holdings rows.
     """
     spark = by_sector.sparkSession
+    # The series is small (window days x region/sector pairs) and read twice below, so it is
+    # checkpointed once instead of being recomputed from the holdings by each read.
+    checkpoint_root(spark)
+    by_sector = by_sector.checkpoint()
     pk = ["region", "sector_code"]
     days = date_range(spark, rules.incident_start, rules.incident_end, "d")
     pairs = by_sector.select(F.col("region").alias("r"), F.col("sector_code").alias("s")).distinct()
