@@ -51,7 +51,7 @@ def features(text: str) -> np.ndarray:
     if not words:
         return out
     n = len(words)
-    numbers = np.fromiter(map(_numbers.__getitem__, words), np.uint64, n)
+    numbers = np.fromiter(map(_numbers.take_over().__getitem__, words), np.uint64, n)
     out[:SHAPES] = np.sqrt(np.bincount((numbers & np.uint64(0xFF)).astype(np.int64), minlength=SHAPES) / n)
     for gap in range(1, 5):
         out[SHAPES + gap - 1] = (numbers[gap:] == numbers[:-gap]).sum() / n

@@ -30,7 +30,7 @@ _numbers = Memo(_word_number)
 
 def word_numbers(words: list[str]) -> np.ndarray:
     """A number for each word; 0 for words without a letter or digit."""
-    return np.fromiter(map(_numbers.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(_numbers.take_over().__getitem__, words), np.uint64, len(words))
 
 
 def ngram_numbers(numbers: np.ndarray, n: int) -> np.ndarray:

@@ -76,7 +76,7 @@ class TokenCounter:
         self.split_special = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
         self.symbols = byte_symbols()
         self.pieces = Memo(self._piece)
-        self.words = Memo(self._word)
+        self.words = Memo(self._word, partner=self.pieces)
 
     def _piece(self, piece: str) -> int:
         raw = piece.encode("utf-8")
@@ -100,7 +100,7 @@ class TokenCounter:
             return self._pieces(text)  # runs of spaces make pieces of their own
         first, _, rest = text.partition(" ")
         total = self._pieces(first)
-        return total + sum(map(self.words.__getitem__, rest.split(" "))) if rest else total
+        return total + sum(map(self.words.take_over().__getitem__, rest.split(" "))) if rest else total
 
 
 @lru_cache(maxsize=1)

@@ -32,7 +32,7 @@ class TokenEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.dtype = id_type(self.library)
-        self.words = Memo(self._encode, 600_000)
+        self.words = Memo(self._encode, 350_000)
         self.by_word = self._drops_white_space()
 
     def _encode(self, text: str) -> bytes:
@@ -51,7 +51,7 @@ class TokenEncoder:
 
     def encode(self, text: str) -> bytes:
         if self.by_word and not any(s in text for s in SEPARATORS):
-            return b"".join(map(self.words.__getitem__, text.split()))
+            return b"".join(map(self.words.take_over().__getitem__, text.split()))
         return self._encode(text)
 
 
