@@ -17,11 +17,12 @@ from secmdm.rules import DEFAULT_RULES, Rules
 
 
 def parse_time(df: DataFrame, name: str) -> Column:
-    """The column as a UTC timestamp; unparseable text and ``NaT`` give NULL."""
+    """The column as a UTC timestamp; unparseable text, ``NaT`` and times without a date give NULL."""
     dtype = df.schema[name].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         return F.col(name).cast("timestamp")
-    return F.col(name).cast("string").try_cast("timestamp")
+    text = F.col(name).cast("string")
+    return F.when(text.rlike(r"^\s*[+-]?\d{4,}-\d"), text.try_cast("timestamp"))
 
 
 def week_start(d: Column) -> Column:

@@ -31,7 +31,7 @@ def clean_identifier(c: Column | str) -> Column:
     replacement only runs on values that need it.
     """
     col = _c(c)
-    return F.when(col.rlike(r"^[A-Za-z0-9]*$"), F.upper(col)).otherwise(
+    return F.when(col.rlike(r"\A[A-Za-z0-9]*\z"), F.upper(col)).otherwise(
         F.upper(F.regexp_replace(col, r"[^A-Za-z0-9]", ""))
     )
 

@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from secmdm.functions.cleanse import blank_as_null
 from secmdm.operators.quality import ID_FIELDS, QUALITY_DAILY_SQL, discordant_groups
 from secmdm.operators.silver import combo_key
-from secmdm.operators.lineage import LINEAGE_COMPLETENESS_SQL
 from secmdm.operators.sampling import global_positions
-from secmdm.operators.silver import SILVER_SECURITY_MASTER_SQL, SILVER_STEWARD_COMMENTARY_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.session import checkpoint_root
 
@@ -318,7 +316,7 @@ def fix_effect(daily: DataFrame, lineage: DataFrame, attached: DataFrame, rules:
 # a different method from the star edges and label propagation above.
 
 _ENTITY_CTES = f"""
-m AS ({SILVER_SECURITY_MASTER_SQL}),
+m AS (FROM silver_security_master_ingest),
 t AS (SELECT *, NULLIF(cusip, '') AS tc, NULLIF(isin, '') AS ti, NULLIF(sedol, '') AS ts FROM m),
 nodes AS (
   SELECT tc, ti, ts, concat(COALESCE(tc, ''), '|', COALESCE(ti, ''), '|', COALESCE(ts, '')) AS k, count(*) AS rows
@@ -393,7 +391,7 @@ SELECT entity_id, cusip, isin, sedol, issuer_name, share_class, sector_code, reg
   source_rows, vendors, records FROM gr
 """
 
-_COMMENTS_CTE = f"c AS ({SILVER_STEWARD_COMMENTARY_SQL})"
+_COMMENTS_CTE = f"c AS (FROM silver_steward_commentary)"
 
 APPLY_STEWARD_OVERRIDES_SQL = f"""
 WITH RECURSIVE {_GOLDEN_CTES}, {_COMMENTS_CTE},
@@ -484,7 +482,7 @@ FROM p LEFT JOIN att ON att.date BETWEEN p.lo AND p.hi GROUP BY p.period, p.lo,
 
 FIX_EFFECT_SQL = f"""
 WITH RECURSIVE {_ENTITY_CTES},
-q AS ({QUALITY_DAILY_SQL}), lin AS ({LINEAGE_COMPLETENESS_SQL}),
+q AS ({QUALITY_DAILY_SQL}), lin AS (FROM gold_lineage_completeness_timeseries),
 p AS (SELECT * FROM (VALUES ('before', DATE '2025-05-01', DATE '2025-09-04'), ('after', DATE '2025-09-05', DATE '2025-11-06'))
   v(period, lo, hi)),
 fs AS (SELECT entity_id, min(date) AS d FROM att GROUP BY entity_id)

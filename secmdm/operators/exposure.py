@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import date_range, in_range
 from secmdm.operators.quality import K
-from secmdm.operators.silver import SILVER_HOLDINGS_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.session import checkpoint_root
 
@@ -129,52 +128,9 @@ def exposure_materiality(by_sector: DataFrame, threshold: float = 1_000_000.0, r
 
 # Reference SQL (DuckDB dialect) for daily misclassified exposure and its running total.
 
-EXPOSURE_IMPACT_SQL = f"""
-WITH h AS ({SILVER_HOLDINGS_SQL}),
-avgs AS (
-  SELECT region, sub_product, sector_code,
-    avg(CASE WHEN golden_resolved = false AND (date IS NULL OR date < DATE '2025-08-25') THEN exposure_usd END) AS pre_avg,
-    avg(CASE WHEN golden_resolved = false AND date >= DATE '2025-08-25' THEN exposure_usd END) AS post_avg
-  FROM h WHERE sector_code IS NOT NULL GROUP BY region, sub_product, sector_code
-)
-SELECT h.date, h.region, h.sub_product,
-  CAST(sum(CASE WHEN h.golden_resolved = false AND h.date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12'
-                 AND COALESCE(a.post_avg, 0) <> COALESCE(a.pre_avg, 0)
-            THEN COALESCE(h.exposure_usd, 0) ELSE 0 END) AS DOUBLE) AS misclassified_exposure_usd
-FROM h LEFT JOIN avgs a ON h.region = a.region AND h.sub_product = a.sub_product AND h.sector_code = a.sector_code
-GROUP BY h.date, h.region, h.sub_product
-"""
-
-EXPOSURE_CUMULATIVE_SQL = f"""
-WITH e AS ({EXPOSURE_IMPACT_SQL})
-SELECT date, region, sub_product,
-  sum(misclassified_exposure_usd) OVER (PARTITION BY region, sub_product ORDER BY date
-    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total_misclassified_usd
-FROM e
-"""
-
-EXPOSURE_IMPACT_BY_SECTOR_SQL = f"""
-WITH h AS ({SILVER_HOLDINGS_SQL}),
-avgs AS (
-  SELECT region, sub_product, sector_code,
-    avg(CASE WHEN golden_resolved = false AND (date IS NULL OR date < DATE '2025-08-25') THEN exposure_usd END) AS pre_avg,
-    avg(CASE WHEN golden_resolved = false AND date >= DATE '2025-08-25' THEN exposure_usd END) AS post_avg
-  FROM h WHERE sector_code IS NOT NULL GROUP BY region, sub_product, sector_code
-)
-SELECT h.date, h.region, h.sector_code,
-  CAST(sum(CASE WHEN h.golden_resolved = false AND COALESCE(a.post_avg, 0) <> COALESCE(a.pre_avg, 0)
-            THEN COALESCE(h.exposure_usd, 0) ELSE 0 END) AS DOUBLE) AS misclassified_exposure_usd
-FROM h LEFT JOIN avgs a ON h.region = a.region AND h.sub_product = a.sub_product AND h.sector_code = a.sector_code
-WHERE h.date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12'
-GROUP BY h.date, h.region, h.sector_code
-"""
-
-EXPOSURE_IMPACT_DEDUPLICATED_SQL = EXPOSURE_IMPACT_SQL.replace(
-    f"WITH h AS ({SILVER_HOLDINGS_SQL})", f"WITH h AS (SELECT DISTINCT * FROM ({SILVER_HOLDINGS_SQL}))"
-)
 
 EXPOSURE_MATERIALITY_SQL = f"""
-WITH s AS ({EXPOSURE_IMPACT_BY_SECTOR_SQL}),
+WITH s AS (FROM exposure_impact_by_sector),
 pairs AS (SELECT DISTINCT region, sector_code FROM s),
 days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2025-08-20', DATE '2025-09-13', INTERVAL 1 DAY) t(d)),
 v AS (SELECT days.date, pairs.region, pairs.sector_code, COALESCE(s.misclassified_exposure_usd, 0) AS v

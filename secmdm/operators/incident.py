@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from secmdm.functions.calendar import date_range, in_range
 from secmdm.operators.quality import K, QUALITY_DAILY_SQL
 from secmdm.operators.reports import GOLD_VENDOR_CHANGES_SQL
-from secmdm.operators.silver import SILVER_STEWARD_COMMENTARY_SQL, SILVER_VENDOR_CHANGE_LOG_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.session import checkpoint_root
 
@@ -237,7 +236,7 @@ FROM s
 """
 
 VENDOR_SCOPE_ERROR_CODES_SQL = f"""
-WITH c AS ({SILVER_VENDOR_CHANGE_LOG_SQL}),
+WITH c AS (FROM silver_vendor_change_log),
 e AS (SELECT *, unnest(string_split(error_codes, ',')) AS code FROM c WHERE error_codes IS NOT NULL)
 SELECT week_start, vendor, scope_region, code, CAST(count(*) AS BIGINT) AS mentions,
   CAST(count(DISTINCT (change_time, change_type, module, notes)) AS BIGINT) AS distinct_changes
@@ -245,7 +244,7 @@ FROM e WHERE code <> '' GROUP BY ALL
 """
 
 STEWARD_OVERRIDE_SUMMARY_SQL = f"""
-WITH c AS ({SILVER_STEWARD_COMMENTARY_SQL})
+WITH c AS (FROM silver_steward_commentary)
 SELECT COALESCE(date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12', false) AS in_window,
   attribute_name, reason_code, approval_status, CAST(count(*) AS BIGINT) AS comments,
   CAST(count(DISTINCT source_record_hash) AS BIGINT) AS records, CAST(count(DISTINCT user_id) AS BIGINT) AS stewards,

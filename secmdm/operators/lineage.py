@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import date_range
 from secmdm.operators.quality import K
-from secmdm.operators.silver import SILVER_SECURITY_MASTER_SQL, SILVER_STEWARD_COMMENTARY_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.session import checkpoint_root
 
@@ -23,14 +22,6 @@ def approved_records(comments: DataFrame) -> DataFrame:
     return comments.where(F.col("is_approved") & F.col(HASH).isNotNull()).select(HASH).distinct()
 
 
-def multi_vendor_records(master: DataFrame, record_key: str = HASH) -> DataFrame:
-    """Records delivered under at least two distinct vendors, over all dates."""
-    g = master.where(F.col(record_key).isNotNull()).groupBy(record_key).agg(
-        F.count_distinct("vendor").alias("_vendors")
-    )
-    return g.where(F.col("_vendors") >= 2).select(F.col(record_key).alias(HASH))
-
-
 def scaffold(spark: SparkSession, master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every calendar day times every region times every sub-product seen in the master.
 
@@ -98,40 +89,3 @@ def lineage_completeness(
     out = cells.join(stats, "_k", "left")
     pct = F.expr("CAST(COALESCE(ROUND(try_divide(100.0 * with_lineage, total), 2), 0) AS DECIMAL(27,2))")
     return out.select(*K, pct.alias("lineage_completeness_pct"))
-
-
-# Reference SQL (DuckDB dialect) for the dense lineage series, built on the silver SQL.
-
-LINEAGE_COMPLETENESS_SQL = f"""
-WITH m AS ({SILVER_SECURITY_MASTER_SQL}),
-c AS ({SILVER_STEWARD_COMMENTARY_SQL}),
-has_lineage AS (
-  SELECT source_record_hash FROM c WHERE is_approved AND source_record_hash IS NOT NULL
-  UNION
-  SELECT source_record_hash FROM m WHERE source_record_hash IS NOT NULL
-  GROUP BY source_record_hash HAVING count(DISTINCT vendor) >= 2
-),
-cells AS (
-  SELECT CAST(d AS DATE) AS date, r.region, s.sub_product
-  FROM range(DATE '2025-05-01', DATE '2025-11-07', INTERVAL 1 DAY) t(d)
-  CROSS JOIN (SELECT DISTINCT region FROM m) r CROSS JOIN (SELECT DISTINCT sub_product FROM m) s
-),
-stats AS (
-  SELECT m.date, m.region, m.sub_product, count(*) AS total,
-    count(DISTINCT CASE WHEN h.source_record_hash IS NOT NULL THEN m.source_record_hash END) AS with_lineage
-  FROM m LEFT JOIN has_lineage h ON m.source_record_hash = h.source_record_hash
-  GROUP BY m.date, m.region, m.sub_product
-)
-SELECT cells.date, cells.region, cells.sub_product,
-  CAST(COALESCE(round((100 * with_lineage)::DECIMAL(38, 10) / total, 2), 0) AS DECIMAL(27, 2))
-    AS lineage_completeness_pct
-FROM cells LEFT JOIN stats ON cells.date = stats.date AND cells.region = stats.region
-  AND cells.sub_product = stats.sub_product
-"""
-
-LINEAGE_COMPLETENESS_BY_RECORD_SQL = LINEAGE_COMPLETENESS_SQL.replace(
-    "count(*) AS total,", "count(DISTINCT m.source_record_hash) AS total,"
-).replace(
-    "round((100 * with_lineage)::DECIMAL(38, 10) / total, 2)",
-    "CASE WHEN total > 0 THEN round((100 * with_lineage)::DECIMAL(38, 10) / total, 2) END",
-)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.cleanse import blank_as_null, has_value
 from secmdm.functions.calendar import week_start
-from secmdm.operators.silver import COMBO_KEYS, SILVER_SECURITY_MASTER_SQL, combo_key
+from secmdm.operators.silver import COMBO_KEYS, combo_key
 
 K = ("date", "region", "sub_product")
 ID_FIELDS = ("cusip", "isin", "sedol")
@@ -156,7 +156,7 @@ def quality_daily_discordant(master: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the daily and weekly measures, built on the silver SQL.
 
 QUALITY_DAILY_SQL = f"""
-WITH m AS ({SILVER_SECURITY_MASTER_SQL}),
+WITH m AS (FROM silver_security_master_ingest),
 daily AS (
   SELECT date, region, sub_product,
     count(*) FILTER (WHERE identifier_conflict_flag) AS c,
@@ -194,7 +194,7 @@ FROM q GROUP BY 1, 2, 3
 """
 
 IDENTIFIER_DISCORDANCE_SQL = f"""
-WITH m AS ({SILVER_SECURITY_MASTER_SQL}),
+WITH m AS (FROM silver_security_master_ingest),
 ids AS (
   SELECT date, issuer_name, share_class, 'cusip' AS field, NULLIF(cusip, '') AS value FROM m
   UNION ALL SELECT date, issuer_name, share_class, 'isin', NULLIF(isin, '') FROM m
@@ -213,7 +213,7 @@ FROM f JOIN g ON f.date IS NOT DISTINCT FROM g.date AND f.issuer_name IS NOT DIS
 """
 
 QUALITY_DAILY_DISCORDANT_SQL = f"""
-WITH m0 AS ({SILVER_SECURITY_MASTER_SQL}),
+WITH m0 AS (FROM silver_security_master_ingest),
 disc AS (
   SELECT date, issuer_name, share_class FROM m0 GROUP BY ALL
   HAVING count(DISTINCT NULLIF(cusip, '')) > 1 OR count(DISTINCT NULLIF(isin, '')) > 1

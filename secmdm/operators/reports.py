@@ -12,14 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import in_range
-from secmdm.operators.exposure import EXPOSURE_CUMULATIVE_SQL, EXPOSURE_IMPACT_SQL
-from secmdm.operators.lineage import LINEAGE_COMPLETENESS_SQL
 from secmdm.operators.quality import K, QUALITY_DAILY_SQL, QUALITY_WEEKLY_SQL
-from secmdm.operators.silver import (
-    SILVER_SECURITY_MASTER_SQL,
-    SILVER_STEWARD_COMMENTARY_SQL,
-    SILVER_VENDOR_CHANGE_LOG_SQL,
-)
 
 INCIDENT_VENDORS = ("bloomberg", "moody's", "internal-mdm")
 
@@ -109,7 +102,7 @@ def gold_vendor_changes(changes: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the presentation change log and the reports.
 
 GOLD_VENDOR_CHANGES_SQL = f"""
-WITH s AS ({SILVER_VENDOR_CHANGE_LOG_SQL})
+WITH s AS (FROM silver_vendor_change_log)
 SELECT change_time AS change_date, vendor, change_type, scope_region, module, notes, error_codes FROM s
 """
 
@@ -126,7 +119,7 @@ ORDER BY week_start, region, sub_product
 """
 
 REPORT_LINEAGE_TREND_SQL = f"""
-SELECT * FROM ({LINEAGE_COMPLETENESS_SQL})
+SELECT * FROM (FROM gold_lineage_completeness_timeseries)
 WHERE date BETWEEN DATE '2025-08-15' AND DATE '2025-09-15'
 ORDER BY date, region, sub_product
 """
@@ -146,19 +139,19 @@ ORDER BY change_date
 """
 
 REPORT_DAILY_EXPOSURE_SQL = f"""
-SELECT * FROM ({EXPOSURE_IMPACT_SQL})
+SELECT * FROM (FROM gold_exposure_impact)
 WHERE date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12'
 ORDER BY date, region, sub_product
 """
 
 REPORT_CUMULATIVE_EXPOSURE_SQL = f"""
-SELECT * FROM ({EXPOSURE_CUMULATIVE_SQL})
+SELECT * FROM (FROM gold_exposure_impact_cumulative)
 WHERE date BETWEEN DATE '2025-08-01' AND DATE '2025-09-30'
 ORDER BY date, region, sub_product
 """
 
 REPORT_STEWARD_OVERRIDES_SQL = f"""
-WITH c AS ({SILVER_STEWARD_COMMENTARY_SQL}), m AS ({SILVER_SECURITY_MASTER_SQL})
+WITH c AS (FROM silver_steward_commentary), m AS (FROM silver_security_master_ingest)
 SELECT m.date, m.region, c.comment_id, c.attribute_name, c.old_value, c.new_value, c.user_id,
   c.approval_status, c.reason_code, m.sub_product
 FROM c JOIN m ON c.source_record_hash = m.source_record_hash

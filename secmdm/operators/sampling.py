@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from secmdm.operators.silver import SILVER_ETF_CONSTITUENTS_SQL, SILVER_SECURITY_MASTER_SQL
 from secmdm.session import checkpoint_root
 
 TWO_53 = float(2**53)
@@ -106,25 +105,28 @@ def shuffle_rows(df: DataFrame, key: str, seed: int) -> DataFrame:
     return global_positions(df, order)
 
 
-TOP_K_LIMIT = 100_000
+def with_copy_number(df: DataFrame) -> DataFrame:
+    """Adds ``_content``, a hash of the row, and ``_copy``, which numbers its identical copies from 1.
+
+    Together they tell rows apart by what they hold, not by the file they lie in.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    content = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in df.columns])
+    return counted.select(*df.columns, content.alias("_content"), F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
 
 
 def weighted_sample(df: DataFrame, weight: Column, n: int, seed: int, key: list[str]) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, as successive weighted draws.
 
     Efraimidis-Spirakis: each row gets ``-ln(u) / w`` and the n smallest are kept.  ``key``
-    names columns that identify a row position (not its values), so copies draw separately.
-    Up to ``TOP_K_LIMIT`` the top-n keeps at most n rows per partition before the final merge;
-    beyond it the rows are numbered in key order with range partitioning and offsets, so no
-    task holds n rows.
+    names columns that tell all rows apart, copies included, so that copies draw separately.
+    The rows are numbered in key order with range partitioning and offsets, so no task holds
+    n rows.
     """
     scored = df.withColumn("_w", weight.cast("double")).withColumn("_u", uniform(seed, *key))
     scored = scored.withColumn("_k", -F.log(F.col("_u")) / F.col("_w")).where(F.col("_w") > 0)
-    if n <= TOP_K_LIMIT:
-        chosen = scored.orderBy("_k", *key).limit(n)
-    else:
-        ranked = global_positions(scored, [F.col("_k"), *[F.col(k) for k in key]], name="_p")
-        chosen = ranked.where(F.col("_p") < n).drop("_p")
+    ranked = global_positions(scored, [F.col("_k"), *[F.col(k) for k in key]], name="_p")
+    chosen = ranked.where(F.col("_p") < n).drop("_p")
     return chosen.drop("_u", "_k").withColumnRenamed("_w", "weight")
 
 
@@ -215,13 +217,13 @@ def normalize_weights(df: DataFrame, by: list[str], weight: str = "weight", top_
 # Reference SQL (DuckDB dialect) for the deterministic numbering and basket normalisation.
 
 SEQUENCE_IDS_SQL = f"""
-WITH m AS ({SILVER_SECURITY_MASTER_SQL}),
+WITH m AS (FROM silver_security_master_ingest),
 n AS (SELECT *, CAST(row_number() OVER (ORDER BY ingest_time NULLS LAST, ingest_id) AS VARCHAR) AS k FROM m)
 SELECT 'ING-' || CASE WHEN length(k) < 7 THEN lpad(k, 7, '0') ELSE k END AS seq_id, ingest_id, ingest_time FROM n
 """
 
 NORMALIZE_BASKET_WEIGHTS_SQL = f"""
-WITH c AS ({SILVER_ETF_CONSTITUENTS_SQL}),
+WITH c AS (FROM silver_etf_constituents),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY etf_isin, date, weight IS NOT NULL
     ORDER BY weight DESC, constituent_isin ASC NULLS FIRST, constituent_id ASC NULLS FIRST) AS rn

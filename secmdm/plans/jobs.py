@@ -365,31 +365,26 @@ def normalize_basket_weights(spark: SparkSession, base: str) -> DataFrame:
     return out.select("constituent_id", "etf_isin", "constituent_isin", "date", "weight", "normalized_weight")
 
 
-def _positioned_master(f: Feeds) -> DataFrame:
-    """Silver master rows with the file and row index of their raw row, a position key that
-    does not depend on how Spark splits the files."""
-    return silver.silver_security_master(f.raw("raw_security_master_ingest", position=True), f.rules)
-
-
 def weighted_sample_rows(spark: SparkSession, base: str, n: int = 1000, seed: int = 42) -> DataFrame:
     f = Feeds(spark, base)
-    m = _positioned_master(f)
+    m = silver.master_rows(sampling.with_copy_number(f.raw_master), f.rules)
     w = sampling.comment_sampler_weight(f.rules)
-    out = sampling.weighted_sample(m, w, n, seed, ["_file", "_row"])
+    out = sampling.weighted_sample(m, w, n, seed, ["_content", "_copy"])
     return out.select("ingest_id", "source_record_hash", "region", "ingest_time", "weight")
 
 
 def weighted_resample_rows(spark: SparkSession, base: str, n: int = 100000, seed: int = 42) -> DataFrame:
     f = Feeds(spark, base)
-    m = _positioned_master(f).select("_file", "_row", "ingest_id", "region", "is_adr", "is_etf")
-    out = sampling.weighted_resample(m, sampling.incident_boost_weight(), n, seed, ["_file", "_row"])
+    m = silver.master_rows(sampling.with_copy_number(f.raw_master), f.rules)
+    m = m.select("_content", "_copy", "ingest_id", "region", "is_adr", "is_etf")
+    out = sampling.weighted_resample(m, sampling.incident_boost_weight(), n, seed, ["_content", "_copy"])
     return out.select("draw", "ingest_id", "region", "weight")
 
 
 def resize_table(spark: SparkSession, base: str, n: int = 50000, seed: int = 42) -> DataFrame:
     f = Feeds(spark, base)
-    rows = silver.silver_holdings(f.raw("raw_holdings_report", position=True), keep=("_file", "_row"))
-    out = sampling.resize(rows, n, seed, ["_file", "_row"])
+    rows = silver.silver_holdings(sampling.with_copy_number(f.raw("raw_holdings_report")), keep=("_content", "_copy"))
+    out = sampling.resize(rows, n, seed, ["_content", "_copy"])
     return out.select("portfolio_id", "date", "region", "sector_code", "exposure_usd", "golden_resolved", "sub_product")
 
 

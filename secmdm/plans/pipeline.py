@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from secmdm.functions.calendar import date_spine
 from secmdm.operators import exposure, kpis, lineage, quality, silver
 from secmdm.operators.reports import gold_vendor_changes
-from secmdm.operators.silver import SILVER_SECURITY_MASTER_SQL
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.schemas import GOLD_TABLES, SILVER_TABLES
-from secmdm.session import checkpoint_root, prepare
+from secmdm.session import checkpoint_root, partition_overwrite, prepare
 from secmdm.sources.catalog import DEFAULT_DATABASE, qualified, replace_table
-from secmdm.sources.raw import read_raw_table, spread
+from secmdm.sources.raw import read_raw_table
 
 
 def refresh_all_tables(spark: SparkSession, base: str, database: str = DEFAULT_DATABASE,
@@ -31,7 +30,7 @@ def refresh_all_tables(spark: SparkSession, base: str, database: str = DEFAULT_D
     prepare(spark)
 
     def raw(name: str) -> DataFrame:
-        return spread(read_raw_table(spark, base, name))
+        return read_raw_table(spark, base, name)
 
     def write(df: DataFrame, name: str) -> DataFrame:
         return spark.table(replace_table(df, database, name))
@@ -53,18 +52,12 @@ def refresh_all_tables(spark: SparkSession, base: str, database: str = DEFAULT_D
     write(kpis.open_conflicts_latest(master), "gold_open_identifier_conflicts_latest")
     write(kpis.filter_values(master, holdings), "gold_global_filters_bridge")
 
-    counts = [
-        spark.table(qualified(database, t)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(t).alias("table_name"), "row_count")
-        for t in (*SILVER_TABLES, *GOLD_TABLES)
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    sizes = [(t, spark.table(qualified(database, t)).count()) for t in (*SILVER_TABLES, *GOLD_TABLES)]
+    return spark.createDataFrame(sizes, "table_name string, row_count long")
 
 
-MASTER_TABLE = "silver_security_master_ingest"
+#: Deliveries merged by ``ingest_id``, so without the repeats that the full refresh keeps.
+MASTER_TABLE = "silver_security_master_merged"
 
 
 def _table_order(spark: SparkSession, table: str) -> list[str]:
@@ -101,8 +94,8 @@ def merge_master(rows: DataFrame, database: str = DEFAULT_DATABASE, name: str =
     empty_dates = touched.join(rebuilt, touched._d.eqNullSafe(rebuilt.date), "left_anti")
     # Touched dates are bounded by the calendar, so listing the emptied ones is small.
     emptied = [r["_d"] for r in empty_dates.collect()]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rebuilt.select(*_table_order(spark, table)).write.insertInto(table, overwrite=True)
+    with partition_overwrite(spark):
+        rebuilt.select(*_table_order(spark, table)).write.insertInto(table, overwrite=True)
     for d in emptied:
         value = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (date = '{value}')")
@@ -114,44 +107,8 @@ def upsert_silver_master(spark: SparkSession, base: str, cutoff: str = "2025-09-
                          database: str = DEFAULT_DATABASE, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Loads deliveries before ``cutoff`` as the first batch, then merges all later ones."""
     prepare(spark)
-    rows = silver.master_rows(spread(read_raw_table(spark, base, "raw_security_master_ingest")), rules)
+    rows = silver.master_rows(read_raw_table(spark, base, "raw_security_master_ingest"), rules)
     early = F.col("ingest_time") < F.lit(cutoff).cast("timestamp")
     table = load_master(rows.where(early), database)
     merge_master(rows.where(~F.coalesce(early, F.lit(False))), database)
     return spark.table(table).select(*silver.MASTER_COLUMNS)
-
-
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
-
-def _refresh_sql() -> str:
-    from secmdm.functions.calendar import DATE_SPINE_SQL
-    from secmdm.operators import exposure, kpis, lineage, quality, reports
-    from secmdm.operators import silver as s
-
-    tables = {
-        "silver_security_master_ingest": s.SILVER_SECURITY_MASTER_SQL,
-        "silver_etf_constituents": s.SILVER_ETF_CONSTITUENTS_SQL,
-        "silver_vendor_change_log": s.SILVER_VENDOR_CHANGE_LOG_SQL,
-        "silver_steward_commentary": s.SILVER_STEWARD_COMMENTARY_SQL,
-        "silver_holdings_report": s.SILVER_HOLDINGS_SQL,
-        "gold_date_spine": DATE_SPINE_SQL,
-        "gold_master_quality_timeseries": quality.QUALITY_DAILY_SQL,
-        "gold_master_quality_weekly": quality.QUALITY_WEEKLY_SQL,
-        "gold_lineage_completeness_timeseries": lineage.LINEAGE_COMPLETENESS_SQL,
-        "gold_vendor_change_log": reports.GOLD_VENDOR_CHANGES_SQL,
-        "gold_exposure_impact": exposure.EXPOSURE_IMPACT_SQL,
-        "gold_exposure_impact_cumulative": exposure.EXPOSURE_CUMULATIVE_SQL,
-        "gold_security_master_summary": kpis.MASTER_SUMMARY_SQL,
-        "gold_open_identifier_conflicts_latest": kpis.OPEN_CONFLICTS_LATEST_SQL,
-        "gold_global_filters_bridge": kpis.FILTER_VALUES_SQL,
-    }
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in tables.items()
-    )
-
-
-REFRESH_ALL_TABLES_SQL = _refresh_sql()
-
-UPSERT_SILVER_MASTER_SQL = SILVER_SECURITY_MASTER_SQL.replace(
-    "FROM raw_security_master_ingest", "FROM (SELECT DISTINCT * FROM raw_security_master_ingest)"
-)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,15 +26,16 @@ def prepare(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a folder under the session's
-    warehouse directory is registered instead, so iterative jobs can still cut lineage
-    with reliable checkpoints.
+    A local session that names none gets a folder under its warehouse directory.  On a cluster
+    that folder may be on one machine only, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not named and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not named:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         named = warehouse.rstrip("/") + "/_checkpoints"
@@ -43,3 +47,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def partition_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Within it, an overwrite replaces only the partitions it writes to; the setting is put back after."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

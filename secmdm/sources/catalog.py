@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +38,15 @@ def replace_table(
     comment: str | None = None,
     partition_by: list[str] | None = None,
 ) -> str:
-    """Creates or replaces a Parquet table from a query and re-attaches its description."""
+    """Creates or replaces a Parquet table from a query and re-attaches its description.
+
+    Each replacement goes to a fresh folder and the table is then pointed at it, so frames that
+    read the earlier version stay readable.  Earlier folders are left to the storage's retention.
+    """
     spark = df.sparkSession
     ensure_database(spark, database)
     table = qualified(database, name)
-    location = database_location(spark, database).rstrip("/") + "/" + name
+    location = database_location(spark, database).rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 
 from secmdm.schemas import RAW_SCHEMAS
 
+#: Session setting: deal the rows of raw scans out to so many tasks.  Unset, scans keep the splits
+#: of their files; set it where a table is one small file that a single task would read and clean.
+SCAN_TASKS = "spark.secmdm.scanTasks"
+
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
@@ -49,28 +53,9 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def read_raw_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One of the five raw tables under ``base``, with its declared schema."""
     name = raw_name(name)
-    return read_raw(spark, raw_location(spark, base, name), RAW_SCHEMAS[name])
-
-
-def with_position(df: DataFrame) -> DataFrame:
-    """Adds ``_file`` and ``_row``: where the row sits in its file, independent of how Spark
-    splits the files.  Must be applied directly to a file scan."""
-    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robins a scan that arrives in fewer splits than the session has cores.
-
-    A single small file (one row group) is read by one task, and every row-level step after
-    it would run single-threaded.  Large inputs arrive in many splits and pass unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    df = read_raw(spark, raw_location(spark, base, name), RAW_SCHEMAS[name])
+    tasks = spark.conf.get(SCAN_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def timestamps_to_iso(df: DataFrame) -> DataFrame:
@@ -110,7 +95,9 @@ def write_raw(df: DataFrame, base: str, name: str, num_files: int = 5) -> str:
     out = timestamps_to_iso(df)
     rows = out.count()
     parts = max(1, num_files if rows >= num_files else 1)
-    out.repartition(parts).write.mode("overwrite").parquet(folder)
+    # Numbered by one task, even a few rows reach every part; numbered by many tasks they may miss some.
+    numbered = (out.coalesce(1) if rows < 1000 * parts else out).withColumn("_part", (F.monotonically_increasing_id() % parts).cast("int"))
+    numbered.repartitionById(parts, F.col("_part")).drop("_part").write.mode("overwrite").parquet(folder)
     return folder
 
 
@@ -123,19 +110,8 @@ def land_raw_files(spark: SparkSession, tables: dict[str, DataFrame], base: str,
     for name, df in tables.items():
         folder = write_raw(df, base, name, num_files)
         written = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
-        per_file = written.select(F.input_file_name().alias("_file")).groupBy("_file").agg(
-            F.count(F.lit(1)).alias("_n")
-        )
-        reports.append(
-            per_file.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_written"),
-                F.count(F.lit(1)).alias("files_written"),
-            ).select(F.lit(raw_name(name)).alias("folder"), "rows_written", "files_written")
-        )
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+        reports.append((raw_name(name), written.count(), len(written.inputFiles())))
+    return spark.createDataFrame(reports, "folder string, rows_written long, files_written long")
 
 
 # Reference SQL (DuckDB dialect): what landing five part files per table writes.

@@ -26,7 +26,7 @@ from secmdm.operators import quality, silver
 from secmdm.operators.quality import K
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.schemas import RAW_SCHEMAS
-from secmdm.session import pin_utc
+from secmdm.session import partition_overwrite, pin_utc
 from secmdm.sources.catalog import DEFAULT_DATABASE, ensure_database, qualified, replace_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,15 +44,15 @@ def _table_exists(spark: SparkSession, database: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{name}")
 
 
-def _overwrite_partitions(df: DataFrame, database: str, name: str, partition: str) -> None:
+def _overwrite_partitions(df: DataFrame, database: str, name: str, *partitions: str) -> None:
     """Creates the partitioned table on first use, else overwrites only ``df``'s partitions."""
     spark = df.sparkSession
     if not _table_exists(spark, database, name):
-        replace_table(df, database, name, partition_by=[partition])
+        replace_table(df, database, name, partition_by=[*partitions])
         return
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     table = qualified(database, name)
-    df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    with partition_overwrite(spark):
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
 
 
@@ -73,7 +73,7 @@ class MasterBatchWriter:
         pin_utc(spark)
         ensure_database(spark, self.database)
         rows = silver.master_rows(batch, self.rules).withColumn("_batch", F.lit(batch_id).cast("long"))
-        _overwrite_partitions(rows, self.database, self.rows_table, "_batch")
+        _overwrite_partitions(rows, self.database, self.rows_table, "date", "_batch")
         touched = rows.select(F.col("date").alias("_d")).distinct()
         stored = spark.table(qualified(self.database, self.rows_table))
         day_rows = stored.join(touched, stored.date.eqNullSafe(touched._d), "left_semi").drop("_batch")
@@ -87,7 +87,7 @@ class MasterBatchWriter:
 
 def start_silver_master_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                                writer: MasterBatchWriter | None = None, available_now: bool = True,
-                               max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Starts the continuous silver master build over files arriving in ``source_dir``."""
     pin_utc(spark)
     stream = raw_stream(spark, source_dir, "raw_security_master_ingest", max_files_per_trigger)
@@ -97,11 +97,12 @@ def start_silver_master_stream(spark: SparkSession, source_dir: str, checkpoint_
 
 
 def start_quality_daily_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
-                               database: str = DEFAULT_DATABASE, available_now: bool = True) -> StreamingQuery:
+                               database: str = DEFAULT_DATABASE, available_now: bool = True,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keeps silver master and daily quality current; late rows update their own date."""
     writer = MasterBatchWriter(database, rows_table="stream_quality_rows", silver_table="stream_quality_silver",
                                quality_table="stream_quality_daily")
-    return start_silver_master_stream(spark, source_dir, checkpoint_dir, writer, available_now)
+    return start_silver_master_stream(spark, source_dir, checkpoint_dir, writer, available_now, max_files_per_trigger)
 
 
 def unresolved_exposure(holdings: DataFrame) -> DataFrame:
@@ -117,10 +118,11 @@ def unresolved_exposure(holdings: DataFrame) -> DataFrame:
 
 def start_unresolved_exposure_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                                      database: str = DEFAULT_DATABASE, table: str = "stream_unresolved_exposure",
-                                     available_now: bool = True) -> StreamingQuery:
+                                     available_now: bool = True,
+                                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Streaming aggregate with checkpointed state; each trigger replaces the result table."""
     pin_utc(spark)
-    holdings = silver.silver_holdings(raw_stream(spark, source_dir, "raw_holdings_report", 1))
+    holdings = silver.silver_holdings(raw_stream(spark, source_dir, "raw_holdings_report", max_files_per_trigger))
     agg = unresolved_exposure(holdings)
 
     def publish(df: DataFrame, batch_id: int) -> None:
@@ -135,11 +137,11 @@ ALERT_COLUMNS = ("ingest_id", "ingest_time", "source_record_hash", "bloomberg_ti
 
 
 def start_mapping_issue_alerts(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Appends one alert per flagged delivery; re-delivered copies raise no second alert."""
     pin_utc(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    rows = silver.master_rows(raw_stream(spark, source_dir, "raw_security_master_ingest", 1))
+    rows = silver.master_rows(raw_stream(spark, source_dir, "raw_security_master_ingest", max_files_per_trigger))
     alerts = rows.where(F.col("adr_mapping_issue_flag")).dropDuplicates(["ingest_id"]).select(*ALERT_COLUMNS)
     w = alerts.writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir)
     w = w.outputMode("append")
@@ -148,11 +150,11 @@ def start_mapping_issue_alerts(spark: SparkSession, source_dir: str, target_dir:
 
 
 def start_dedup_deliveries(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Appends each delivery once by ``ingest_id``, however late its copies arrive."""
     pin_utc(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    raw = raw_stream(spark, source_dir, "raw_security_master_ingest", 1)
+    raw = raw_stream(spark, source_dir, "raw_security_master_ingest", max_files_per_trigger)
     out = raw.dropDuplicates(["ingest_id"])
     w = out.writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir)
     w = w.outputMode("append")
@@ -166,12 +168,12 @@ UNRESOLVED_EXPOSURE_SQL = f"""
 SELECT date, region, sub_product,
   CAST(sum(CASE WHEN golden_resolved = false THEN COALESCE(exposure_usd, 0) ELSE 0 END) AS DOUBLE) AS unresolved_usd,
   CAST(count(*) FILTER (WHERE golden_resolved = false) AS BIGINT) AS unresolved_rows, CAST(count(*) AS BIGINT) AS rows
-FROM ({silver.SILVER_HOLDINGS_SQL}) GROUP BY ALL
+FROM (FROM silver_holdings_report) GROUP BY ALL
 """
 
 MAPPING_ISSUE_ALERTS_SQL = f"""
 SELECT DISTINCT ingest_id, ingest_time, source_record_hash, bloomberg_ticker, issuer_name, region, date
-FROM ({silver.SILVER_SECURITY_MASTER_SQL}) WHERE adr_mapping_issue_flag
+FROM (FROM silver_security_master_ingest) WHERE adr_mapping_issue_flag
 """
 
 DEDUP_DELIVERIES_SQL = "SELECT DISTINCT * FROM raw_security_master_ingest"

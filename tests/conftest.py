@@ -1,30 +1,16 @@
-"""Shared Spark session and helpers for the test suite.
-
-The folder holding the sf0.001, sf0.01, sf0.1 and odd table sets comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+"""The Spark session of the test suite."""
 
 from __future__ import annotations
 
-import math
 import os
 import time
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-RAW = ("raw_security_master_ingest", "raw_etf_constituents", "raw_steward_commentary",
-       "raw_holdings_report", "raw_vendor_change_log")
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,6 +19,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("secmdm-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -45,49 +32,3 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(root / "checkpoints"))
     yield session
     session.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in RAW:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return float(v)
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime()
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 4)) for x in row)
-
-
-def same_rows(left: list, right: list, rel: float = 1e-9) -> None:
-    """Asserts two bags of rows are equal, floats to a relative tolerance."""
-    a = sorted((tuple(_norm(v) for v in r) for r in left), key=_key)
-    b = sorted((tuple(_norm(v) for v in r) for r in right), key=_key)
-    assert len(a) == len(b), f"{len(a)} rows vs {len(b)} rows"
-    for x, y in zip(a, b):
-        assert len(x) == len(y)
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
-            else:
-                assert u == v, (x, y)
-
-
-def spark_rows(df) -> list:
-    return [tuple(r) for r in df.collect()]
-
-
-def duck_rows(con, sql: str) -> list:
-    return [tuple(r) for r in con.execute(sql).fetchall()]

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from secmdm.operators import exposure, incident, kpis, profile, quality, reports
 from secmdm.plans import jobs
 from secmdm.plans.feeds import Feeds

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from itertools import combinations
 
-from conftest import data_dir
+from table_checks import data_dir
 from secmdm.operators import entities
 from secmdm.plans.feeds import Feeds
 

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, same_rows, spark_rows
+from table_checks import data_dir, same_rows, spark_rows
 from secmdm.operators import silver
 from secmdm.plans import jobs, pipeline
 from secmdm.plans.feeds import Feeds

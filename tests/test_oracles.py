@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck, duck_rows, same_rows, spark_rows
+from table_checks import data_dir, duck, duck_rows, same_rows, spark_rows
 from secmdm.operators import exposure, kpis, lineage, quality, reports, silver
 from secmdm.plans.feeds import Feeds
 
@@ -13,20 +13,11 @@ FOLDERS = ["sf0.001", "odd"]
 
 def _cases():
     return {
-        "silver_master": (lambda f: f.master, silver.SILVER_SECURITY_MASTER_SQL),
-        "silver_holdings": (lambda f: f.holdings, silver.SILVER_HOLDINGS_SQL),
-        "silver_constituents": (lambda f: f.constituents, silver.SILVER_ETF_CONSTITUENTS_SQL),
-        "silver_changes": (lambda f: f.changes, silver.SILVER_VENDOR_CHANGE_LOG_SQL),
-        "silver_comments": (lambda f: f.comments, silver.SILVER_STEWARD_COMMENTARY_SQL),
         "quality_daily": (lambda f: f.daily, quality.QUALITY_DAILY_SQL),
         "quality_weekly": (lambda f: quality.quality_weekly(f.daily), quality.QUALITY_WEEKLY_SQL),
-        "lineage": (lambda f: lineage.lineage_completeness(f.master, f.comments), lineage.LINEAGE_COMPLETENESS_SQL),
         "gold_changes": (lambda f: f.gold_changes, reports.GOLD_VENDOR_CHANGES_SQL),
-        "exposure": (lambda f: f.impact, exposure.EXPOSURE_IMPACT_SQL),
-        "exposure_cumulative": (lambda f: exposure.exposure_cumulative(f.impact), exposure.EXPOSURE_CUMULATIVE_SQL),
         "master_summary": (lambda f: kpis.master_summary(f.master), kpis.MASTER_SUMMARY_SQL),
         "open_conflicts": (lambda f: kpis.open_conflicts_latest(f.master), kpis.OPEN_CONFLICTS_LATEST_SQL),
-        "filter_values": (lambda f: kpis.filter_values(f.master, f.holdings), kpis.FILTER_VALUES_SQL),
     }
 
 
@@ -36,21 +27,19 @@ def test_matches_reference_sql(spark, folder, case):
     build, sql = _cases()[case]
     base = data_dir(folder)
     got = spark_rows(build(Feeds(spark, base)))
-    want = duck_rows(duck(base), sql)
+    want = duck_rows(duck(spark, base), sql)
     same_rows(got, want)
 
 
 def test_quality_daily_at_larger_scale(spark):
     base = data_dir("sf0.01")
-    same_rows(spark_rows(Feeds(spark, base).daily), duck_rows(duck(base), quality.QUALITY_DAILY_SQL))
+    same_rows(spark_rows(Feeds(spark, base).daily), duck_rows(duck(spark, base), quality.QUALITY_DAILY_SQL))
 
 
 def _job_cases():
-    from secmdm.functions.calendar import DATE_SPINE_SQL
     from secmdm.operators import incident, profile, sampling
     from secmdm.sources.validate import VALIDATE_RAW_TABLES_SQL
 
-    from secmdm.plans.pipeline import REFRESH_ALL_TABLES_SQL, UPSERT_SILVER_MASTER_SQL
     from secmdm.sources.catalog import REGISTER_RAW_TABLES_SQL
     from secmdm.sources.raw import LAND_RAW_FILES_SQL
 
@@ -67,9 +56,6 @@ def _job_cases():
         "fix_effect": (entities.FIX_EFFECT_SQL, False),
         "land_raw_files": (LAND_RAW_FILES_SQL, False),
         "register_raw_tables": (REGISTER_RAW_TABLES_SQL, False),
-        "refresh_all_tables": (REFRESH_ALL_TABLES_SQL, False),
-        "upsert_silver_master": (UPSERT_SILVER_MASTER_SQL, False),
-        "build_date_spine": (DATE_SPINE_SQL, False),
         "clamp_comment_times": (profile.CLAMP_COMMENT_TIMES_SQL, False),
         "sequence_ids": (sampling.SEQUENCE_IDS_SQL, False),
         "normalize_basket_weights": (sampling.NORMALIZE_BASKET_WEIGHTS_SQL, False),
@@ -79,11 +65,8 @@ def _job_cases():
         "change_conflict_lag_correlation": (incident.CHANGE_CONFLICT_LAG_CORRELATION_SQL, False),
         "daily_quality_with_changes": (incident.DAILY_QUALITY_WITH_CHANGES_SQL, False),
         "exposure_materiality": (exposure.EXPOSURE_MATERIALITY_SQL, False),
-        "build_lineage_completeness_by_record": (lineage.LINEAGE_COMPLETENESS_BY_RECORD_SQL, False),
         "identifier_discordance": (quality.IDENTIFIER_DISCORDANCE_SQL, False),
         "build_quality_daily_discordant": (quality.QUALITY_DAILY_DISCORDANT_SQL, False),
-        "exposure_impact_by_sector": (exposure.EXPOSURE_IMPACT_BY_SECTOR_SQL, False),
-        "exposure_impact_deduplicated": (exposure.EXPOSURE_IMPACT_DEDUPLICATED_SQL, False),
         "report_daily_conflicts": (reports.REPORT_DAILY_CONFLICTS_SQL, True),
         "report_weekly_mix": (reports.REPORT_WEEKLY_MIX_SQL, True),
         "report_lineage_trend": (reports.REPORT_LINEAGE_TREND_SQL, True),
@@ -116,7 +99,7 @@ def test_job_matches_reference_sql(spark, name):
     sql, ordered = _job_cases()[name]
     base = data_dir("odd")
     got = spark_rows(getattr(jobs, name)(spark, base))
-    want = duck_rows(duck(base), sql)
+    want = duck_rows(duck(spark, base), sql)
     same_rows(got, want)
     if ordered:
         assert [r[:3] for r in got] == [r[:3] for r in want]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, same_rows, spark_rows
+from table_checks import data_dir, same_rows, spark_rows
 from secmdm.operators import entities, exposure, incident, kpis, lineage, profile, quality, reports, silver
 from secmdm.plans.feeds import Feeds
 from secmdm.sources.raw import read_raw_table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from secmdm.operators import sampling
 from secmdm.plans import jobs
 from secmdm.plans.feeds import Feeds
@@ -93,10 +93,22 @@ def test_normalized_baskets_sum_to_one(spark):
     assert out.where(F.col("weight").isNull() & F.col("normalized_weight").isNotNull()).count() == 0
 
 
-def test_large_sample_path_matches_top_k(spark, monkeypatch):
-    m = Feeds(spark, data_dir("sf0.001")).master.withColumn("_pos", F.monotonically_increasing_id()).checkpoint()
-    w = sampling.comment_sampler_weight()
-    small = sorted(r.ingest_id for r in sampling.weighted_sample(m, w, 500, 9, ["_pos"]).collect())
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 10)
-    large = sorted(r.ingest_id for r in sampling.weighted_sample(m, w, 500, 9, ["_pos"]).collect())
-    assert small == large and len(small) == 500
+def test_samples_do_not_depend_on_the_file_layout(spark, tmp_path):
+    """One file or seven, in another order: the same rows are drawn, and boosted classes more often."""
+    from secmdm.plans import jobs
+
+    one = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{one}/raw_security_master_ingest.parquet")
+    raw.repartition(7, "symbol").write.parquet(str(tmp_path / "raw_security_master_ingest"))
+    spark.read.parquet(f"{one}/raw_holdings_report.parquet").repartition(5, "date").write.parquet(str(tmp_path / "raw_holdings_report"))
+    for job, n in ((jobs.weighted_sample_rows, 300), (jobs.weighted_resample_rows, 2000), (jobs.resize_table, 100)):
+        a, b = (sorted(map(str, job(spark, base, n=n).collect())) for base in (one, str(tmp_path)))
+        assert len(a) == n and a == b
+
+    drawn = jobs.weighted_resample_rows(spark, one, n=20_000).groupBy("weight").count().collect()
+    master = jobs.Feeds(spark, one).master.withColumn("w", sampling.incident_boost_weight()).groupBy("w").count().collect()
+    total = sum(r["w"] * r["count"] for r in master)
+    shares = {r["w"]: r["w"] * r["count"] / total for r in master}
+    assert {r["weight"] for r in drawn} <= set(shares)
+    for r in drawn:
+        assert abs(r["count"] / 20_000 - shares[r["weight"]]) < 0.02
