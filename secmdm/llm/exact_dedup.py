@@ -25,7 +25,7 @@ BLOCK_BYTES = 4096
 def name_values(rows: DataFrame, value: str, by: list[str]) -> DataFrame:
     """Replaces the binary column ``value`` of ``rows`` by ``name``: equal values, equal integers.
 
-    The rows are sorted over all partitions by value, then by the columns ``by``, so that many
+    The rows are sorted over all partitions by value (its digest first), then by the columns ``by``, so that many
     copies of one value spread over several tasks. Each task numbers the distinct values it meets;
     where a partition goes on with the value that the one before ended with, the number is carried
     over. The values themselves are not kept.
@@ -50,8 +50,9 @@ def name_values(rows: DataFrame, value: str, by: list[str]) -> DataFrame:
 
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
     schema = ", ".join(f"`{c}` {kinds[c]}" for c in others) + ", _part long, _run long, _edge binary"
-    numbered = stored(rows.select(value, *others).repartitionByRange(value, *by).sortWithinPartitions(value, *by)
-                      .mapInArrow(number, schema), "block-names")
+    # The digest comes first in the order only so that the sampled range bounds, which go to the driver, are short.
+    ordered = rows.select(value, *others, F.unhex(F.md5(value)).alias("_order")).repartitionByRange("_order", *by).sortWithinPartitions("_order", value, *by)
+    numbered = stored(ordered.drop("_order").mapInArrow(number, schema), "block-names")
 
     # One row per partition: how many values it starts, and whether its first one began before it.
     edges = numbered.where(F.col("_edge").isNotNull()).groupBy("_part").agg(
