@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secmdm.functions.cleanse import blank_as_null
+from secmdm.functions.cleanse import blank_as_null, has_value
 from secmdm.operators.quality import ID_FIELDS, QUALITY_DAILY_SQL, discordant_groups
 from secmdm.operators.silver import combo_key
 from secmdm.operators.sampling import global_positions
@@ -107,16 +107,21 @@ def resolve_entities(master: DataFrame, min_shared: int = 2, max_rounds: int = 6
     )
 
 
-def attach_entities(master: DataFrame, entities: DataFrame) -> DataFrame:
-    """Master rows with the entity of their tuple; rows with all-NULL tuples drop out.
+#: What golden records, their lineage and the entity counts read of a delivery.
+ATTACHED_COLUMNS = ("vendor", "ingest_time", "date", "is_adr", "is_etf", HASH, *GOLDEN_ATTRS)
+
+
+def attach_entities(master: DataFrame, entities: DataFrame, how: str = "inner") -> DataFrame:
+    """Master rows with the entity of their tuple.
+
+    Rows with all-NULL tuples have no entity: they drop out, or keep NULL with ``how="left"``.
 
     The tuple is joined as one struct key (NULL fields equal), one row per key on the
     entity side, so adaptive execution can split a hot tuple on the master side.
     """
-    rows = with_tuple(master).withColumn("_tk", F.struct(*[F.col(f"_t_{f}") for f in ID_FIELDS]))
-    ent = entities.select(F.struct(*[F.col(f).alias(f"_t_{f}") for f in ID_FIELDS]).alias("_tk"), "entity_id")
-    joined = rows.join(ent, "_tk", "inner")
-    return joined.drop("_tk", *[f"_t_{f}" for f in ID_FIELDS], "member_key")
+    rows = master.withColumn("_tk", F.struct(*[blank_as_null(f).alias(f) for f in ID_FIELDS]))
+    ent = entities.select(F.struct(*ID_FIELDS).alias("_tk"), "entity_id")
+    return rows.join(ent, "_tk", how).drop("_tk")
 
 
 def _vendor_rank(rules: Rules) -> F.Column:
@@ -130,15 +135,16 @@ def golden_records(attached: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """One consolidated record per entity.
 
     Per attribute: the value on most rows; ties to the value whose best vendor ranks first,
-    then to the latest delivery, then to the smallest value.  Everything is a grouped
-    aggregate over (entity, attribute, value), which combines map-side.
+    then to the latest delivery, then to the smallest value.  Deliveries that agree on all
+    attributes are merged before the attributes are taken apart.
     """
     pairs = [F.struct(F.lit(a).alias("attr"), blank_as_null(F.col(a).cast("string")).alias("value")) for a in GOLDEN_ATTRS]
-    long = attached.select(
-        "entity_id", _vendor_rank(rules).alias("vrank"), "ingest_time", F.explode(F.array(*pairs)).alias("p")
-    ).select("entity_id", "vrank", "ingest_time", "p.attr", "p.value").where(F.col("value").isNotNull())
-    per_value = long.groupBy("entity_id", "attr", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.min("vrank").alias("vr"), F.max("ingest_time").alias("t")
+    shapes = attached.groupBy("entity_id", *GOLDEN_ATTRS).agg(
+        F.count(F.lit(1)).alias("n"), F.min(_vendor_rank(rules)).alias("vr"), F.max("ingest_time").alias("t")
+    )
+    long = shapes.select("entity_id", "n", "vr", "t", F.explode(F.array(*pairs)).alias("p"))
+    per_value = long.where(F.col("p.value").isNotNull()).groupBy("entity_id", "p.attr", "p.value").agg(
+        F.sum("n").alias("n"), F.min("vr").alias("vr"), F.max("t").alias("t")
     )
     neg_t = F.coalesce(-F.unix_micros(F.col("t")), F.lit(2**62))
     chosen = per_value.groupBy("entity_id", "attr").agg(
@@ -210,28 +216,28 @@ LINEAGE_ATTRS = ("issuer_name", "share_class", "sector_code")
 
 
 def attribute_lineage(golden: DataFrame, attached: DataFrame, comments: DataFrame) -> DataFrame:
-    """Per golden value: supporting vendors and records, and the ordered comment trail."""
+    """Per golden value: supporting vendors and records, and the ordered comment trail.
+
+    ``golden`` is read twice, so pass a stored or checkpointed one.
+    """
     g_long = golden.select(
         "entity_id",
         F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("golden_value")) for a in LINEAGE_ATTRS])).alias("p"),
     ).select("entity_id", "p.attribute", "p.golden_value")
-    r_long = attached.select(
-        "entity_id", "vendor", HASH,
-        F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in LINEAGE_ATTRS])).alias("p"),
-    ).select("entity_id", "vendor", HASH, "p.attribute", "p.value")
-    support = r_long.join(g_long, ["entity_id", "attribute"], "inner").where(F.col("value") == F.col("golden_value"))
-    vendors = support.groupBy("entity_id", "attribute", "vendor").agg(F.lit(1).alias("_")).groupBy(
-        "entity_id", "attribute").agg(F.array_sort(F.collect_list("vendor")).alias("supporting_vendors"))
-    hashes = support.where(F.col(HASH).isNotNull()).groupBy("entity_id", "attribute", HASH).agg(
-        F.lit(1).alias("_")).groupBy("entity_id", "attribute").agg(F.array_sort(F.collect_list(HASH)).alias("source_hashes"))
+    values = golden.select("entity_id", *[F.col(a).alias(f"_golden_{a}") for a in LINEAGE_ATTRS])
+    distinct = attached.select("entity_id", "vendor", HASH, *LINEAGE_ATTRS).distinct().join(values, "entity_id")
+    agreeing = F.array_compact(F.array(*[F.when(F.col(a) == F.col(f"_golden_{a}"), F.lit(a)) for a in LINEAGE_ATTRS]))
+    support = distinct.select("entity_id", "vendor", HASH, F.explode(agreeing).alias("attribute")).groupBy("entity_id", "attribute").agg(
+        F.array_sort(F.collect_set("vendor")).alias("supporting_vendors"),
+        F.array_sort(F.collect_set(HASH)).alias("source_hashes"),
+    )
     trail = comments.where(F.col("attribute_name").isin(*LINEAGE_ATTRS)).join(record_entities(attached), HASH, "inner")
     order = F.struct(F.col("comment_time").isNull().alias("late"), F.col("comment_time").alias("t"),
                      F.col("comment_id").alias("id"))
     trail = trail.groupBy("entity_id", F.col("attribute_name").alias("attribute")).agg(
         F.transform(F.array_sort(F.collect_list(order)), lambda s: s["id"]).alias("comment_ids")
     )
-    out = g_long.join(vendors, ["entity_id", "attribute"], "left").join(hashes, ["entity_id", "attribute"], "left").join(
-        trail, ["entity_id", "attribute"], "left")
+    out = g_long.join(support, ["entity_id", "attribute"], "left").join(trail, ["entity_id", "attribute"], "left")
     empty = F.array().cast("array<string>")
     return out.select(
         "entity_id", "attribute", "golden_value",
@@ -262,6 +268,49 @@ def entity_summary(master: DataFrame, attached: DataFrame, rules: Rules = DEFAUL
     )
 
 
+def entity_crosswalk(master: DataFrame, entities: DataFrame) -> DataFrame:
+    """One row per vendor record: its security, main vendor, first and last delivery.
+
+    The security is that of most deliveries of the record, and so is the vendor; ties go to the
+    smallest. A record whose deliveries carry no identifier has no security.
+    """
+    rows = attach_entities(master.where(F.col(HASH).isNotNull()), entities, "left")
+    return rows.groupBy(HASH).agg(
+        F.mode("entity_id", True).alias("entity_id"),
+        F.count_distinct("entity_id").alias("entities"),
+        F.mode("vendor", True).alias("vendor"),
+        F.min("ingest_time").alias("first_delivery"),
+        F.max("ingest_time").alias("last_delivery"),
+        F.count_distinct("ingest_id").alias("deliveries"),
+    )
+
+
+def vendor_accuracy(golden: DataFrame, attached: DataFrame, vendor: str = "vendor") -> DataFrame:
+    """How often each vendor fills an attribute, and matches the golden record, per week.
+
+    ``vendor`` names the column of ``attached`` that holds the vendor to score.
+    """
+    shapes = attached.groupBy("week_start", F.col(vendor).alias("vendor"), "entity_id", *GOLDEN_ATTRS).agg(
+        F.count(F.lit(1)).alias("n"))
+    values = golden.select("entity_id", *[F.col(a).alias(f"_golden_{a}") for a in GOLDEN_ATTRS])
+
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(F.lit(0)))
+
+    scores = [
+        F.struct(
+            F.lit(a).alias("attribute"), F.sum("n").alias("deliveries"), rows_where(has_value(a)).alias("filled"),
+            rows_where(has_value(a) & (F.col(a) == F.col(f"_golden_{a}"))).alias("matching"),
+        )
+        for a in GOLDEN_ATTRS
+    ]
+    weekly = shapes.join(values, "entity_id").groupBy("week_start", "vendor").agg(F.array(*scores).alias("scores"))
+    return weekly.select("week_start", "vendor", F.inline("scores")).select(
+        "*", (F.col("filled") / F.col("deliveries")).alias("fill_rate"),
+        F.when(F.col("filled") > 0, F.col("matching") / F.col("filled")).alias("accuracy"),
+    )
+
+
 def first_seen(attached: DataFrame) -> DataFrame:
     return attached.groupBy("entity_id").agg(F.min("date").alias("first_date"))
 

@@ -1,8 +1,7 @@
 """Misclassified exposure: unresolved holdings in the incident window whose sector averages moved.
 
-Phase averages are one small aggregate per (region, sub-product, sector).  They are joined
-to the holdings rows without a broadcast hint: adaptive execution broadcasts them when the
-measured size is under the threshold and falls back to a shuffle join otherwise.
+Holdings are summed once per day, region, sub-product, sector and resolution. Phase averages and
+misclassified amounts both come from those sums, so rows are neither read twice nor joined.
 """
 
 from __future__ import annotations
@@ -18,41 +17,41 @@ from secmdm.session import checkpoint_root
 PHASE_KEYS = ("region", "sub_product", "sector_code")
 
 
-def phase(d: str, cutoff) -> F.Column:
-    """``post`` on or after the cutoff, else ``pre`` (NULL dates count as before)."""
-    return F.when(F.col(d) >= F.lit(cutoff), F.lit("post")).otherwise(F.lit("pre"))
+def misclassified_cells(holdings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``misclassified_amount`` per day, region, sub-product, sector and resolution.
 
-
-def phase_averages(holdings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Mean unresolved exposure before and from the sector cutoff, over all dates."""
-    unresolved = F.col("golden_resolved") == F.lit(False)
-    post = F.col("date") >= F.lit(rules.sector_cutoff)
-    pre = F.col("date").isNull() | (F.col("date") < F.lit(rules.sector_cutoff))
-    return holdings.where(F.col("sector_code").isNotNull()).groupBy(*PHASE_KEYS).agg(
-        F.avg(F.when(unresolved & pre, F.col("exposure_usd"))).alias("pre_avg"),
-        F.avg(F.when(unresolved & post, F.col("exposure_usd"))).alias("post_avg"),
+    Exposure counts if it is unresolved, in the incident window, and the mean unresolved exposure
+    of its region, sub-product and sector differs before and from the sector cutoff; else the
+    amount is 0.0. NULL dates lie before the cutoff, and rows without a sector never count. The
+    window runs over the sums, of which a sector has a few for each day.
+    """
+    cells = holdings.groupBy(*K, "sector_code", "golden_resolved").agg(
+        F.sum("exposure_usd").alias("usd"), F.count("exposure_usd").alias("n")
     )
+    unresolved = F.col("golden_resolved") == F.lit(False)
+    post = F.coalesce(F.col("date") >= F.lit(rules.sector_cutoff), F.lit(False))
+    sector = Window.partitionBy(*PHASE_KEYS)
 
+    def mean(when: F.Column) -> F.Column:
+        total, n = (F.sum(F.when(unresolved & when, F.col(c))).over(sector) for c in ("usd", "n"))
+        return F.coalesce(F.try_divide(total, n), F.lit(0.0))
 
-def misclassified_rows(holdings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Holdings rows with ``misclassified_amount``: the exposure of a counting row, else 0.0."""
-    avgs = phase_averages(holdings, rules)
-    joined = holdings.join(avgs, list(PHASE_KEYS), "left")
     counts = (
-        (F.col("golden_resolved") == F.lit(False))
+        unresolved
         & in_range("date", rules.incident_start, rules.incident_end)
-        & (F.coalesce(F.col("post_avg"), F.lit(0.0)) != F.coalesce(F.col("pre_avg"), F.lit(0.0)))
+        & F.col("sector_code").isNotNull()
+        & (F.col("post_avg") != F.col("pre_avg"))
     )
-    amount = F.when(F.coalesce(counts, F.lit(False)), F.coalesce(F.col("exposure_usd"), F.lit(0.0))).otherwise(
-        F.lit(0.0)
+    amount = F.when(counts, F.coalesce(F.col("usd"), F.lit(0.0))).otherwise(F.lit(0.0))
+    return cells.select("*", mean(~post).alias("pre_avg"), mean(post).alias("post_avg")).select(
+        *K, "sector_code", amount.alias("misclassified_amount")
     )
-    return joined.withColumn("misclassified_amount", amount)
 
 
 def exposure_impact(holdings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily misclassified exposure per date, region and sub-product; all-zero groups kept."""
-    rows = misclassified_rows(holdings, rules)
-    return rows.groupBy(*K).agg(F.sum("misclassified_amount").alias("misclassified_exposure_usd"))
+    cells = misclassified_cells(holdings, rules)
+    return cells.groupBy(*K).agg(F.sum("misclassified_amount").alias("misclassified_exposure_usd"))
 
 
 def exposure_cumulative(impact: DataFrame) -> DataFrame:
@@ -69,9 +68,9 @@ def exposure_cumulative(impact: DataFrame) -> DataFrame:
 
 
 def exposure_impact_by_sector(holdings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The same counting rows grouped by date, region and sector over the incident window."""
-    rows = misclassified_rows(holdings, rules).where(in_range("date", rules.incident_start, rules.incident_end))
-    return rows.groupBy("date", "region", "sector_code").agg(
+    """The same amounts grouped by date, region and sector over the incident window."""
+    cells = misclassified_cells(holdings, rules).where(in_range("date", rules.incident_start, rules.incident_end))
+    return cells.groupBy("date", "region", "sector_code").agg(
         F.sum("misclassified_amount").alias("misclassified_exposure_usd")
     )
 
@@ -126,8 +125,7 @@ def exposure_materiality(by_sector: DataFrame, threshold: float = 1_000_000.0, r
     )
 
 
-# Reference SQL (DuckDB dialect) for daily misclassified exposure and its running total.
-
+# Reference SQL (DuckDB dialect).
 
 EXPOSURE_MATERIALITY_SQL = f"""
 WITH s AS (FROM exposure_impact_by_sector),

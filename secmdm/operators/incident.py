@@ -207,6 +207,31 @@ def vendor_scope_error_codes(changes: DataFrame) -> DataFrame:
     )
 
 
+def error_code_trail(changes: DataFrame, comments: DataFrame, pattern: str = r"MDM-[A-Z]{2,3}-[0-9]{4}") -> DataFrame:
+    """Each error code with the vendor changes that cite it and the steward comments that use it.
+
+    Repeated log entries of one change count once, and so does a code named twice in one text.
+    """
+    def codes(text: str) -> F.Column:
+        return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))).alias("code")
+
+    entry = ["change_time", "vendor", "change_type", "scope_region", "module", "notes"]
+    cited = changes.select(*entry).distinct().select("change_time", "vendor", codes("notes")).groupBy("code").agg(
+        F.count(F.lit(1)).alias("changes"), F.min("change_time").alias("first_change"),
+        F.max("change_time").alias("last_change"), F.array_sort(F.collect_set("vendor")).alias("vendors"),
+    )
+    used = comments.select("comment_time", "is_approved", codes("reason_code")).groupBy("code").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if("is_approved").alias("approved"),
+        F.min("comment_time").alias("first_comment"), F.max("comment_time").alias("last_comment"),
+    )
+    return cited.join(used, "code", "full").select(
+        "code", F.coalesce("changes", F.lit(0)).alias("changes"), "first_change", "last_change",
+        F.coalesce("vendors", F.array().cast("array<string>")).alias("vendors"),
+        F.coalesce("comments", F.lit(0)).alias("comments"), F.coalesce("approved", F.lit(0)).alias("approved"),
+        "first_comment", "last_comment",
+    )
+
+
 def steward_override_summary(comments: DataFrame, start: date = date(2025, 8, 20), end: date = date(2025, 9, 12)) -> DataFrame:
     """Comments per window flag, attribute, reason and status with records, stewards and EMEA share."""
     flagged = comments.withColumn("in_window", F.coalesce(in_range("date", start, end), F.lit(False)))

@@ -9,7 +9,7 @@ aggregate over every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from secmdm.functions.cleanse import blank_as_null, has_value
@@ -141,6 +141,28 @@ def discordant_groups(master: DataFrame) -> DataFrame:
     return per_field.where(F.col("n") > 1).select(*COMBO_KEYS).distinct()
 
 
+def conflict_resolution_latency(master: DataFrame) -> DataFrame:
+    """Days until the identifiers of a discordant day, issuer and class agree again.
+
+    A conflict ends on the next day on which the issuer and class were delivered without any
+    disagreement; both measures are NULL if there is none. One row per region and sub-product of
+    the group. The window runs over the delivery days of an issuer and class, not over deliveries.
+    """
+    days = master.where(F.col("date").isNotNull()).groupBy(*COMBO_KEYS).agg(
+        *[F.count_distinct(blank_as_null(f)).alias(f) for f in ID_FIELDS])
+    fields = F.array_compact(F.array(*[F.when(F.col(f) > 1, F.lit(f)) for f in ID_FIELDS]))
+    later = Window.partitionBy("issuer_name", "share_class").orderBy(F.col("date").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    days = days.select(*COMBO_KEYS, fields.alias("fields")).withColumn(
+        "agreed_on", F.min(F.when(F.size("fields") == 0, F.col("date"))).over(later))
+    conflicts = days.where(F.size("fields") > 0).select(combo_key().alias("_combo"), "fields", "agreed_on")
+    parts = master.groupBy(*COMBO_KEYS, "region", "sub_product").agg(F.count(F.lit(1)).alias("rows"))
+    return parts.withColumn("_combo", combo_key()).join(conflicts, "_combo").select(
+        *COMBO_KEYS, "region", "sub_product", "fields", "rows", "agreed_on",
+        F.datediff("agreed_on", "date").alias("days_to_agree"),
+    )
+
+
 def with_discordant_flag(master: DataFrame, name: str = "discordant_conflict_flag") -> DataFrame:
     """Marks each master row whose day, issuer and class group has disagreeing identifiers."""
     groups = discordant_groups(master).select(combo_key().alias("_combo")).withColumn("_hit", F.lit(True))

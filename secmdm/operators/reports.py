@@ -17,8 +17,12 @@ from secmdm.operators.quality import K, QUALITY_DAILY_SQL, QUALITY_WEEKLY_SQL
 INCIDENT_VENDORS = ("bloomberg", "moody's", "internal-mdm")
 
 
-def report_daily_conflicts(daily: DataFrame, spine: DataFrame, start: date = date(2025, 8, 15),
-                           end: date = date(2025, 9, 15)) -> DataFrame:
+#: The days that the daily reports show unless told otherwise.
+REPORT_START, REPORT_END = date(2025, 8, 15), date(2025, 9, 15)
+
+
+def report_daily_conflicts(daily: DataFrame, spine: DataFrame, start: date = REPORT_START,
+                           end: date = REPORT_END) -> DataFrame:
     """Daily quality rows on the calendar between start and end, sorted by the daily key."""
     on_cal = daily.join(F.broadcast(spine.select("date")), "date", "inner")
     return on_cal.where(in_range("date", start, end)).select(

@@ -8,11 +8,14 @@ return the table as written.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from secmdm.functions.calendar import in_range
+from secmdm.functions.cleanse import changelog_vendor
 from secmdm.operators import entities, exposure, incident, kpis, lineage, profile, quality, reports, sampling, silver
 from secmdm.plans import pipeline
 from secmdm.plans.feeds import Feeds
@@ -120,11 +123,18 @@ def identifier_discordance(spark: SparkSession, base: str) -> DataFrame:
     return quality.identifier_discordance(Feeds(spark, base).master)
 
 
+def conflict_resolution_latency(spark: SparkSession, base: str) -> DataFrame:
+    return quality.conflict_resolution_latency(Feeds(spark, base).master)
+
+
 # Reports ------------------------------------------------------------------------------------
 
-def report_daily_conflicts(spark: SparkSession, base: str) -> DataFrame:
+def report_daily_conflicts(spark: SparkSession, base: str, start: date = reports.REPORT_START,
+                           end: date = reports.REPORT_END) -> DataFrame:
     f = Feeds(spark, base)
-    return reports.report_daily_conflicts(f.daily, f.spine)
+    # All daily measures stay within a date, so only the reported days are standardised further.
+    rows = silver.master_rows(f.raw_master, f.rules).where(in_range("date", start, end))
+    return reports.report_daily_conflicts(quality.quality_daily(silver.with_combo_counts(rows)), f.spine, start, end)
 
 
 def report_weekly_mix(spark: SparkSession, base: str) -> DataFrame:
@@ -226,6 +236,11 @@ def vendor_scope_error_codes(spark: SparkSession, base: str) -> DataFrame:
     return incident.vendor_scope_error_codes(Feeds(spark, base).changes)
 
 
+def error_code_trail(spark: SparkSession, base: str) -> DataFrame:
+    f = Feeds(spark, base)
+    return incident.error_code_trail(f.changes, f.comments)
+
+
 def steward_override_summary(spark: SparkSession, base: str) -> DataFrame:
     f = Feeds(spark, base)
     return incident.steward_override_summary(f.comments, f.rules.incident_start, f.rules.incident_end)
@@ -292,10 +307,13 @@ class _Entities:
     def __init__(self, spark: SparkSession, base: str, min_shared: int = 2):
         self.f = Feeds(spark, base)
         self.resolved = entities.resolve_entities(self.f.master, min_shared)
-        # The attached master feeds several aggregates; materialise it once in the shared
-        # checkpoint folder instead of re-deriving the silver master for each of them.
-        checkpoint_root(spark)
-        self.attached = entities.attach_entities(self.f.master, self.resolved).checkpoint()
+
+    @cached_property
+    def attached(self) -> DataFrame:
+        """Deliveries with their entity, written once for the several aggregates that read them."""
+        checkpoint_root(self.f.spark)
+        deliveries = self.f.master.select(*entities.ATTACHED_COLUMNS)
+        return entities.attach_entities(deliveries, self.resolved).checkpoint()
 
     @property
     def golden(self) -> DataFrame:
@@ -318,7 +336,22 @@ def apply_steward_overrides(spark: SparkSession, base: str) -> DataFrame:
 
 def attribute_lineage(spark: SparkSession, base: str) -> DataFrame:
     e = _Entities(spark, base)
-    return entities.attribute_lineage(e.golden, e.attached, e.f.comments)
+    return entities.attribute_lineage(e.golden.checkpoint(), e.attached, e.f.comments)
+
+
+def entity_crosswalk(spark: SparkSession, base: str) -> DataFrame:
+    e = _Entities(spark, base)
+    return _publish(e.f, entities.entity_crosswalk(e.f.master, e.resolved), "entity_crosswalk")
+
+
+def vendor_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Scores the vendors as delivered, before the master folds some of them together."""
+    e = _Entities(spark, base)
+    delivered = e.f.raw_master.withColumn("feed_vendor", changelog_vendor("vendor", e.f.rules))
+    rows = silver.master_rows(delivered, e.f.rules).select(*entities.ATTACHED_COLUMNS, "week_start", "feed_vendor")
+    checkpoint_root(spark)
+    attached = entities.attach_entities(rows, e.resolved).checkpoint()
+    return entities.vendor_accuracy(entities.golden_records(attached, e.f.rules), attached, "feed_vendor")
 
 
 def entity_summary(spark: SparkSession, base: str) -> DataFrame:

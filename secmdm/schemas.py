@@ -91,4 +91,6 @@ TABLE_COMMENTS: dict[str, str] = {
     "gold_security_master_summary": "Distinct vendor records and conflicted issuer/class pairs of the last 30 days.",
     "gold_open_identifier_conflicts_latest": "Identifier conflict rows on the latest date.",
     "gold_global_filters_bridge": "Value counts that feed the dashboard filters.",
+    "golden_records": "One consolidated record per resolved security.",
+    "entity_crosswalk": "Vendor records with their resolved security, main vendor and delivery times.",
 }
