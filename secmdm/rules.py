@@ -7,7 +7,7 @@ the incident window or the ticker rule without touching code.  The defaults desc
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
 
@@ -25,9 +25,8 @@ class Rules:
     # Identifier incident window, both ends included.
     incident_start: date = date(2025, 8, 20)
     incident_end: date = date(2025, 9, 12)
-    # Matching-rule fix and the day recovery is visible.
+    # Day of the matching-rule fix.
     fix_date: date = date(2025, 9, 5)
-    recovery_date: date = date(2025, 9, 10)
     # KPI lookback, counted in days including the latest date.
     kpi_days: int = 30
     # Error codes cited in change-log notes: MDM, three capital letters, four digits.
@@ -36,7 +35,6 @@ class Rules:
     moodys_spellings: tuple[str, ...] = ("moodys", "moody's", "moody’s")
     # Vendor preference when golden-record candidates tie on frequency.
     vendor_priority: tuple[str, ...] = ("bloomberg", "factset")
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULT_RULES = Rules()
