@@ -1,8 +1,8 @@
 """Benchmark decontamination: documents that hold a test item's text, copied or edited.
 
-Word n-grams of the test items that are rare in the corpus are the seeds. A document that has a
-seed is a candidate for the items it comes from; a Smith-Waterman alignment of the item with the
-words around the seed gives the score.
+Word n-grams of the test items are the seeds. A document that has a seed, however common it is in
+the corpus, is a candidate for the items it comes from; a Smith-Waterman alignment of the item with
+the words around the seeds gives the score.
 """
 
 from __future__ import annotations
@@ -107,28 +107,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, least_scor
     may_match[slots.to_numpy(np.int64)] = 1
 
     regions = stored(_regions(docs, may_match, words, reach), "regions")
-    hits = regions.select("region", "doc_id", F.explode("hits").alias("hit")).select("region", "doc_id", "hit.gram", "hit.found")
-    spread = hits.groupBy("gram").agg(F.count_distinct("doc_id").alias("documents"))
-    candidates = hits.join(_seeds(grams, spread, words), "gram").select("region", "item_id").distinct()
+    hits = regions.select("region", F.explode("hits.gram").alias("gram"))
+    candidates = hits.join(grams.select("gram", "item_id").distinct(), "gram").select("region", "item_id").distinct()
     items = grams.groupBy("item_id").agg(F.first("words").alias("item"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            scores = [align(np.frombuffer(item, np.uint64), np.frombuffer(text, np.uint64)) for item, text in pairs]
+            pairs = [(np.frombuffer(item, np.uint64), np.frombuffer(text, np.uint64)) for item, text in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            # No alignment scores more than the share of the item's words that the text has at all.
+            scores = [align(item, text) if np.isin(item, text).mean() >= least_score else 0.0 for item, text in pairs]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64())], names=["doc_id", "item_id", "score"])
 
     pairs = candidates.join(regions.select("region", "doc_id", "words"), "region").join(items, "item_id").select("doc_id", "item_id", "item", "words")
     return (pairs.mapInArrow(score, "doc_id long, item_id long, score double").groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
             .where(F.col("score") >= least_score))
-
-
-def _seeds(grams: DataFrame, spread: DataFrame, words: int, common: int = 10) -> DataFrame:
-    """``gram, item_id``: n-grams of items without those that are common in the corpus.
-
-    Of each run of ``words`` successive n-grams of an item, those stay that are at most ``common``
-    times as frequent as the run's rarest, so every part of an item that occurs at all has a seed.
-    """
-    known = grams.select("item_id", F.floor(F.col("at") / words).alias("run"), "gram").distinct().join(spread, "gram")
-    rarest = known.groupBy("item_id", "run").agg(F.min("documents").alias("rarest"))
-    return known.join(rarest, ["item_id", "run"]).where(F.col("documents") <= common * F.col("rarest")).select("gram", "item_id").distinct()

@@ -105,3 +105,13 @@ def test_leaks_are_found_copied_and_edited(spark):
     got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.find_leaks(documents(spark, texts), bench).collect()}
     assert set(got) == {(0, 0), (1, 1), (6, 0), (6, 3)}
     assert got[0, 0] == 1.0 and got[1, 1] == pytest.approx((28 * 2 - 2) / 60)
+
+
+def test_edited_copies_are_found_beside_an_exact_one(spark):
+    random = np.random.default_rng(8)
+    item = words(random, 30)
+    edited = [w if i not in (5, 15, 25) else "other" for i, w in enumerate(item)]
+    texts = [(i, " ".join([*words(random, 60), *(edited if i else item)])) for i in range(13)]
+    found = decontaminate.find_leaks(documents(spark, texts), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    got = {r["doc_id"]: r["score"] for r in found.collect()}
+    assert got == {i: pytest.approx((27 * 2 - 3) / 60) if i else 1.0 for i in range(13)}
