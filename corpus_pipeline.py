@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from secmdm.llm import decontaminate, exact_dedup, near_duplicates, packing, quality_classifier
 from secmdm.llm.jobs import END_ID, WORD_VOCABULARY, vocabulary
-from secmdm.llm.storage import keep_decided, stored
+from secmdm.llm.storage import ROW_KEY, keep_decided, number_rows, stored
 from secmdm.session import prepare
 
 
@@ -24,18 +24,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each text."""
-    return keep_decided(docs, exact_dedup.find_copies(docs))
+    docs = number_rows(docs)
+    return keep_decided(docs, exact_dedup.find_copies(docs, row_key=ROW_KEY))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each class of near duplicates."""
-    return keep_decided(docs, near_duplicates.find_near_duplicates(docs))
+    docs = number_rows(docs)
+    return keep_decided(docs, near_duplicates.find_near_duplicates(docs, row_key=ROW_KEY))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return keep_decided(docs, leaks.select("doc_id", F.lit(False).alias("kept")))
+    docs = number_rows(docs)
+    texts = docs.select(F.col(ROW_KEY).alias("doc_id"), "text")  # each row is a document of its own
+    leaks = decontaminate.find_leaks(texts, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return keep_decided(docs, leaks.select(F.col("doc_id").alias(ROW_KEY), F.lit(False).alias("kept")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -64,16 +64,17 @@ def name_values(rows: DataFrame, value: str, by: list[str]) -> DataFrame:
     return numbered.join(F.broadcast(base), "_part").select(*others, (F.col("_run") + F.col("_base")).alias("name"))
 
 
-def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES, row_key: str | None = None) -> DataFrame:
     """``row, doc_id, blocks, name, text_sha256`` of every row: equal (blocks, name), equal texts.
 
-    Null texts count as empty. ``row`` tells repeated rows apart.
+    Null texts count as empty. ``row`` tells repeated rows apart; it is the column ``row_key`` if that is given.
     """
     prepare_text_session(docs.sparkSession)
     text = F.coalesce("text", F.lit("")).cast("binary")
     blocks = F.greatest(F.ceil(F.octet_length("text") / F.lit(block_bytes)), F.lit(1)).cast("int")
     cut = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.substring(F.col("text"), i * block_bytes + 1, F.lit(block_bytes)))
-    rows = (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    row = F.col(row_key) if row_key else F.monotonically_increasing_id()
+    rows = (docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
             .select("row", "doc_id", "text", blocks.alias("blocks"), F.sha2("text", 256).alias("digest"))
             .select("row", "doc_id", "blocks", "digest", F.posexplode(cut).alias("at", "block"))
             .withColumn("digest", F.when(F.col("at") == 0, F.col("digest"))))
@@ -99,14 +100,16 @@ def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return whole.unionByName(heads.join(parts.select("row", "name"), "row").select(whole.columns))
 
 
-def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, row_key: str | None = None) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` of every row of ``docs``.
 
     Texts are equal when their bytes are; null counts as empty. Of equal texts the row with the
     largest doc_id stays, a null doc_id last, and of repeated rows one. ``keep_id`` is the doc_id
-    of the row that stays. Other columns of ``docs`` are ignored.
+    of the row that stays. ``row_key`` names a column of unique longs, which the result then has too.
+    Other columns of ``docs`` are ignored.
     """
-    names = stored(name_texts(docs, block_bytes), "text-names")
+    names = stored(name_texts(docs, block_bytes, row_key), "text-names")
     groups = names.groupBy("blocks", "name").agg(F.max(F.struct("doc_id", "row")).alias("stays"), F.count("*").alias("group_size"))
     return names.join(groups, ["blocks", "name"]).select(
-        "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256")
+        "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256",
+        *([F.col("row").alias(row_key)] if row_key else []))

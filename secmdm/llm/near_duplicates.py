@@ -120,14 +120,15 @@ def _smallest_reached(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarr
             return root
 
 
-def find_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), row_key: str | None = None) -> DataFrame:
     """``doc_id, class_id, n_links, kept`` of every row of ``docs``.
 
     ``n_links`` counts the other rows that are at least as similar as the threshold, copies
     included. A class holds what links connect; ``class_id`` is its smallest doc_id, and that row is
     the one ``kept``, of repeated rows one. Case and punctuation do not count; a text with fewer
-    words than an n-gram is one n-gram; a text without words, or null, is a class of its own. Other
-    columns of ``docs`` are ignored; rows without doc_id take part and come last in their class.
+    words than an n-gram is one n-gram; a text without words, or null, is a class of its own. Rows
+    without doc_id take part and come last in their class. ``row_key`` names a column of unique longs,
+    which the result then has too. Other columns of ``docs`` are ignored.
     """
     prepare_text_session(docs.sparkSession)
     size = rule.bands * rule.rows
@@ -142,12 +143,13 @@ def find_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
                                              names=["row", "doc_id", "text_key", "sketch"])
 
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    row = F.col(row_key) if row_key else F.monotonically_increasing_id()
+    numbered = docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = stored(numbered.mapInArrow(sketch_texts, "row long, doc_id long, text_key binary, sketch binary"), "sketches")
     texts = stored(sketched.where("text_key is not null").groupBy("text_key")
                    .agg(F.min("row").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")), "texts")
 
-    links = _links(docs, sketched, texts, rule)
+    links = _links(docs, sketched, texts, rule, row_key)
     edges = links.where("id != root").select(F.col("id").alias("src"), F.col("root").alias("dst"))
     nodes = edges.select(F.col("src").alias("node_id")).union(edges.select("dst")).distinct()
     classes = connected_components(nodes, edges).withColumnsRenamed({"node_id": "id", "label": "class"})
@@ -158,10 +160,11 @@ def find_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
         "row", "doc_id", F.coalesce("class", "row").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     stays = rows.groupBy("class").agg(first.alias("stays"))
-    return rows.join(stays, "class").select("doc_id", F.col("stays.doc_id").alias("class_id"), "n_links", (F.col("row") == F.col("stays.row")).alias("kept"))
+    return rows.join(stays, "class").select("doc_id", F.col("stays.doc_id").alias("class_id"), "n_links", (F.col("row") == F.col("stays.row")).alias("kept"),
+                                            *([F.col("row").alias(row_key)] if row_key else []))
 
 
-def _links(docs: DataFrame, sketched: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+def _links(docs: DataFrame, sketched: DataFrame, texts: DataFrame, rule: Similarity, row_key: str | None) -> DataFrame:
     """``id, root, links``: verified links of each text, in part sums, and a text it is connected to."""
     width = 4 * rule.rows
     hashes = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", b * width + 1, width)) for b in range(rule.bands)])
@@ -216,12 +219,12 @@ def _links(docs: DataFrame, sketched: DataFrame, texts: DataFrame, rule: Similar
             yield _batch(out, ["id", "root", "links"], [pa.int64()] * 3)
 
     wanted = likely.select("id").distinct().join(texts.select("id", "text_key", "copies", "sketch"), "id")
-    sets = _shingle_sets(docs, sketched, wanted, rule)
+    sets = _shingle_sets(docs, sketched, wanted, rule, row_key)
     rows = likely.join(sets, "id").select(*cell, "own", "id", "copies", "sketch", "shingles")
     return stored(rows.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(verify, "id long, root long, links long"), "links")
 
 
-def _shingle_sets(docs: DataFrame, sketched: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
+def _shingle_sets(docs: DataFrame, sketched: DataFrame, wanted: DataFrame, rule: Similarity, row_key: str | None) -> DataFrame:
     """``wanted`` with the n-gram set of each text, from one row that holds it."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,8 +234,8 @@ def _shingle_sets(docs: DataFrame, sketched: DataFrame, wanted: DataFrame, rule:
                                              names=["id", "copies", "sketch", "shingles"]).filter(right)
 
     holders = stored(wanted.join(sketched.select(F.col("row").alias("id"), "doc_id"), "id"), "near-texts")
-    text = docs.select(F.col("doc_id").cast("long").alias("of"), "text")
-    found = text.join(holders, text["of"].eqNullSafe(holders["doc_id"])).select("id", "text_key", "copies", "sketch", "text")
+    text = docs.select(F.col(row_key or "doc_id").cast("long").alias("of"), "text")
+    found = text.join(holders, text["of"].eqNullSafe(holders["id" if row_key else "doc_id"])).select("id", "text_key", "copies", "sketch", "text")
     return found.mapInArrow(cut, "id long, copies long, sketch binary, shingles binary").dropDuplicates(["id"])
 
 

@@ -10,7 +10,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from secmdm.session import scratch_path
@@ -18,6 +18,10 @@ from secmdm.session import scratch_path
 #: Rows of an Arrow batch; texts can be long, so batches hold fewer rows than Spark's default.
 BATCH_ROWS = 1_000
 
+#: The column that tells the rows of a numbered table apart, and the bits of it that count the rows of one file.
+ROW_KEY = "_row_key"
+FILE_ROWS_BITS = 40
+
 
 def prepare_text_session(spark: SparkSession) -> None:
     """Keeps the batches that Python workers receive small enough for long texts."""
@@ -57,18 +61,23 @@ def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple
         yield key, [row[keys:] for row in members]
 
 
-def keep_decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that ``decisions`` (``doc_id``, ``kept``) lets stay.
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a long ``ROW_KEY`` that tells its rows apart, whatever their doc_id.
 
-    Documents without a decision stay. Where only some of the rows that share a doc_id, or have none,
-    are kept, one of them stays.
+    ``docs`` is a table as read from Parquet. The key is made of the number of a row's file and its place
+    in the file, so it is the same at every reading and the texts need not be written again.
     """
-    named = stored(decisions.groupBy("doc_id").agg(F.max("kept").alias("some"), F.min("kept").alias("all")).where("not all").select("doc_id", "some"), "decisions")
+    path = F.col("_metadata.file_path")
+    paths = docs.select(path.alias("_file")).distinct()
+    files = stored(paths.select("_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_number")), "files")
+    placed = docs.select("*", path.alias("_file"), F.col("_metadata.row_index").alias("_at")).join(F.broadcast(files), "_file")
+    return placed.select(*docs.columns, (F.shiftleft("_number", FILE_ROWS_BITS) + F.col("_at")).alias(ROW_KEY))
 
-    def those(rows: DataFrame, how: str) -> DataFrame:
-        ids = rows.select(F.col("doc_id").alias("_decided"))
-        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_decided"]), how)
 
-    stay = those(named, "left_anti")
-    partly = named.where("some")
-    return stay if partly.isEmpty() else stay.unionByName(those(partly, "left_semi").dropDuplicates(["doc_id"]))
+def keep_decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs``, without their ``ROW_KEY``, that ``decisions`` (``ROW_KEY``, ``kept``) lets stay.
+
+    Rows without a decision stay.
+    """
+    dropped = stored(decisions.where("not kept").select(ROW_KEY), "decisions")
+    return docs.join(dropped, ROW_KEY, "left_anti").drop(ROW_KEY)

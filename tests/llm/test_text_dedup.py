@@ -8,10 +8,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from secmdm.llm import decontaminate, near_duplicates
 from secmdm.llm.exact_dedup import find_copies
 from secmdm.llm.shingles import shingle_set
-from secmdm.llm.storage import keep_decided
+from secmdm.llm.storage import ROW_KEY, keep_decided, number_rows, stored
 
 SCHEMA = "doc_id long, text string, blocks string, name int, row int"
 
@@ -40,11 +41,28 @@ def test_repeated_and_missing_ids_keep_one_row(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, "c")])
     found = find_copies(docs)
     assert sorted(r["kept"] for r in found.collect()) == [False, False, True, True, True]
-    kept = keep_decided(docs, found)
+    numbered = number_rows(stored(docs, "documents"))
+    kept = keep_decided(numbered, find_copies(numbered, row_key=ROW_KEY))
     assert kept.columns == docs.columns
     assert Counter(r["doc_id"] for r in kept.collect()) == {1: 1, None: 1, 2: 1}
 
 
+def test_stages_drop_single_rows_where_ids_are_missing_or_repeated(spark, tmp_path):
+    random = np.random.default_rng(9)
+    a, b, c, d, item = (" ".join(words(random, 40)) for _ in range(5))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, a), (None, a), (None, b), (3, a), (3, c), (None, a + " more"), (None, item), (4, item + " more"), (4, d)]
+    left = [[(None, a + " more"), (None, b), (None, item), (3, a), (3, c), (4, d), (4, item + " more")],
+            [(None, b), (3, a), (3, c), (4, d), (4, item + " more")],
+            [(None, b), (3, a), (3, c), (4, d)]]
+    docs = stored(documents(spark, rows).repartition(3), "documents")
+    for stage, expected in zip((corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_benchmark_leaks), left):
+        columns = docs.columns
+        docs = stored(stage(spark, docs, str(tmp_path)), "documents")
+        assert docs.columns == columns
+        assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter(expected)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert find_copies(docs).count() == 0
