@@ -1,7 +1,7 @@
 """One job per operator, over the tables of a folder.
 
-Each job takes a session and the folder that holds ``documents``, ``labels``, ``pages`` and
-``benchmark`` as Parquet. Vocabulary files come from the folder that ``TOKENIZER_DIR`` names.
+Each job takes a session and the folder that holds ``documents``, ``labels``, ``pages``,
+``benchmark`` and ``embeddings`` as Parquet. Vocabulary files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secmdm.llm import decontaminate, exact_dedup, language_id, near_duplicates, packing, quality_classifier, token_counts, token_files, toxicity, warc
+from secmdm.functions.groups import with_group_figures
+from secmdm.llm import (
+    decontaminate, exact_dedup, language_id, near_duplicates, nearest_neighbours, packing, quality_classifier, token_counts, token_files,
+    toxicity, vector_codes, warc, whitening,
+)
 from secmdm.llm.samples import fold
 from secmdm.session import prepare, scratch_path
 
@@ -91,3 +95,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose sets of five-word n-grams are at least 0.8 similar."""
     return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened components, fitted on all embeddings."""
+    vectors = _table(spark, folder, "embeddings")
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code, its error and the error of all embeddings with its label."""
+    codes = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    summed = with_group_figures(codes, ["label"], F.sum("error").alias("label_error"))
+    return summed.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_neighbours.nearest_neighbours(_table(spark, folder, "embeddings"))
