@@ -17,6 +17,7 @@ from secmdm.llm import (
     toxicity, vector_codes, warc, whitening,
 )
 from secmdm.llm.samples import fold
+from secmdm.llm.storage import ROW_KEY, number_rows
 from secmdm.session import prepare, scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -94,7 +95,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose sets of five-word n-grams are at least 0.8 similar."""
-    return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"))
+    docs = number_rows(_table(spark, folder, "documents"))
+    return near_duplicates.find_near_duplicates(docs, row_key=ROW_KEY).drop(ROW_KEY)
 
 
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,23 @@ def test_empty_tables(spark):
     assert decontaminate.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_a_large_group_of_near_copies_loses_no_link(spark):
+    random = np.random.default_rng(12)
+    base = words(random, 120)
+    texts = []
+    for i in range(150):
+        copy = list(base)
+        for at in random.integers(0, len(copy), i % 3):
+            copy[at] = f"edit{i}"
+        texts.append((i, " ".join(copy)))
+    rule = near_duplicates.Similarity(block=20)
+    got = {r["doc_id"]: r for r in near_duplicates.find_near_duplicates(documents(spark, texts), rule).collect()}
+    sets = [set(shingle_set(t).tolist()) for _, t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert min(links) > 0 and [got[i]["n_links"] for i in range(150)] == links
+    assert {r["class_id"] for r in got.values()} == {0} and sum(r["kept"] for r in got.values()) == 1
+
+
 def test_near_duplicates_match_brute_force(spark):
     random = np.random.default_rng(5)
     texts, n = [(0, ""), (1, None), (2, "two words"), (3, "Two, words!"), (4, "...")], 5
