@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secmdm.functions.cleanse import blank_as_null, has_value
+from secmdm.functions.groups import with_group_figures
 from secmdm.operators.quality import ID_FIELDS, QUALITY_DAILY_SQL, discordant_groups
 from secmdm.operators.silver import combo_key
 from secmdm.operators.sampling import global_positions
@@ -46,11 +47,8 @@ def _star_edges(nodes: DataFrame, min_shared: int) -> DataFrame:
         present = F.lit(True)
         for c in cols:
             present = present & F.col(c).isNotNull()
-        block = nodes.where(present)
-        heads = block.groupBy(*cols).agg(F.min("node_id").alias("dst"))
-        e = block.join(heads, cols, "inner").select(F.col("node_id").alias("src"), "dst").where(
-            F.col("src") != F.col("dst")
-        )
+        block = with_group_figures(nodes.where(present), cols, F.min("node_id").alias("dst"))
+        e = block.select(F.col("node_id").alias("src"), "dst").where(F.col("src") != F.col("dst"))
         edges = e if edges is None else edges.unionByName(e)
     return edges.distinct()
 
@@ -124,7 +122,7 @@ def attach_entities(master: DataFrame, entities: DataFrame, how: str = "inner")
     return rows.join(ent, "_tk", how).drop("_tk")
 
 
-def _vendor_rank(rules: Rules) -> F.Column:
+def vendor_rank(rules: Rules) -> F.Column:
     rank = F.lit(len(rules.vendor_priority))
     for i, v in reversed(list(enumerate(rules.vendor_priority))):
         rank = F.when(F.col("vendor") == v, F.lit(i)).otherwise(rank)
@@ -140,7 +138,7 @@ def golden_records(attached: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """
     pairs = [F.struct(F.lit(a).alias("attr"), blank_as_null(F.col(a).cast("string")).alias("value")) for a in GOLDEN_ATTRS]
     shapes = attached.groupBy("entity_id", *GOLDEN_ATTRS).agg(
-        F.count(F.lit(1)).alias("n"), F.min(_vendor_rank(rules)).alias("vr"), F.max("ingest_time").alias("t")
+        F.count(F.lit(1)).alias("n"), F.min(vendor_rank(rules)).alias("vr"), F.max("ingest_time").alias("t")
     )
     long = shapes.select("entity_id", "n", "vr", "t", F.explode(F.array(*pairs)).alias("p"))
     per_value = long.where(F.col("p.value").isNotNull()).groupBy("entity_id", "p.attr", "p.value").agg(
@@ -178,15 +176,19 @@ def record_entities(attached: DataFrame) -> DataFrame:
 OVERRIDE_ATTRS = ("issuer_name", "share_class", "sector_code", "is_adr")
 
 
-def apply_overrides(golden: DataFrame, attached: DataFrame, comments: DataFrame, as_of: str | None = None) -> DataFrame:
-    """The latest approved steward comment per entity and attribute replaces the golden value."""
+def override_comments(comments: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The steward comments that can replace a golden value: approved, dated and with a valid new value."""
     c = comments.where(
         F.col("is_approved") & F.col("comment_time").isNotNull() & F.col("attribute_name").isin(*OVERRIDE_ATTRS)
     )
     if as_of is not None:
         c = c.where(F.col("comment_time") <= F.lit(as_of).cast("timestamp"))
-    c = c.where((F.col("attribute_name") != "is_adr") | F.lower(F.col("new_value")).isin("true", "false"))
-    linked = c.join(record_entities(attached), HASH, "inner")
+    return c.where((F.col("attribute_name") != "is_adr") | F.lower(F.col("new_value")).isin("true", "false"))
+
+
+def apply_overrides(golden: DataFrame, attached: DataFrame, comments: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The latest approved steward comment per entity and attribute replaces the golden value."""
+    linked = override_comments(comments, as_of).join(record_entities(attached), HASH, "inner")
     latest = linked.groupBy("entity_id", "attribute_name").agg(
         F.max_by("new_value", F.struct("comment_time", "comment_id")).alias("new_value")
     )

@@ -22,7 +22,7 @@ def misclassified_cells(holdings: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
     Exposure counts if it is unresolved, in the incident window, and the mean unresolved exposure
     of its region, sub-product and sector differs before and from the sector cutoff; else the
-    amount is 0.0. NULL dates lie before the cutoff, and rows without a sector never count. The
+    amount is 0.0. NULL exposures add nothing, so a sum over nothing else is NULL. NULL dates lie before the cutoff, and rows without a sector never count. The
     window runs over the sums, of which a sector has a few for each day.
     """
     cells = holdings.groupBy(*K, "sector_code", "golden_resolved").agg(
@@ -42,7 +42,7 @@ def misclassified_cells(holdings: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         & F.col("sector_code").isNotNull()
         & (F.col("post_avg") != F.col("pre_avg"))
     )
-    amount = F.when(counts, F.coalesce(F.col("usd"), F.lit(0.0))).otherwise(F.lit(0.0))
+    amount = F.when(counts, F.col("usd")).otherwise(F.lit(0.0))
     return cells.select("*", mean(~post).alias("pre_avg"), mean(post).alias("post_avg")).select(
         *K, "sector_code", amount.alias("misclassified_amount")
     )

@@ -53,6 +53,10 @@ class Feeds:
     def holdings(self) -> DataFrame:
         return silver.silver_holdings(self.raw("raw_holdings_report"))
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        return silver.silver_positions(self.raw("raw_position_report"))
+
     @cached_property
     def spine(self) -> DataFrame:
         return date_spine(self.spark, self.rules)

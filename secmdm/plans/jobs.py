@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import in_range
 from secmdm.functions.cleanse import changelog_vendor
-from secmdm.operators import entities, exposure, incident, kpis, lineage, profile, quality, reports, sampling, silver
+from secmdm.operators import entities, exposure, history, incident, kpis, lineage, positions, profile, quality, reports, sampling, silver, stewards
 from secmdm.plans import pipeline
 from secmdm.plans.feeds import Feeds
 from secmdm.schemas import RAW_TABLES
@@ -319,6 +319,20 @@ class _Entities:
     def golden(self) -> DataFrame:
         return entities.golden_records(self.attached, self.f.rules)
 
+    @cached_property
+    def stored_golden(self) -> DataFrame:
+        """For jobs that read the golden records more than once."""
+        return self.golden.checkpoint()
+
+    @cached_property
+    def crosswalk(self) -> DataFrame:
+        return entities.entity_crosswalk(self.f.master, self.resolved).checkpoint()
+
+    @cached_property
+    def positions(self) -> DataFrame:
+        """Positions with the entity behind each."""
+        return positions.link_positions(self.f.positions, self.crosswalk, self.stored_golden)
+
 
 def resolve_entities(spark: SparkSession, base: str) -> DataFrame:
     return _Entities(spark, base).resolved
@@ -376,6 +390,47 @@ def duplicate_ratio_by_period(spark: SparkSession, base: str) -> DataFrame:
     return entities.duplicate_ratio_by_period(e.f.master, e.resolved, periods)
 
 
+def golden_record_history(spark: SparkSession, base: str) -> DataFrame:
+    e = _Entities(spark, base)
+    return _publish(e.f, history.golden_record_history(e.attached, e.f.comments, e.f.rules), "golden_record_history")
+
+
+def carry_entity_ids(spark: SparkSession, base: str, cutoff: str = pipeline.LOAD_CUTOFF) -> DataFrame:
+    e = _Entities(spark, base)
+    return history.carry_entity_ids(history.entities_before(e.f.master, cutoff), e.resolved)
+
+
+def suggest_entity_merges(spark: SparkSession, base: str) -> DataFrame:
+    e = _Entities(spark, base)
+    return history.suggest_entity_merges(e.resolved, e.stored_golden)
+
+
+# Positions and steward work -----------------------------------------------------------------
+
+def link_positions_to_entities(spark: SparkSession, base: str) -> DataFrame:
+    return _Entities(spark, base).positions
+
+
+def fund_lookthrough_exposure(spark: SparkSession, base: str) -> DataFrame:
+    f = Feeds(spark, base)
+    return positions.fund_lookthrough_exposure(f.positions, f.constituents)
+
+
+def override_reporting_effect(spark: SparkSession, base: str) -> DataFrame:
+    e = _Entities(spark, base)
+    return stewards.override_reporting_effect(e.stored_golden, e.attached, e.f.comments, e.positions)
+
+
+def steward_review_queue(spark: SparkSession, base: str) -> DataFrame:
+    e = _Entities(spark, base)
+    return stewards.steward_review_queue(profile.latest_record_state(e.f.master), e.crosswalk, e.f.comments, e.positions.checkpoint())
+
+
+def steward_throughput(spark: SparkSession, base: str) -> DataFrame:
+    f = Feeds(spark, base)
+    return stewards.steward_throughput(f.comments, f.master)
+
+
 # Keys, numbering and sampling ---------------------------------------------------------------
 
 def record_fingerprint(spark: SparkSession, base: str) -> DataFrame:

@@ -103,7 +103,11 @@ def merge_master(rows: DataFrame, database: str = DEFAULT_DATABASE, name: str =
     return table
 
 
-def upsert_silver_master(spark: SparkSession, base: str, cutoff: str = "2025-09-01T00:00:00Z",
+#: Where the deliveries are parted into an earlier and a later load, if a job is not told.
+LOAD_CUTOFF = "2025-09-01T00:00:00Z"
+
+
+def upsert_silver_master(spark: SparkSession, base: str, cutoff: str = LOAD_CUTOFF,
                          database: str = DEFAULT_DATABASE, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Loads deliveries before ``cutoff`` as the first batch, then merges all later ones."""
     prepare(spark)

@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw tables and the names of every table the pipeline writes."""
+"""Declared schemas of the raw tables and the names of every table the pipeline writes."""
 
 from __future__ import annotations
 
@@ -35,9 +35,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("portfolio_id", S), ("date", S), ("region", S), ("sector_code", S),
         ("exposure_usd", D), ("golden_resolved", B), ("sub_product", S),
     ),
+    "raw_position_report": _schema(
+        ("position_id", T.LongType()), ("portfolio_id", S), ("date", S), ("sector_code", S),
+        ("sub_product", S), ("isin", S), ("source_record_hash", S), ("exposure_usd", D),
+    ),
 }
 
-# The time column of each raw table, as ISO text.
+# The time column of each raw table that the pipeline refreshes, as ISO text.
 RAW_TIME_COLUMNS: dict[str, str] = {
     "raw_security_master_ingest": "ingest_time",
     "raw_etf_constituents": "effective_date",
@@ -46,7 +50,7 @@ RAW_TIME_COLUMNS: dict[str, str] = {
     "raw_holdings_report": "date",
 }
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+RAW_TABLES = tuple(RAW_TIME_COLUMNS)
 
 SILVER_TABLES = (
     "silver_security_master_ingest",
@@ -92,5 +96,6 @@ TABLE_COMMENTS: dict[str, str] = {
     "gold_open_identifier_conflicts_latest": "Identifier conflict rows on the latest date.",
     "gold_global_filters_bridge": "Value counts that feed the dashboard filters.",
     "golden_records": "One consolidated record per resolved security.",
+    "golden_record_history": "Every golden value of each security with the days from and to which it held.",
     "entity_crosswalk": "Vendor records with their resolved security, main vendor and delivery times.",
 }

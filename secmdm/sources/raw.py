@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from secmdm.schemas import RAW_SCHEMAS
+from secmdm.schemas import RAW_SCHEMAS, RAW_TABLES
 
 #: Session setting: deal the rows of raw scans out to so many tasks.  Unset, scans keep the splits
 #: of their files; set it where a table is one small file that a single task would read and clean.
@@ -51,7 +51,7 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def read_raw_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One of the five raw tables under ``base``, with its declared schema."""
+    """A raw table under ``base``, with its declared schema."""
     name = raw_name(name)
     df = read_raw(spark, raw_location(spark, base, name), RAW_SCHEMAS[name])
     tasks = spark.conf.get(SCAN_TASKS, None)
@@ -119,5 +119,5 @@ def land_raw_files(spark: SparkSession, tables: dict[str, DataFrame], base: str,
 LAND_RAW_FILES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS folder, CAST(count(*) AS BIGINT) AS rows_written, "
     f"CAST(CASE WHEN count(*) >= 5 THEN 5 ELSE 1 END AS BIGINT) AS files_written FROM {name}"
-    for name in RAW_SCHEMAS
+    for name in RAW_TABLES
 )

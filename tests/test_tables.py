@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import parse_time
 from secmdm.functions.cleanse import clean_identifier
-from secmdm.operators import exposure, kpis
+from secmdm.functions.groups import with_group_figures
+from secmdm.operators import exposure, kpis, silver
 from secmdm.plans import jobs, pipeline
 from secmdm.schemas import GOLD_TABLES, SILVER_TABLES
 from secmdm.sources.catalog import replace_table
@@ -51,15 +52,17 @@ def test_small_tables_land_in_the_files_asked_for(spark, tmp_path):
 
 
 def test_filter_values_and_open_conflicts_by_hand(spark):
-    master = spark.createDataFrame([("US", "etf", "factset", date(2025, 5, 1), True), ("US", "adr", "factset", date(2025, 5, 2), True),
-                                    ("EMEA", "adr", None, date(2025, 5, 2), False)],
-                                   "region string, sub_product string, vendor string, date date, identifier_conflict_flag boolean")
+    # Made-up deliveries: two of one issuer and class on the last day, and two on the day before.
+    master = spark.createDataFrame([("US", "etf", "factset", date(2025, 5, 1), "Acme", "a"), ("US", "adr", "factset", date(2025, 5, 2), "Acme", "a"),
+                                    ("EMEA", "adr", None, date(2025, 5, 2), "Acme", "b"), ("US", "etf", "factset", date(2025, 5, 1), "Acme", "a"),
+                                    ("US", "adr", "factset", date(2025, 5, 2), "Acme", "a"), ("US", "adr", "factset", None, "Acme", "a")],
+                                   "region string, sub_product string, vendor string, date date, issuer_name string, share_class string")
     holdings = spark.createDataFrame([("US", "etf", None)], "region string, sub_product string, sector_code string")
     got = {tuple(r) for r in kpis.filter_values(master, holdings).collect()}
-    assert got == {("security_master", "region", "US", 2), ("security_master", "region", "EMEA", 1), ("security_master", "sub_product", "adr", 2),
-                   ("security_master", "sub_product", "etf", 1), ("security_master", "vendor", "factset", 2), ("security_master", "vendor", None, 1),
+    assert got == {("security_master", "region", "US", 5), ("security_master", "region", "EMEA", 1), ("security_master", "sub_product", "adr", 4),
+                   ("security_master", "sub_product", "etf", 2), ("security_master", "vendor", "factset", 5), ("security_master", "vendor", None, 1),
                    ("holdings", "region", "US", 1), ("holdings", "sub_product", "etf", 1), ("holdings", "sector_code", None, 1)}
-    assert kpis.open_conflicts_latest(master).first()[0] == 1
+    assert kpis.open_conflicts_latest(master).first()[0] == 2
 
 
 def test_exposure_impact_by_hand(spark):
@@ -73,12 +76,32 @@ def test_exposure_impact_by_hand(spark):
     assert got[date(2025, 10, 1), "etf"] == 0.0 and got[date(2025, 8, 22), "adr"] == 0.0
 
 
-def test_a_hot_issuer_day_can_be_split(spark):
-    """The counts have a shuffle of their own below the join, and plans without the count have no join."""
-    from secmdm.operators import silver
-
-    rows = jobs.Feeds(spark, data_dir("sf0.001")).raw_master
-    plan = silver.silver_security_master(rows)
-    optimised = plan._jdf.queryExecution().optimizedPlan().toString()
-    assert "RepartitionByExpression" in optimised and "Join" in optimised
+def test_missing_exposures_add_nothing(spark):
+    """Groups in which every row counts and has no exposure are NULL, others are not."""
+    rows = [(date(2025, 8, 21), "US", "etf", "A", None, False), (date(2025, 8, 22), "US", "etf", "A", 10.0, False),
+            (date(2025, 8, 22), "US", "etf", "A", None, False), (date(2025, 8, 23), "US", "etf", None, None, False)]
+    holdings = spark.createDataFrame(rows, "date date, region string, sub_product string, sector_code string, exposure_usd double, golden_resolved boolean")
+    got = {r["date"].day: r["misclassified_exposure_usd"] for r in exposure.exposure_impact(holdings).collect()}
+    assert got == {21: None, 22: 10.0, 23: 0.0}
+
+
+def test_a_hot_issuer_day_is_split_over_tasks(spark):
+    """Half of all rows share one issuer-day; the finished join has dealt them to several tasks."""
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in small}
+    rows = spark.range(0, 60_000, 1, 8).select(
+        F.lit(date(2025, 8, 20)).alias("date"), F.when(F.col("id") % 2 == 0, "Fund").otherwise(F.concat(F.lit("I"), F.col("id") % 3000)).alias("issuer_name"),
+        F.lit("common").alias("share_class"), F.sha2(F.col("id").cast("string"), 256).alias("notes"))
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        counted = with_group_figures(rows, silver.COMBO_KEYS, F.count("*").alias("n")).agg(F.max("n"), F.max(F.hash("notes", "n")))
+        assert counted.collect()[0][0] == 30_000
+        final = counted._jdf.queryExecution().toString()
+        assert "skew=true" in final[final.index("Final Plan"):final.index("Initial Plan")]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    plan = silver.silver_security_master(jobs.Feeds(spark, data_dir("sf0.001")).raw_master)
     assert "Join" not in plan.select("ingest_id", F.upper("vendor"))._jdf.queryExecution().optimizedPlan().toString()
