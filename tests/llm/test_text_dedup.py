@@ -150,3 +150,31 @@ def test_edited_copies_are_found_beside_an_exact_one(spark):
     found = decontaminate.find_leaks(documents(spark, texts), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
     got = {r["doc_id"]: r["score"] for r in found.collect()}
     assert got == {i: pytest.approx((27 * 2 - 3) / 60) if i else 1.0 for i in range(13)}
+
+
+def test_edited_items_are_found_as_often_as_by_aligning_everything(spark):
+    """Items with up to a third of their words changed, deleted or joined by others, beside texts that share common phrases."""
+    random = np.random.default_rng(21)
+    common = words(random, 12)
+    items = [" ".join([*common[:4], *words(random, int(random.integers(12, 60)))]).split() for _ in range(12)]
+    texts = []
+    for i in range(120):
+        item = list(items[i % 12])
+        kind, share = i % 4, random.uniform(0, 0.34)
+        for at in sorted(random.choice(len(item), int(share * len(item)), replace=False), reverse=True):
+            item[at:at + 1] = [["other"], [], [item[at], "more"], ["other"]][kind]
+        if i >= 100:
+            item = common
+        texts.append((i, " ".join([*words(random, 50), *item, *words(random, 50)])))
+    fifth = [w if i % 5 else "other" for i, w in enumerate(items[0])]
+    texts.append((120, " ".join(fifth)))
+    bench = [(i // 2 if i < 4 else None if i == 4 else i, " ".join(item)) for i, item in enumerate(items)]  # two pairs share an id, one item has none
+    got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.find_leaks(documents(spark, texts), spark.createDataFrame(bench, "item_id long, text string")).collect()}
+    expected = {}
+    for doc, text in texts:
+        for item_id, item in bench:
+            score = decontaminate.align(decontaminate._words(item), decontaminate._words(text))
+            if score >= 0.5:
+                expected[doc, item_id] = max(score, expected.get((doc, item_id), 0))
+    assert got.items() <= expected.items() and (120, 0) in got and any(i is None for _, i in got)
+    assert len(got) >= 0.98 * len(expected) and len(expected) > 90
