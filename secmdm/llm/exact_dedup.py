@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from secmdm.functions.groups import with_group_figures
 from secmdm.llm.storage import prepare_text_session, stored
 
 BLOCK_BYTES = 4096
@@ -109,7 +110,7 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, row_key: str |
     Other columns of ``docs`` are ignored.
     """
     names = stored(name_texts(docs, block_bytes, row_key), "text-names")
-    groups = names.groupBy("blocks", "name").agg(F.max(F.struct("doc_id", "row")).alias("stays"), F.count("*").alias("group_size"))
-    return names.join(groups, ["blocks", "name"]).select(
+    stays = F.max(F.struct("doc_id", "row")).alias("stays")
+    return with_group_figures(names, ["blocks", "name"], stays, F.count("*").alias("group_size")).select(
         "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256",
         *([F.col("row").alias(row_key)] if row_key else []))
