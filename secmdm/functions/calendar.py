@@ -57,12 +57,3 @@ def date_spine(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def in_range(c: Column | str, start: date, end: date) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return col.between(F.lit(start), F.lit(end))
-
-
-# Reference SQL (DuckDB dialect; Sunday is 0 there, so one is added) for the calendar.
-
-DATE_SPINE_SQL = """
-SELECT CAST(d AS DATE) AS date, CAST(dayofweek(d) + 1 AS INTEGER) AS dow, dayofweek(d) IN (0, 6) AS is_weekend,
-  date_trunc('week', CAST(d AS DATE))::TIMESTAMP AS week_start, date_trunc('month', CAST(d AS DATE))::TIMESTAMP AS month
-FROM range(DATE '2025-05-01', DATE '2025-11-07', INTERVAL 1 DAY) t(d)
-"""

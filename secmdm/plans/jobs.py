@@ -59,11 +59,6 @@ def build_silver_holdings(spark: SparkSession, base: str) -> DataFrame:
 
 # Gold layer ---------------------------------------------------------------------------------
 
-def build_date_spine(spark: SparkSession, base: str) -> DataFrame:
-    f = Feeds(spark, base)
-    return _publish(f, f.spine, "gold_date_spine")
-
-
 def build_quality_daily(spark: SparkSession, base: str) -> DataFrame:
     f = Feeds(spark, base)
     return _publish(f, f.daily, "gold_master_quality_timeseries")

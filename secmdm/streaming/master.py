@@ -162,18 +162,6 @@ def start_dedup_deliveries(spark: SparkSession, source_dir: str, target_dir: str
     return w.start()
 
 
-# Reference SQL (DuckDB dialect) for the final state of the streamed outputs.
-
-UNRESOLVED_EXPOSURE_SQL = f"""
-SELECT date, region, sub_product,
-  CAST(sum(CASE WHEN golden_resolved = false THEN COALESCE(exposure_usd, 0) ELSE 0 END) AS DOUBLE) AS unresolved_usd,
-  CAST(count(*) FILTER (WHERE golden_resolved = false) AS BIGINT) AS unresolved_rows, CAST(count(*) AS BIGINT) AS rows
-FROM (FROM silver_holdings_report) GROUP BY ALL
-"""
-
-MAPPING_ISSUE_ALERTS_SQL = f"""
-SELECT DISTINCT ingest_id, ingest_time, source_record_hash, bloomberg_ticker, issuer_name, region, date
-FROM (FROM silver_security_master_ingest) WHERE adr_mapping_issue_flag
-"""
+# Reference SQL (DuckDB dialect) for the de-duplicated deliveries.
 
 DEDUP_DELIVERIES_SQL = "SELECT DISTINCT * FROM raw_security_master_ingest"
