@@ -56,8 +56,11 @@ def pack(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarra
     place, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     live = np.empty(0, np.int64)  # sequences that may still take a piece
     shortest = lengths.min() / limits[0] if len(lengths) else 0.0
-    opened = 0
-    for i in np.argsort(-lengths, kind="stable"):
+    full = np.flatnonzero(lengths == capacity.tokens)  # nothing fits beside them
+    opened = len(full)
+    place[full], offset[full] = np.arange(opened), 0
+    order = np.argsort(-lengths, kind="stable")
+    for i in order[lengths[order] < capacity.tokens]:
         need = np.array([lengths[i], 1, float(lengths[i]) ** 2]) / limits
         room = left[live]
         fits = (room >= need - 1e-12).all(axis=1)
@@ -99,15 +102,17 @@ def cut_into_pieces(spark: SparkSession, docs: DataFrame, vocabulary_path: str,
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.frombuffer(encoder.encode(text), encoder.dtype).astype("<u4")
-                if end_id is not None:
-                    ids = np.append(ids, np.array([end_id], "<u4"))
-                for piece, start in enumerate(range(0, max(len(ids), 1), tokens)):
-                    part = ids[start:start + tokens].tobytes()
+            end = b"" if end_id is None else np.array([end_id], encoder.dtype).tobytes()
+            coded = [encoder.encode(text) + end for text in batch.column(1).to_pylist()]
+            ids = memoryview(np.frombuffer(b"".join(coded), encoder.dtype).astype("<u4")).cast("B")  # 4 bytes for each id
+            rows, at, width = [], 0, np.dtype(encoder.dtype).itemsize
+            for doc_id, size in zip(batch.column(0).to_pylist(), map(len, coded)):
+                many = size // width
+                for piece, start in enumerate(range(0, max(many, 1), tokens)):
+                    part = ids[4 * (at + start):4 * (at + min(start + tokens, many))]
                     row = (doc_id, piece, start, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, part) if keep_ids else row)
+                    rows.append((*row, bytes(part)) if keep_ids else row)
+                at += many
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
@@ -130,7 +135,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces
         number, offset = pack(rows["length"].to_numpy(), capacity)
         return rows.assign(sequence_id=rows.pop("_group").to_numpy().astype(np.int64) * (1 << 32) + number, offset=offset)
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
+    file_row = F.xxhash64("_metadata.file_path", "_metadata.row_index")  # spreads pieces whose doc_id is missing or repeated
+    dealt = pieces.select("*", F.pmod(file_row, F.lit(groups)).cast("int").alias("_group"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return dealt.groupBy("_group").applyInPandas(place, f"{fields}, sequence_id long, offset long")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 from tokenizers import Tokenizer
 
@@ -24,7 +25,8 @@ class TokenEncoder:
 
     Where a vocabulary drops white space and never looks across it, a text's ids are those of its
     words in turn, so each distinct word is encoded once per worker. Otherwise whole texts go to the
-    library.
+    library. Where it splits off punctuation at the end of a word or drops its case, words that differ in
+    these alone are encoded once. Words of plain letters skip the library's normalising where that changes nothing.
     """
 
     def __init__(self, vocabulary: str):
@@ -32,23 +34,45 @@ class TokenEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.dtype = id_type(self.library)
-        self.words = Memo(self._encode, 350_000)
+        self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.words = Memo(self._encode_word, 350_000)
         self.by_word = self._drops_white_space()
+        self.endings = "".join(c for c in punctuation if self._splits_off(c))
+        self.bare_letters = all(self._encode(s) == self._stored([t.id for t in self.library.model.tokenize(s)]) for s in ("a", "word", "qzxv", "internationally"))
+        self.drops_case = all(self._encode(s) == self._encode(s.lower()) for s in ("WORD", "Ab", "It'S", "A1B"))
 
     def _encode(self, text: str) -> bytes:
-        ids = array("H" if self.dtype == "<u2" else "I", self.library.encode(text, add_special_tokens=False).ids)
+        return self._stored(self.library.encode(text, add_special_tokens=False).ids)
+
+    def _stored(self, numbers: list[int]) -> bytes:
+        ids = array("H" if self.dtype == "<u2" else "I", numbers)
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
 
     def _drops_white_space(self) -> bool:
-        specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
         samples = ["It's", "a1", "b,c", "B."]
-        return (not any(len(s.split()) != 1 or s != s.strip() for s in specials)
+        return (not any(len(s.split()) != 1 or s != s.strip() for s in self.specials)
                 and all(self._encode(a + gap + b) == self._encode(a) + self._encode(b)
                         for gap in (" ", "  ", "\n", "\t \r\n", " ") for a in samples for b in samples)
                 and self._encode(" \n") == b"")
 
+    def _splits_off(self, mark: str) -> bool:
+        """Whether marks at the end of a word are encoded apart from it."""
+        return all(self._encode(word + end) == self._encode(word) + self._encode(end)
+                   for word in ("a", "word", "it's", "9", "é") for end in (mark, 3 * mark, mark + ".", "!" + mark))
+
+    def _encode_word(self, word: str) -> bytes:
+        stem = word.rstrip(self.endings)
+        ending = word[len(stem):]
+        if self.drops_case and stem.isascii():  # beyond ASCII, lower case can depend on the library
+            stem = stem.lower()
+        if stem == word and self.bare_letters and word.isascii() and word.isalpha():
+            return self._stored([token.id for token in self.library.model.tokenize(word)])
+        if stem in ("", word) or any(s.lower() in word.lower() for s in self.specials):
+            return self._encode(word)
+        return self.words[stem] + (self.words[ending] if ending else b"")
+
     def encode(self, text: str) -> bytes:
         if self.by_word and not any(s in text for s in SEPARATORS):
             return b"".join(map(self.words.take_over().__getitem__, text.split()))

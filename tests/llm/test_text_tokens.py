@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from secmdm.llm import packing, token_counts, token_files, warc
+from secmdm.llm.storage import stored
+from secmdm.llm.token_ids import TokenEncoder
 
 #: Made-up texts with odd white space, signs, scripts and special tokens.
 TEXTS = ["", None, " ", "  two  spaces ", "a\n\n b\n", "It's DON'T we'll", "<|endoftext|>x <|endoftext|>", "naïve Ünïcode é ́x ΑΣ", "日本語 テキスト 🙂🙂",
@@ -102,3 +105,20 @@ def test_archives_round_trip_and_lookup(spark, tmp_path):
 
 def test_url_keys_sort_by_reversed_host():
     assert warc.url_key("https://www.News.example.com:8080/A?b=C#d") == "com,example,news:8080)/a?b=c"
+
+
+def test_pieces_without_ids_are_dealt_to_all_groups(spark):
+    pieces = stored(spark.createDataFrame([(None, 0, 10)] * 400 + [(5, 0, 100)] * 9, "doc_id long, piece int, length long").repartition(4), "pieces")
+    packed = packing.pack_pieces(pieces, packing.Capacity(tokens=100), group_pieces=50).collect()
+    sizes = Counter(r["sequence_id"] >> 32 for r in packed)
+    assert len(packed) == 409 and len(sizes) == 8 and max(sizes.values()) < 100
+    held = Counter()
+    for r in packed:
+        held[r["sequence_id"]] += r["length"]
+    assert max(held.values()) == 100 and len(held) <= 49 + 8
+
+
+def test_words_that_differ_in_case_or_marks_are_encoded_as_the_library_does():
+    encoder = TokenEncoder(open(vocabulary("word_bpe_49k.json"), encoding="utf-8").read())
+    for text in ("It's don'T!! 'll. É'S., Σ. ΑΣ, a'. 's' $$'s ''s A_b_ _ __. 3.5.", "<|endoftext|>. <|ENDOFTEXT|>, a<|endoftext|>?", "İstanbul! ÄÖ. e\u0301."):
+        assert encoder.encode(text) == encoder._encode(text)
