@@ -48,7 +48,7 @@ class Index:
     sample: int = 20_000
     block: int = 4_096
     most_cells: int = 1_024
-    leaf: int = 64
+    leaf: int = 256
     together: int = 512
 
     @property
