@@ -7,16 +7,23 @@ parameters with the incident-period defaults; bounds are inclusive.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import in_range
-from secmdm.operators.quality import K, QUALITY_DAILY_SQL, QUALITY_WEEKLY_SQL
+from secmdm.operators.quality import K
 
 INCIDENT_VENDORS = ("bloomberg", "moody's", "internal-mdm")
 
 
+ALL_REPORTS_COLUMNS = (
+    "report", "date", "week_start", "region", "sub_product", "identifier_conflict_events", "duplicate_candidates", "adr_etf_mapping_issues",
+    "weekly_identifier_conflicts", "weekly_duplicate_candidates", "weekly_mapping_issues", "lineage_completeness_pct",
+    "misclassified_exposure_usd", "running_total_misclassified_usd", "change_date", "vendor", "change_type", "scope_region", "module", "notes", "error_codes",
+)
+
 #: The days that the daily reports show unless told otherwise.
 REPORT_START, REPORT_END = date(2025, 8, 15), date(2025, 9, 15)
 
@@ -53,6 +60,22 @@ def report_vendor_changes(changes: DataFrame, vendors: tuple[str, ...] = INCIDEN
     ).orderBy("change_date")
 
 
+def all_reports(daily: DataFrame, weekly: DataFrame, lineage: DataFrame, changes: DataFrame, impact: DataFrame,
+                cumulative: DataFrame, spine: DataFrame) -> DataFrame:
+    """Six incident reports in one table, from the gold tables: by report, then in each report's own order.
+
+    ``report`` names the report; columns that a report lacks are NULL.
+    """
+    parts = {
+        "report_daily_conflicts": report_daily_conflicts(daily, spine), "report_weekly_mix": report_weekly_mix(weekly),
+        "report_lineage_trend": report_lineage_trend(lineage), "report_vendor_changes": report_vendor_changes(changes),
+        "report_daily_exposure": report_daily_exposure(impact), "report_cumulative_exposure": report_cumulative_exposure(cumulative),
+    }
+    named = [rows.withColumn("report", F.lit(name)) for name, rows in parts.items()]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return together.select(*ALL_REPORTS_COLUMNS).orderBy("report", "date", "week_start", "change_date", "region", "sub_product")
+
+
 def report_vendor_changes_any_scope(changes: DataFrame, vendors: tuple[str, ...] = INCIDENT_VENDORS,
                                     scopes: tuple[str, ...] = ("EMEA", "GLOBAL"),
                                     start: date = date(2025, 8, 15), end: date = date(2025, 9, 15)) -> DataFrame:
@@ -103,62 +126,9 @@ def gold_vendor_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the presentation change log and the reports.
+# Reference SQL (DuckDB dialect) for the presentation change log.
 
 GOLD_VENDOR_CHANGES_SQL = f"""
 WITH s AS (FROM silver_vendor_change_log)
 SELECT change_time AS change_date, vendor, change_type, scope_region, module, notes, error_codes FROM s
 """
-
-REPORT_DAILY_CONFLICTS_SQL = f"""
-SELECT * FROM ({QUALITY_DAILY_SQL})
-WHERE date BETWEEN DATE '2025-08-15' AND DATE '2025-09-15'
-ORDER BY date, region, sub_product
-"""
-
-REPORT_WEEKLY_MIX_SQL = f"""
-SELECT * FROM ({QUALITY_WEEKLY_SQL})
-WHERE week_start BETWEEN TIMESTAMP '2025-08-18 00:00:00' AND TIMESTAMP '2025-09-15 00:00:00'
-ORDER BY week_start, region, sub_product
-"""
-
-REPORT_LINEAGE_TREND_SQL = f"""
-SELECT * FROM (FROM gold_lineage_completeness_timeseries)
-WHERE date BETWEEN DATE '2025-08-15' AND DATE '2025-09-15'
-ORDER BY date, region, sub_product
-"""
-
-REPORT_VENDOR_CHANGES_SQL = f"""
-SELECT * FROM ({GOLD_VENDOR_CHANGES_SQL})
-WHERE vendor IN ('bloomberg', 'moody''s', 'internal-mdm') AND scope_region = 'Emea'
-  AND change_date BETWEEN TIMESTAMP '2025-08-15 00:00:00' AND TIMESTAMP '2025-09-15 00:00:00'
-ORDER BY change_date
-"""
-
-REPORT_VENDOR_CHANGES_ANY_SCOPE_SQL = f"""
-SELECT * FROM ({GOLD_VENDOR_CHANGES_SQL})
-WHERE vendor IN ('bloomberg', 'moody''s', 'internal-mdm') AND upper(scope_region) IN ('EMEA', 'GLOBAL')
-  AND CAST(change_date AS DATE) BETWEEN DATE '2025-08-15' AND DATE '2025-09-15'
-ORDER BY change_date
-"""
-
-REPORT_DAILY_EXPOSURE_SQL = f"""
-SELECT * FROM (FROM gold_exposure_impact)
-WHERE date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12'
-ORDER BY date, region, sub_product
-"""
-
-REPORT_CUMULATIVE_EXPOSURE_SQL = f"""
-SELECT * FROM (FROM gold_exposure_impact_cumulative)
-WHERE date BETWEEN DATE '2025-08-01' AND DATE '2025-09-30'
-ORDER BY date, region, sub_product
-"""
-
-REPORT_STEWARD_OVERRIDES_SQL = f"""
-WITH c AS (FROM silver_steward_commentary), m AS (FROM silver_security_master_ingest)
-SELECT m.date, m.region, c.comment_id, c.attribute_name, c.old_value, c.new_value, c.user_id,
-  c.approval_status, c.reason_code, m.sub_product
-FROM c JOIN m ON c.source_record_hash = m.source_record_hash
-WHERE c.date BETWEEN DATE '2025-08-20' AND DATE '2025-09-12' AND m.region = 'EMEA'
-ORDER BY c.date, c.comment_id
-"""

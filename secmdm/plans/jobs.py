@@ -500,3 +500,9 @@ def refresh_all_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_silver_master(spark: SparkSession, base: str) -> DataFrame:
     return pipeline.upsert_silver_master(spark, base)
+
+
+def report_from_gold(spark: SparkSession, base: str) -> DataFrame:
+    """Refreshes the gold tables and reads all incident reports from them; ``pipeline.stored_reports`` reads them again."""
+    pipeline.refresh_all_tables(spark, base)
+    return pipeline.stored_reports(spark)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import date_spine
 from secmdm.operators import exposure, kpis, lineage, quality, silver
-from secmdm.operators.reports import gold_vendor_changes
+from secmdm.operators.reports import all_reports, gold_vendor_changes
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.schemas import GOLD_TABLES, SILVER_TABLES
 from secmdm.session import checkpoint_root, partition_overwrite, prepare
@@ -56,6 +56,17 @@ def refresh_all_tables(spark: SparkSession, base: str, database: str = DEFAULT_D
     return spark.createDataFrame(sizes, "table_name string, row_count long")
 
 
+def stored_reports(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The incident reports, read from the gold tables as the last refresh stored them; raw tables are not needed."""
+    prepare(spark)
+
+    def gold(name: str) -> DataFrame:
+        return spark.table(qualified(database, f"gold_{name}"))
+
+    return all_reports(gold("master_quality_timeseries"), gold("master_quality_weekly"), gold("lineage_completeness_timeseries"),
+                       gold("vendor_change_log"), gold("exposure_impact"), gold("exposure_impact_cumulative"), gold("date_spine"))
+
+
 #: Deliveries merged by ``ingest_id``, so without the repeats that the full refresh keeps.
 MASTER_TABLE = "silver_security_master_merged"
 

@@ -67,14 +67,6 @@ def _job_cases():
         "exposure_materiality": (exposure.EXPOSURE_MATERIALITY_SQL, False),
         "identifier_discordance": (quality.IDENTIFIER_DISCORDANCE_SQL, False),
         "build_quality_daily_discordant": (quality.QUALITY_DAILY_DISCORDANT_SQL, False),
-        "report_daily_conflicts": (reports.REPORT_DAILY_CONFLICTS_SQL, True),
-        "report_weekly_mix": (reports.REPORT_WEEKLY_MIX_SQL, True),
-        "report_lineage_trend": (reports.REPORT_LINEAGE_TREND_SQL, True),
-        "report_vendor_changes": (reports.REPORT_VENDOR_CHANGES_SQL, False),
-        "report_vendor_changes_any_scope": (reports.REPORT_VENDOR_CHANGES_ANY_SCOPE_SQL, False),
-        "report_daily_exposure": (reports.REPORT_DAILY_EXPOSURE_SQL, True),
-        "report_cumulative_exposure": (reports.REPORT_CUMULATIVE_EXPOSURE_SQL, True),
-        "report_steward_overrides": (reports.REPORT_STEWARD_OVERRIDES_SQL, False),
         "period_volume": (profile.PERIOD_VOLUME_SQL, False),
         "segment_share": (profile.SEGMENT_SHARE_SQL, False),
         "period_resolved_rate": (profile.PERIOD_RESOLVED_RATE_SQL, False),

@@ -30,6 +30,18 @@ def test_refresh_counts_can_be_read_after_another_build(spark):
     assert sorted(r["table_name"] for r in sizes.collect()) == sorted((*SILVER_TABLES, *GOLD_TABLES))
 
 
+def test_reports_from_stored_tables_are_the_reports_themselves(spark):
+    base = data_dir("sf0.001")
+    rows = jobs.report_from_gold(spark, base).collect()
+    assert [r["report"] for r in rows] == sorted(r["report"] for r in rows)
+    for name in sorted({r["report"] for r in rows} | {"report_daily_conflicts", "report_weekly_mix", "report_lineage_trend", "report_daily_exposure"}):
+        alone = getattr(jobs, name)(spark, base)
+        own = [tuple(r[c] for c in alone.columns) for r in rows if r["report"] == name]
+        for a, b in zip(own, [tuple(r) for r in alone.collect()], strict=True):
+            assert a[:-1] == b[:-1] and (a[-1] == b[-1] or abs(a[-1] - b[-1]) < 1e-6 * abs(b[-1]))  # sums of doubles differ in their last bits
+    assert pipeline.stored_reports(spark).count() == len(rows)
+
+
 def test_upsert_holds_only_the_latest_input(spark):
     mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     pipeline.upsert_silver_master(spark, data_dir("odd")).count()
