@@ -87,9 +87,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every page to web archives, reads them back through the index and describes each record."""
-    pages = _table(spark, folder, "pages")
+    pages = number_rows(_table(spark, folder, "pages"))
     out = scratch_path(spark, "archives")
-    directory = warc.build_index(warc.write_archives(pages, out), out)
+    directory = warc.build_index(warc.write_archives(pages, out, row_key=ROW_KEY), out)
     return warc.read_archives(directory, out).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secmdm.llm.storage import open_folder, prepare_text_session, stored
+from secmdm.functions.groups import with_group_figures
+from secmdm.llm.storage import ROW_KEY, number_rows, open_folder, prepare_text_session, stored
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLOCK_LINES = 3000
@@ -52,15 +53,19 @@ def payload_digest(payload: bytes) -> str:
     return b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int, url: str | None, payload: bytes | None, digest: str, size: int, refers_to: int | None, when: str) -> bytes:
-    """One WARC record, its own gzip member. A revisit has no payload but names the record that has it."""
-    target = re.sub(r"[\r\n]+", " ", url or "")
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:uuid:{uuid5(NAMESPACE_URL, f'page:{page_id}')}>",
-            f"WARC-Date: {when}", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Page-ID: {page_id}", f"X-Payload-Length: {size}"]
-    if refers_to is not None:
-        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <urn:uuid:{uuid5(NAMESPACE_URL, f'page:{refers_to}')}>", f"X-Refers-To-Page-ID: {refers_to}"]
+def _record_id(row: int) -> str:
+    return f"<urn:uuid:{uuid5(NAMESPACE_URL, f'row:{row}')}>"
+
+
+def _record(row: int, page_id: int | None, url: str | None, payload: bytes, when: str, first: dict | None) -> bytes:
+    """One WARC record, its own gzip member. A revisit has no payload but names the record that has it: ``first``."""
+    target, size = re.sub(r"[\r\n]+", " ", url or ""), len(payload)
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if first else 'response'}", f"WARC-Record-ID: {_record_id(row)}", f"WARC-Date: {when}",
+            f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", f"X-Page-ID: {page_id}", f"X-Payload-Length: {size}"]
+    if first:
+        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: {_record_id(first['row'])}", f"X-Refers-To-Page-ID: {first['page_id']}"]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
-    body = http + (payload or b"")
+    body = http + (b"" if first else payload)
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     squeeze = zlib.compressobj(4, zlib.DEFLATED, 31)
     return squeeze.compress("\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n") + squeeze.flush()
@@ -74,20 +79,25 @@ def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[:int(headers["content-length"])].partition(b"\r\n\r\n")[2]
 
 
-def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0, row_key: str | None = None) -> DataFrame:
     """Writes a record per row of ``pages`` (``page_id``, ``url``, ``html``) under ``folder``; returns its captures.
 
     The captures are ``page_id, url, file, at, size``: where each record's gzip member lies. Of
     records with equal payloads of at least ``least_revisit`` bytes the one with the smallest page_id
-    is a response and the others revisit it. A null html is an empty payload. Of rows that repeat a
-    page_id with the same payload one more response is written each. An attempt that dies leaves a
-    file that no capture names.
+    is a response and the others revisit it; a null page_id comes last, and of rows that repeat a page_id
+    one is the response. A null html is an empty payload. ``row_key`` names a column of unique longs;
+    without it the pages are stored and numbered first. An attempt that dies leaves a file that no
+    capture names.
     """
     prepare_text_session(pages.sparkSession)
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    digests = stored(pages.select(F.col("page_id").cast("long").alias("page_id"), F.unhex(F.sha1(payload)).alias("sha"), F.octet_length(payload).cast("long").alias("bytes")), "payload-digests")
-    firsts = digests.where(F.col("bytes") >= least_revisit).groupBy("sha", "bytes").agg(F.min("page_id").alias("first"), F.count("*").alias("times")).where("times > 1")
-    repeats = stored(digests.join(firsts, ["sha", "bytes"]).where("page_id > first").select("page_id", "first", "sha").distinct(), "revisits")
+    if row_key is None:
+        pages, row_key = number_rows(stored(pages.select("page_id", "url", "html"), "pages")), ROW_KEY
+    rows = pages.select(F.col(row_key).alias("row"), F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
+    payload = F.col("html").cast("binary")
+    digests = stored(rows.select("row", "page_id", F.unhex(F.sha1(payload)).alias("sha"), F.octet_length(payload).alias("bytes")), "payload-digests")
+    first = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")).alias("first")
+    same = with_group_figures(digests.where(F.col("bytes") >= least_revisit), ["sha", "bytes"], first)
+    revisits = stored(same.where("row != first.row").select("row", "first"), "revisits")
     when = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,12 +106,11 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0) -> Dat
         try:
             for batch in batches:
                 places = []
-                for page_id, url, html, first in zip(*(c.to_pylist() for c in batch.columns)):
+                for page_id, url, row, html, first in zip(*(c.to_pylist() for c in batch.columns)):
                     if out is None:
                         store.create_dir(root, recursive=True)
                         out = store.open_output_stream(f"{root}/{name}", compression=None)
-                    body = (html or "").encode("utf-8")
-                    member = _record(page_id, url, None if first is not None else body, payload_digest(body), len(body), first, when)
+                    member = _record(row, page_id, url, html.encode("utf-8"), when, first)
                     out.write(member)
                     places.append((at, len(member)))
                     at += len(member)
@@ -113,10 +122,8 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0) -> Dat
             if out is not None:
                 out.close()
 
-    page = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.sha1(payload).alias("digest"))
-    linked = page.join(repeats.select(F.col("page_id").alias("of"), "first", F.lower(F.hex("sha")).alias("same")),
-                       (F.col("page_id") == F.col("of")) & (F.col("digest") == F.col("same")), "left")
-    return stored(linked.select("page_id", "url", "html", "first").mapInArrow(write, _ENTRY), "captures")
+    linked = rows.join(revisits, "row", "left")
+    return stored(linked.select("page_id", "url", "row", "html", "first").mapInArrow(write, _ENTRY), "captures")
 
 
 def build_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -169,6 +176,10 @@ def _read(store: fs.FileSystem, path: str, at: int, size: int) -> bytes:
         return f.read_at(size, at)
 
 
+def _number(header: str) -> int | None:
+    return None if header == "None" else int(header)
+
+
 def _lines(block: bytes) -> list[list[str]]:
     return [line.split("\t") for line in zlib.decompress(block, 31).decode().split("\n")]
 
@@ -212,8 +223,8 @@ def read_archives(directory: DataFrame, folder: str) -> DataFrame:
                 headers, payload = parse_record(files[file].read_at(size, at))
                 revisit = headers["warc-type"] == "revisit"
                 rows.append({
-                    "page_id": int(headers["x-page-id"]) if headers["x-page-id"] != "None" else None, "url": headers["warc-target-uri"], "record_type": headers["warc-type"],
-                    "refers_to": int(headers["x-refers-to-page-id"]) if revisit else None,
+                    "page_id": _number(headers["x-page-id"]), "url": headers["warc-target-uri"], "record_type": headers["warc-type"],
+                    "refers_to": _number(headers["x-refers-to-page-id"]) if revisit else None,
                     "payload_bytes": int(headers["x-payload-length"]) if revisit else len(payload),
                     "payload_digest": headers["warc-payload-digest"].removeprefix("sha1:") if revisit else payload_digest(payload),
                     "html": None if revisit else payload.decode("utf-8")})
