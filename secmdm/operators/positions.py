@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from secmdm.functions.cleanse import has_value
 from secmdm.operators.entities import HASH
 
 
@@ -61,3 +62,17 @@ def fund_lookthrough_exposure(positions: DataFrame, constituents: DataFrame) ->
     through = opened.select("date", "isin", nothing.alias("direct_usd"), (F.col("usd") * F.col("share")).alias("via_funds_usd"), F.lit(1).alias("funds"))
     return direct.unionByName(through).groupBy("date", "isin").agg(
         F.sum("direct_usd").alias("direct_usd"), F.sum("via_funds_usd").alias("via_funds_usd"), F.sum("funds").cast("bigint").alias("funds"))
+
+
+def exposure_by_golden_sector(positions: DataFrame, golden: DataFrame, overridden: DataFrame) -> DataFrame:
+    """Exposure by the sector that positions report and the one that their security has, overrides applied.
+
+    ``positions`` are linked to their entities; without one, region and golden sector are NULL. Positions are
+    added up per day, entity and sector before they meet the golden records.
+    """
+    sectors = golden.select("entity_id", "region").join(overridden.select("entity_id", F.upper(F.trim("sector_code")).alias("golden_sector")), "entity_id")
+    held = positions.groupBy("date", "entity_id", "sector_code").agg(F.count(F.lit(1)).alias("positions"), F.sum("exposure_usd").alias("usd"))
+    total = held.join(sectors, "entity_id", "left").groupBy("date", "region", "sector_code", "golden_sector").agg(
+        F.sum("positions").alias("positions"), F.coalesce(F.sum("usd"), F.lit(0.0)).alias("exposure_usd"))
+    differ = has_value("sector_code") & has_value("golden_sector") & (F.col("sector_code") != F.col("golden_sector"))
+    return total.withColumn("misclassified", F.coalesce(differ, F.lit(False)))

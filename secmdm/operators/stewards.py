@@ -83,3 +83,35 @@ def steward_throughput(comments: DataFrame, master: DataFrame) -> DataFrame:
     return comments.join(waits, "comment_id", "left").groupBy("user_id", "week_start").agg(
         F.count(F.lit(1)).alias("comments"), having("proposed"), having("approved"), having("rejected"), F.count("hours").alias("waits"),
         F.avg("hours").alias("mean_hours"), F.median("hours").alias("median_hours"))
+
+
+def steward_disputes(comments: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Attributes of a security for which stewards gave more than one new value, and which is in force.
+
+    Values are compared without case and outer spaces; comments without one are left out. The latest approved
+    comment is in force. A reversal is an approved comment with another value than the approved one before it:
+    they are counted within days first, then between days, so one security's comments are not one task's.
+    """
+    topic, order = ["entity_id", "attribute"], F.struct("comment_time", "comment_id")
+    records = crosswalk.where(F.col("entity_id").isNotNull()).select(HASH, "entity_id")
+    said = comments.where(F.trim("new_value") != "").join(records, HASH).select(
+        "entity_id", F.col("attribute_name").alias("attribute"), F.lower(F.trim("new_value")).alias("value"), "new_value", "comment_id", "comment_time", "user_id",
+        (F.col("approval_status") == "proposed").alias("proposed"), (F.col("is_approved") & F.col("comment_time").isNotNull()).alias("settled"))
+
+    by_value = said.groupBy(*topic, "value").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if("proposed").alias("proposed"),
+        F.max(F.when(F.col("settled"), F.struct("comment_time", "comment_id", "new_value"))).alias("latest"))
+    last = F.max(F.when(F.col("latest").isNotNull(), F.struct("latest", "proposed"))).alias("last")
+    disputed = by_value.groupBy(*topic).agg(
+        F.sort_array(F.collect_list("value")).alias("new_values"), F.sum("comments").alias("comments"), F.sum("proposed").alias("proposed"), last).where(F.size("new_values") > 1)
+    stewards = said.groupBy(*topic).agg(F.count_distinct("user_id").alias("stewards"))
+
+    trail = said.where("settled").withColumn("day", F.to_date("comment_time"))
+    in_day = Window.partitionBy(*topic, "day").orderBy("comment_time", "comment_id")
+    days = trail.withColumn("turned", F.col("value") != F.lag("value").over(in_day)).groupBy(*topic, "day").agg(
+        F.count_if("turned").alias("turns"), F.min_by("value", order).alias("opens"), F.max_by("value", order).alias("closes"))
+    overnight = F.col("opens") != F.lag("closes").over(Window.partitionBy(*topic).orderBy("day"))
+    reversals = days.withColumn("overnight", overnight).groupBy(*topic).agg((F.sum("turns") + F.count_if("overnight")).alias("reversals"))
+    return disputed.join(stewards, topic).join(reversals, topic, "left").select(
+        *topic, "new_values", "comments", "stewards", F.coalesce("reversals", F.lit(0)).alias("reversals"), F.col("last.latest.new_value").alias("in_force"),
+        F.col("last.latest.comment_id").alias("comment_id"), (F.col("proposed") - F.coalesce("last.proposed", F.lit(0))).alias("pending"))

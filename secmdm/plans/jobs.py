@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import in_range
 from secmdm.functions.cleanse import changelog_vendor
-from secmdm.operators import entities, exposure, history, incident, kpis, lineage, positions, profile, quality, reports, sampling, silver, stewards
+from secmdm.operators import entities, exposure, history, incident, kpis, lineage, positions, profile, publication, quality, reports, sampling, silver, stewards
 from secmdm.plans import pipeline
 from secmdm.plans.feeds import Feeds
 from secmdm.schemas import RAW_TABLES
@@ -299,15 +299,21 @@ def clamp_comment_times(spark: SparkSession, base: str) -> DataFrame:
 # Entities and golden records ----------------------------------------------------------------
 
 class _Entities:
-    def __init__(self, spark: SparkSession, base: str, min_shared: int = 2):
+    """The securities behind the deliveries; with ``before``, only what had arrived by then counts."""
+
+    def __init__(self, spark: SparkSession, base: str, min_shared: int = 2, before: str | None = None):
         self.f = Feeds(spark, base)
-        self.resolved = entities.resolve_entities(self.f.master, min_shared)
+        self.master, self.comments = self.f.master, self.f.comments
+        if before is not None:
+            cutoff = F.lit(before).cast("timestamp")
+            self.master, self.comments = self.master.where(F.col("ingest_time") < cutoff), self.comments.where(F.col("comment_time") < cutoff)
+        self.resolved = entities.resolve_entities(self.master, min_shared)
 
     @cached_property
     def attached(self) -> DataFrame:
         """Deliveries with their entity, written once for the several aggregates that read them."""
         checkpoint_root(self.f.spark)
-        deliveries = self.f.master.select(*entities.ATTACHED_COLUMNS)
+        deliveries = self.master.select(*entities.ATTACHED_COLUMNS)
         return entities.attach_entities(deliveries, self.resolved).checkpoint()
 
     @property
@@ -319,6 +325,15 @@ class _Entities:
         """For jobs that read the golden records more than once."""
         return self.golden.checkpoint()
 
+    @property
+    def overridden(self) -> DataFrame:
+        return entities.apply_overrides(self.stored_golden, self.attached, self.comments)
+
+    @property
+    def edition(self) -> DataFrame:
+        """The golden records as published, overrides applied."""
+        return publication.golden_edition(self.stored_golden, self.overridden)
+
     @cached_property
     def crosswalk(self) -> DataFrame:
         return entities.entity_crosswalk(self.f.master, self.resolved).checkpoint()
@@ -400,12 +415,39 @@ def suggest_entity_merges(spark: SparkSession, base: str) -> DataFrame:
     return history.suggest_entity_merges(e.resolved, e.stored_golden)
 
 
+def repair_identifiers(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the deliveries with repaired identifiers as a table of their own; the silver master stays as it is."""
+    e = _Entities(spark, base)
+    return _publish(e.f, publication.repair_identifiers(e.master, e.resolved, e.golden), "repaired_security_master")
+
+
+def ticker_migration_map(spark: SparkSession, base: str, change_time: str = "2025-08-19T00:00:00Z") -> DataFrame:
+    """Reads the deliveries that the feed itself calls Bloomberg's, before the master folds other vendors into it."""
+    e = _Entities(spark, base)
+    delivered = e.f.raw_master.where(F.lower(F.trim("vendor")) == "bloomberg")
+    return publication.ticker_migration_map(entities.attach_entities(silver.master_rows(delivered, e.f.rules), e.resolved), change_time)
+
+
+def publish_golden_master(spark: SparkSession, base: str, cutoff: str = pipeline.LOAD_CUTOFF) -> DataFrame:
+    """Writes the golden master under ids that survive reloads; returns what changed since the edition before ``cutoff``."""
+    now, then = _Entities(spark, base), _Entities(spark, base, before=cutoff)
+    carried = history.carry_entity_ids(then.resolved, now.resolved).checkpoint()
+    edition = now.edition.join(carried.select("entity_id", "master_id"), "entity_id").select("master_id", *publication.EDITION_COLUMNS)
+    published = _publish(now.f, edition, "published_golden_master")
+    return publication.edition_changes(then.edition.withColumnRenamed("entity_id", "master_id"), published, carried)
+
+
 # Positions and steward work -----------------------------------------------------------------
 
 def link_positions_to_entities(spark: SparkSession, base: str) -> DataFrame:
     return _Entities(spark, base).positions
 
 
+def exposure_by_golden_sector(spark: SparkSession, base: str) -> DataFrame:
+    e = _Entities(spark, base)
+    return positions.exposure_by_golden_sector(e.positions, e.stored_golden, e.overridden)
+
+
 def fund_lookthrough_exposure(spark: SparkSession, base: str) -> DataFrame:
     f = Feeds(spark, base)
     return positions.fund_lookthrough_exposure(f.positions, f.constituents)
@@ -421,6 +463,11 @@ def steward_review_queue(spark: SparkSession, base: str) -> DataFrame:
     return stewards.steward_review_queue(profile.latest_record_state(e.f.master), e.crosswalk, e.f.comments, e.positions.checkpoint())
 
 
+def steward_disputes(spark: SparkSession, base: str) -> DataFrame:
+    e = _Entities(spark, base)
+    return stewards.steward_disputes(e.comments, e.crosswalk)
+
+
 def steward_throughput(spark: SparkSession, base: str) -> DataFrame:
     f = Feeds(spark, base)
     return stewards.steward_throughput(f.comments, f.master)

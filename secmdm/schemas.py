@@ -97,5 +97,7 @@ TABLE_COMMENTS: dict[str, str] = {
     "gold_global_filters_bridge": "Value counts that feed the dashboard filters.",
     "golden_records": "One consolidated record per resolved security.",
     "golden_record_history": "Every golden value of each security with the days from and to which it held.",
+    "repaired_security_master": "Vendor deliveries with the identifiers of their security's golden record.",
+    "published_golden_master": "Golden records with steward overrides, under ids that survive reloads.",
     "entity_crosswalk": "Vendor records with their resolved security, main vendor and delivery times.",
 }

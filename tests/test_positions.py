@@ -78,6 +78,29 @@ def test_review_queue_ranks_disputed_securities_by_exposure(spark):
     assert got == [("E0", "issuer_name", ["Acme", "Acme Plc"], 3, 1, 5.001, 2), ("E1", "issuer_name", ["Bold", "Bolt"], 2, 0, 5.0, 2), ("E2", "issuer_name", ["Cora", "Core"], 2, 0, 9.0, 1)]
 
 
+def test_exposure_is_told_by_reported_and_golden_sector(spark):
+    held = spark.createDataFrame([(D[1], "E1", "T", 5.0), (D[1], "E2", "T", 2.0), (D[1], "E1", "X", None), (D[1], None, "T", 1.0), (D[1], "E3", "T", 4.0), (None, "E1", "", 3.0)],
+                                 "date date, entity_id string, sector_code string, exposure_usd double")
+    golden = spark.createDataFrame([("E1", "US"), ("E2", "US"), ("E3", None)], "entity_id string, region string")
+    decided = spark.createDataFrame([("E1", " t "), ("E2", "T"), ("E3", "")], "entity_id string, sector_code string")
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in positions.exposure_by_golden_sector(held, golden, decided).collect()}
+    assert got == {(D[1], "US", "T", "T"): (2, 7.0, False), (D[1], "US", "X", "T"): (1, 0.0, True), (D[1], None, "T", None): (1, 1.0, False),
+                   (D[1], None, "T", ""): (1, 4.0, False), (None, "US", "", "T"): (1, 3.0, False)}
+
+
+def test_disputes_follow_the_approved_values(spark):
+    at = [datetime(2025, 8, 20 + n // 3, 8 * (n % 3)) for n in range(12)]
+    said = [("H1", "A", "approved", at[0]), ("H2", " a", "approved", at[1]), ("H1", "B", "approved", at[2]), ("H1", "b ", "approved", at[3]), ("H2", "A", "approved", at[4]),
+            ("H1", "C", "approved", at[4]), ("H1", "c", "proposed", at[9]), ("H1", "D", "proposed", at[9]), ("H1", "E", "approved", None), ("H1", " ", "approved", at[11]),
+            ("H9", "Z", "approved", at[11]), ("H1", None, "approved", at[11])]
+    comments = [comment(f"{i:02}", record, "issuer_name", value, status, when, f"U{i % 3}") for i, (record, value, status, when) in enumerate(said)]
+    comments += [comment("20", "H1", "share_class", "x", "proposed", at[1]), comment("21", "H2", "share_class", "y", "rejected", at[1]),
+                 comment("22", "H1", "sector_code", "x", "approved", at[1]), comment("23", "H2", "sector_code", "X ", "rejected", at[1])]
+    crosswalk = spark.createDataFrame([("H1", "E1"), ("H2", "E1"), ("H9", None)], "source_record_hash string, entity_id string")
+    got = {r.attribute: tuple(r)[2:] for r in stewards.steward_disputes(spark.createDataFrame(comments, COMMENTS), crosswalk).collect()}
+    assert got == {"issuer_name": (["a", "b", "c", "d", "e"], 9, 3, 3, "C", "05", 1), "share_class": (["x", "y"], 2, 1, 0, None, None, 1)}
+
+
 def test_waits_run_from_the_latest_delivery_before_a_comment(spark):
     at = [datetime(2025, 8, 20, hour) for hour in range(24)]
     master = spark.createDataFrame([("H1", at[2]), ("H1", at[2]), ("H1", at[5]), ("H1", at[9]), ("H2", at[9]), (None, at[0]), ("H1", None)], "source_record_hash string, ingest_time timestamp")
