@@ -23,6 +23,12 @@ from secmdm.llm.storage import prepare_text_session
 WORD_BYTES = 24
 
 
+def stretches(word: str) -> list[bytes]:
+    """The bytes of a word as the network reads them; none if the word has no letter."""
+    raw = word.encode("utf-8") if any(map(str.isalpha, word)) else b""
+    return [raw[k:k + WORD_BYTES] for k in range(0, len(raw), WORD_BYTES)]
+
+
 def pad(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of words as a matrix of equal rows, and their lengths."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -138,8 +144,7 @@ class Labeller:
         if len(self.numbers) + len(words) > self.most:
             self.numbers.clear()
         first = len(self.numbers)
-        raw = [w.encode("utf-8") for w in words]
-        parts = [(i, r[k:k + WORD_BYTES]) for i, r in enumerate(raw) for k in range(0, len(r), WORD_BYTES)]
+        parts = [(i, stretch) for i, word in enumerate(words) for stretch in stretches(word)]
         parts.sort(key=lambda p: len(p[1]))
         self.sums[first:first + len(words)] = 0
         for k in range(0, len(parts), 2048):
@@ -177,14 +182,16 @@ class Labeller:
 def learn_languages(labelled: DataFrame, sample_rows: int = 4_000, words_each: int = 40_000) -> Network | None:
     """A network trained on about ``sample_rows`` of the rows (``doc_id``, ``text``, ``lang``), none without rows.
 
-    500 words are drawn from all over each text, and ``words_each`` of those for each language.
+    500 words are drawn from all over each text, and ``words_each`` of those for each language. Longer words,
+    such as sentences without spaces, are cut into pieces first, so what is collected is bounded by the sample.
     """
     known = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    drawn = F.slice(F.shuffle(F.split("text", r"\s+"), 11), 1, 500)
+    pieces = F.regexp_extract_all("text", F.lit(rf"(\S{{1,{WORD_BYTES}}})"), F.lit(1))
+    drawn = F.slice(F.shuffle(pieces, 11), 1, 500)
     sample = known.where(hashed_share(known, sample_rows)).select("lang", F.concat_ws(" ", drawn).alias("text")).toPandas()
     words: dict[str, Counter] = {}
     for lang, text in zip(sample["lang"], sample["text"]):
-        words.setdefault(lang, Counter()).update(w for w in text.split() if any(map(str.isalpha, w)))
+        words.setdefault(lang, Counter()).update(stretch for word in text.split() for stretch in stretches(word))
     words = {lang: count for lang, count in sorted(words.items()) if count}
     if not words:
         return None
@@ -193,7 +200,7 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 4_000, words_each: i
     for number, count in enumerate(words.values()):
         shares = np.array([*count.values()]) ** 0.75
         drawn = random.choice(np.array([*count], object), words_each, p=shares / shares.sum())
-        inputs += [w.encode("utf-8")[:WORD_BYTES] for w in drawn]
+        inputs += [*drawn]
         targets += [number] * words_each
     network = Network([*words])
     network.train(inputs, np.array(targets))

@@ -63,6 +63,26 @@ def test_languages_on_held_out_documents(spark, folder):
     assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in rows]) >= 0.97
 
 
+def test_pooling_is_the_mean_over_the_positions_of_words_with_letters():
+    network = language_id.Network(["a", "b", "c"])
+    texts = ["one two 22 !!! two", "x" * 60 + " é日本語" * 9, "12 %", "", "z"]
+    for got, text in zip(language_id.Labeller(network, words=12).pool(texts), texts):
+        places = []
+        for raw in (word.encode() for word in text.split() if any(map(str.isalpha, word))):
+            for k in range(0, len(raw), language_id.WORD_BYTES):
+                part = raw[k:k + language_id.WORD_BYTES]
+                places += [*network.label(*language_id.pad([part]))[0]]
+        assert got == pytest.approx(np.mean(places, axis=0) if places else np.zeros(3), abs=1e-5)
+
+
+def test_sentences_without_spaces_are_learned_beyond_their_beginning(spark):
+    random = np.random.default_rng(4)
+    rows = [(i, "の" * 24 + "".join(random.choice([*("かきくけこ", "さしすせそ")[i % 2]], 200)), "xy"[i % 2]) for i in range(40)]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs.where("doc_id < 10"), docs.where("doc_id >= 10")).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: "xy"[i % 2] for i in range(10)}
+
+
 def test_backpropagation_matches_numeric_slopes():
     random = np.random.default_rng(0)
     layer = language_id.Direction(4, random)
