@@ -103,6 +103,18 @@ def test_archives_round_trip_and_lookup(spark, tmp_path):
     assert index.find("http://nowhere.example.com/") == []
 
 
+def test_repeated_and_missing_page_ids_give_records_of_their_own(spark, tmp_path):
+    rows = [(1, "http://a.example/", "same"), (1, "http://a.example/", "same"), (1, "http://a.example/", "other"), (None, "http://a.example/", "same"), (None, None, "alone")]
+    folder = str(tmp_path / "archives")
+    directory = warc.build_index(warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder), folder)
+    got = [(r["page_id"], r["record_type"], r["refers_to"], r["html"]) for r in warc.read_archives(directory, folder).collect()]
+    assert sorted(got, key=str) == sorted([(1, "response", None, "same"), (1, "revisit", 1, None), (1, "response", None, "other"),
+                                           (None, "revisit", 1, None), (None, "response", None, "alone")], key=str)
+    headers = [h for h, _ in warc.CaptureIndex(directory, folder).find("http://a.example/")]
+    ids = {h["warc-record-id"]: h["warc-type"] for h in headers}
+    assert len(ids) == len(headers) == 4 and {ids[h["warc-refers-to"]] for h in headers if "warc-refers-to" in h} == {"response"}
+
+
 def test_url_keys_sort_by_reversed_host():
     assert warc.url_key("https://www.News.example.com:8080/A?b=C#d") == "com,example,news:8080)/a?b=c"
 
@@ -120,5 +132,5 @@ def test_pieces_without_ids_are_dealt_to_all_groups(spark):
 
 def test_words_that_differ_in_case_or_marks_are_encoded_as_the_library_does():
     encoder = TokenEncoder(open(vocabulary("word_bpe_49k.json"), encoding="utf-8").read())
-    for text in ("It's don'T!! 'll. É'S., Σ. ΑΣ, a'. 's' $$'s ''s A_b_ _ __. 3.5.", "<|endoftext|>. <|ENDOFTEXT|>, a<|endoftext|>?", "İstanbul! ÄÖ. e\u0301."):
+    for text in ("It's don'T!! 'll. É'S., Σ. ΑΣ, a'. 's' $$'s ''s A_b_ _ __. 3.5.", "<|endoftext|>. <|ENDOFTEXT|>, a<|endoftext|>?", "İstanbul! ÄÖ. İ. e\u0301. слово, ÉCOLE Straße?"):
         assert encoder.encode(text) == encoder._encode(text)
