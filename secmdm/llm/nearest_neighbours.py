@@ -266,8 +266,8 @@ def _compared(row: dict, space: Space, least: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _with_reached_cells(queries: DataFrame, blocks: DataFrame, space: Space) -> DataFrame:
-    """Query blocks with a score that each query's best are sure to reach, taken from one block of their own
-    cell, and a row for each cell that can hold better ones."""
+    """For each cell the queries that can have better ones in it, with a score that each query's best are sure
+    to reach, taken from one block of their own cell."""
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high = space.cells.boxes()
         for batch in batches:
@@ -277,12 +277,14 @@ def _with_reached_cells(queries: DataFrame, blocks: DataFrame, space: Space) ->
                 if row["units"] is not None:
                     least = _compared(row, space, least)[0][:, -1] - 1e-9  # the same product can differ in its last bits
                 near = box_distances(points, low, high) <= space.index.reach * (2 - 2 * least[:, None])
-                cells = np.flatnonzero(near.any(axis=0))
-                yield pa.RecordBatch.from_arrays([pa.array(cells), *[pa.array([x] * len(cells), kind) for x, kind in (
-                    (row["keys"], pa.list_(pa.binary())), (row["queries"], pa.binary()), (least.tobytes(), pa.binary()))]], names=["cell", "keys", "queries", "least"])
+                keys, vectors = pa.array(row["keys"], pa.binary()), space.matrix(row["queries"])
+                for cell in np.flatnonzero(near.any(axis=0)):
+                    going = np.flatnonzero(near[:, cell])
+                    yield pa.RecordBatch.from_arrays([pa.array([cell]), pa.array([keys.take(pa.array(going)).to_pylist()], pa.list_(pa.binary())), *[
+                        pa.array([x[going].tobytes()], pa.binary()) for x in (vectors, least)]], names=["cell", "keys", "queries", "least"])
 
     first = blocks.where("deal = 0").withColumnRenamed("cell", "home").drop("deal")
-    return queries.join(first, "home", "left").mapInArrow(bound, "cell long, keys array<binary>, queries binary, least binary")
+    return queries.join(first.hint("merge"), "home", "left").mapInArrow(bound, "cell long, keys array<binary>, queries binary, least binary")
 
 
 def nearest_neighbours(table: DataFrame, k: int = 5, every: int = 50, index: Index = Index(), vector: str = "embedding", vec_id: str = "vec_id") -> DataFrame:
@@ -317,8 +319,10 @@ def nearest_neighbours(table: DataFrame, k: int = 5, every: int = 50, index: Ind
                 yield pa.RecordBatch.from_arrays([pa.array(row["keys"], pa.binary()).take(pa.array(keys)), pa.array(ids[found]), pa.array(scores[found])], names=["key", "vec_id", "score"])
 
     with batch_rows(spark, BLOCKS_AT_ONCE):
-        reached = stored(_with_reached_cells(queries, blocks, space), "reached-cells")
-        found = stored(reached.join(blocks, "cell").mapInArrow(compare, "key binary, vec_id long, score double"), "candidates")
+        # Blocks meet in a shuffle. Their files can be much smaller than the rows, so a choice by file size could
+        # broadcast every query once for each cell that it reaches.
+        reached = _with_reached_cells(queries, blocks, space)
+        found = stored(reached.join(blocks.hint("merge"), "cell").mapInArrow(compare, "key binary, vec_id long, score double"), "candidates")
 
     best = [F.desc("score"), F.asc("vec_id")]
     answers = found.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*best))).where(F.col("rank") <= space.keep)

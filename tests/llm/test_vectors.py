@@ -8,6 +8,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from secmdm.llm import nearest_neighbours as search
 from secmdm.llm.nearest_neighbours import Index, nearest_neighbours
 from secmdm.llm.vector_codes import Coding, compress_vectors, hilbert_keys
 from secmdm.llm.whitening import fit_whitening, whiten
@@ -125,6 +126,18 @@ def test_neighbours_against_brute_force(spark, mixed):
     assert found / total >= 0.95 and len(got) == total
 
 
+def test_query_blocks_are_never_broadcast(spark, mixed, monkeypatch):
+    plans, store = {}, search.stored
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, label)
+
+    monkeypatch.setattr(search, "stored", watched)
+    nearest_neighbours(table(spark, mixed[0]), every=10, index=Index(block=64, leaf=8, sample=300, together=4))
+    assert "Join" in plans["candidates"] and "Broadcast" not in plans["candidates"]
+
+
 def test_neighbours_of_few_or_no_vectors(spark):
     assert nearest_neighbours(table(spark, [])).collect() == []
     assert nearest_neighbours(table(spark, [(0, None), (50, [0.0, 0.0])])).collect() == []
