@@ -13,15 +13,24 @@ from secmdm.rules import DEFAULT_RULES, Rules
 ATTRIBUTE = ("entity_id", "attribute")
 
 
+def _turns(states: DataFrame) -> DataFrame:
+    """The days of ``states`` (``entity_id, attribute, day, value``) whose value differs from the one before, NULL being a value."""
+    before = F.lag(F.struct("value")).over(Window.partitionBy(*ATTRIBUTE).orderBy("day"))
+    changed = F.col("_before").isNull() | ~F.col("_before.value").eqNullSafe(F.col("value"))
+    return states.withColumn("_before", before).where(changed).drop("_before")
+
+
 def _winners(attached: DataFrame, rules: Rules) -> DataFrame:
-    """``entity_id, attribute, day, value``: the golden value of each text attribute after the days on which it got a delivery.
+    """``entity_id, attribute, day, value``: the golden value of each text attribute from the days on which it changed.
 
     A value wins by most rows, best vendor, latest delivery and smallest text. With each delivery a value
     can only do better, so the winner of a day is the best standing that any value has reached until then.
+    Deliveries are dealt out by entity before their attributes are taken apart: no later step moves the many
+    rows that this gives.
     """
     pairs = [F.struct(F.lit(a).alias("attribute"), blank_as_null(F.col(a).cast("string")).alias("value")) for a in GOLDEN_ATTRS]
     shapes = attached.groupBy("entity_id", "date", *GOLDEN_ATTRS).agg(
-        F.count(F.lit(1)).alias("n"), F.min(vendor_rank(rules)).alias("rank"), F.max("ingest_time").alias("latest"))
+        F.count(F.lit(1)).alias("n"), F.min(vendor_rank(rules)).alias("rank"), F.max("ingest_time").alias("latest")).repartition("entity_id")
     daily = shapes.select("entity_id", F.col("date").alias("day"), "n", "rank", "latest", F.inline(F.array(*pairs))).where("value is not null")
     daily = daily.groupBy(*ATTRIBUTE, "value", "day").agg(F.sum("n").alias("n"), F.min("rank").alias("rank"), F.max("latest").alias("latest"))
     of_value = Window.partitionBy(*ATTRIBUTE, "value").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -29,7 +38,7 @@ def _winners(attached: DataFrame, rules: Rules) -> DataFrame:
                         (-F.unix_micros(F.max("latest").over(of_value))).alias("age"), "value")
     best = daily.select(*ATTRIBUTE, "day", standing.alias("standing")).groupBy(*ATTRIBUTE, "day").agg(F.min("standing").alias("standing"))
     so_far = Window.partitionBy(*ATTRIBUTE).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return best.select(*ATTRIBUTE, "day", F.min("standing").over(so_far)["value"].alias("value"))
+    return _turns(best.select(*ATTRIBUTE, "day", F.min("standing").over(so_far)["value"].alias("value")))
 
 
 def _majorities(attached: DataFrame) -> DataFrame:
@@ -44,7 +53,7 @@ def _majorities(attached: DataFrame) -> DataFrame:
         return F.when(yes + no > 0, (yes >= no).cast("string"))
 
     told = daily.select("entity_id", "day", *[value(f).alias(f) for f in flags])
-    return told.select("entity_id", "day", F.inline(F.array(*[F.struct(F.lit(f).alias("attribute"), F.col(f).alias("value")) for f in flags])))
+    return _turns(told.select("entity_id", "day", F.inline(F.array(*[F.struct(F.lit(f).alias("attribute"), F.col(f).alias("value")) for f in flags]))))
 
 
 def golden_record_history(attached: DataFrame, comments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -73,9 +82,7 @@ def golden_record_history(attached: DataFrame, comments: DataFrame, rules: Rules
     states = days.select(*ATTRIBUTE, "day", delivered.alias("delivered"), decision.alias("decided")).select(
         *ATTRIBUTE, "day", F.when(F.col("decided").isNotNull(), F.col("decided.value")).otherwise(F.col("delivered.value")).alias("value"),
         F.when(F.col("decided").isNotNull(), "override").otherwise("deliveries").alias("set_by"))
-    before = F.lag(F.struct("value")).over(in_order)
-    turns = states.withColumn("_before", before).where(F.col("_before").isNull() | ~F.col("_before.value").eqNullSafe(F.col("value")))
-    return turns.select(*ATTRIBUTE, "value", F.col("day").alias("valid_from"), F.date_sub(F.lead("day").over(in_order), 1).alias("valid_to"), "set_by")
+    return _turns(states).select(*ATTRIBUTE, "value", F.col("day").alias("valid_from"), F.date_sub(F.lead("day").over(in_order), 1).alias("valid_to"), "set_by")
 
 
 def carry_entity_ids(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 from random import Random
 
@@ -55,6 +56,14 @@ def test_history_is_what_each_day_gives_by_itself(spark):
     assert {r.set_by for r in runs} == {"override", "deliveries"}
 
 
+def test_history_moves_deliveries_not_their_single_attributes(spark):
+    deliveries, comments = _timeline(Random(5))
+    said = spark.createDataFrame(comments, "comment_id string, source_record_hash string, attribute_name string, new_value string, comment_time timestamp, is_approved boolean")
+    plan = history.golden_record_history(spark.createDataFrame(deliveries, ATTACHED), said)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(entity_id#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(entity_id#\d+, attribute#\d+, value#\d+", plan)
+
+
 TUPLES = "cusip string, isin string, sedol string, entity_id string, rows long"
 
 
