@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from table_checks import data_dir, same_rows, spark_rows
@@ -31,6 +33,19 @@ def test_operators_stay_in_the_jvm(spark):
         assert not any(node in plan for node in PYTHON_NODES), plan[:500]
 
 
+def test_daily_quality_copies_no_rows_to_count_distinct_values(spark):
+    columns = "date date, region string, sub_product string, isin string, cusip string, bloomberg_ticker string, vendor string, identifier_conflict_flag boolean, adr_mapping_issue_flag boolean"
+    day = (date(2025, 8, 1), "EMEA", "adr")
+    rows = [
+        (*day, "I1", "C1", "AB LN", "factset", True, False), (*day, "I1", "C2", "AB.LN", "bloomberg", True, False), (*day, "I1", "", "", None, False, True),
+        (*day, "I2", None, "CD", "factset", False, False), (*day, "I2", None, "", "bloomberg", False, False),
+        (*day, "I3", "C3", "EF", "factset", False, False), (*day, "I3", "C3", "GH", None, False, False),
+    ]
+    daily = quality.quality_daily(spark.createDataFrame(rows, columns))
+    assert "Expand" not in _plan(daily)
+    assert [tuple(r) for r in daily.collect()] == [(*day, 2, 3, 1)]
+
+
 def test_scans_read_only_the_needed_columns_and_push_filters(spark):
     raw = read_raw_table(spark, data_dir("sf0.001"), "raw_security_master_ingest")
     df = raw.where(F.col("vendor") == "FactSet").select("ingest_id", "vendor")
