@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from secmdm.functions.calendar import rows_of_dates
 from secmdm.operators import quality, silver
 from secmdm.operators.quality import K
 from secmdm.rules import DEFAULT_RULES, Rules
@@ -74,15 +75,13 @@ class MasterBatchWriter:
         ensure_database(spark, self.database)
         rows = silver.master_rows(batch, self.rules).withColumn("_batch", F.lit(batch_id).cast("long"))
         _overwrite_partitions(rows, self.database, self.rows_table, "date", "_batch")
-        touched = rows.select(F.col("date").alias("_d")).distinct()
         stored = spark.table(qualified(self.database, self.rows_table))
-        day_rows = stored.join(touched, stored.date.eqNullSafe(touched._d), "left_semi").drop("_batch")
+        day_rows = rows_of_dates(stored, rows).drop("_batch")
         rebuilt = silver.with_combo_counts(day_rows.select(*silver.MASTER_ROW_COLUMNS))
         _overwrite_partitions(rebuilt, self.database, self.silver_table, "date")
         if self.quality_table:
             silver_now = spark.table(qualified(self.database, self.silver_table))
-            days = silver_now.join(touched, silver_now.date.eqNullSafe(touched._d), "left_semi")
-            _overwrite_partitions(quality.quality_daily(days), self.database, self.quality_table, "date")
+            _overwrite_partitions(quality.quality_daily(rows_of_dates(silver_now, rows)), self.database, self.quality_table, "date")
 
 
 def start_silver_master_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,

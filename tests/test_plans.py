@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from table_checks import data_dir, same_rows, spark_rows
+from secmdm.functions.calendar import rows_of_dates
 from secmdm.operators import entities, exposure, incident, kpis, lineage, profile, quality, reports, silver
 from secmdm.plans.feeds import Feeds
 from secmdm.sources.raw import read_raw_table
@@ -46,6 +47,18 @@ def test_daily_quality_copies_no_rows_to_count_distinct_values(spark):
     assert [tuple(r) for r in daily.collect()] == [(*day, 2, 3, 1)]
 
 
+def test_stored_rows_meet_the_touched_dates_without_a_shuffle(spark):
+    rows = [(date(2025, 8, 1), 1), (date(2025, 8, 2), 2), (None, 3)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the arriving rows were many
+    try:
+        found = rows_of_dates(spark.createDataFrame(rows, "date date, n int"), spark.createDataFrame([rows[0], rows[0], rows[2]], "date date, x int"))
+        assert "BroadcastHashJoin" in _plan(found) and "SortMergeJoin" not in _plan(found)
+        assert sorted(r.n for r in found.collect()) == [1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_scans_read_only_the_needed_columns_and_push_filters(spark):
     raw = read_raw_table(spark, data_dir("sf0.001"), "raw_security_master_ingest")
     df = raw.where(F.col("vendor") == "FactSet").select("ingest_id", "vendor")
