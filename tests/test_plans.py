@@ -47,6 +47,11 @@ def test_daily_quality_copies_no_rows_to_count_distinct_values(spark):
     assert [tuple(r) for r in daily.collect()] == [(*day, 2, 3, 1)]
 
 
+def test_daily_quality_shuffles_identifiers_once(spark):
+    daily = quality.quality_daily(spark.createDataFrame([], "date date, region string, sub_product string, isin string, cusip string, bloomberg_ticker string, vendor string, identifier_conflict_flag boolean, adr_mapping_issue_flag boolean"))
+    assert _plan(daily).count("Exchange hashpartitioning") <= 2  # by identifier, then by daily key
+
+
 def test_stored_rows_meet_the_touched_dates_without_a_shuffle(spark):
     rows = [(date(2025, 8, 1), 1), (date(2025, 8, 2), 2), (None, 3)]
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
