@@ -42,6 +42,15 @@ def test_small_tables_land_as_one_file(spark):
     assert out[0].folder == "raw_security_master_ingest" and out[0].files_written == 1
 
 
+def test_part_files_take_over_whole_pieces_of_the_input(spark):
+    target = scratch_path(spark, "land-pieces")
+    df = spark.range(0, 600, 1, 6).select(F.col("id").cast("string").alias("ingest_id"), F.spark_partition_id().alias("piece"))
+    out = raw.land_raw_files(spark, {"security_master_ingest": df}, target, num_files=3).collect()
+    assert (out[0].rows_written, out[0].files_written) == (600, 3)
+    landed = spark.read.parquet(f"{target}/raw_security_master_ingest")
+    assert landed.select("piece", F.input_file_name()).distinct().count() == 6
+
+
 def test_register_creates_described_tables(spark):
     db = f"reg_{uuid.uuid4().hex[:8]}"
     counts = {r.table_name: r.row_count for r in catalog.register_raw_tables(spark, data_dir("sf0.001"), db).collect()}
