@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secmdm.functions.calendar import date_spine
+from secmdm.functions.calendar import date_spine, rows_of_dates
 from secmdm.operators import exposure, kpis, lineage, quality, silver
 from secmdm.operators.reports import all_reports, gold_vendor_changes
 from secmdm.rules import DEFAULT_RULES, Rules
 from secmdm.schemas import GOLD_TABLES, SILVER_TABLES
-from secmdm.session import checkpoint_root, partition_overwrite, prepare
+from secmdm.session import checkpoint_root, partition_overwrite, prepare, scratch_path
 from secmdm.sources.catalog import DEFAULT_DATABASE, qualified, replace_table
 from secmdm.sources.raw import read_raw_table
 
@@ -94,17 +94,20 @@ def merge_master(rows: DataFrame, database: str = DEFAULT_DATABASE, name: str =
     table = qualified(database, name)
     incoming = rows.dropDuplicates(["ingest_id"]).select(*silver.MASTER_ROW_COLUMNS)
     stored = spark.table(table)
-    ids = incoming.select(F.col("ingest_id").alias("_id"))
+    ids = rows.select(F.col("ingest_id").alias("_id"))
     replaced_dates = stored.join(ids, stored.ingest_id == ids._id, "left_semi").select("date")
-    touched = incoming.select("date").unionByName(replaced_dates).distinct().withColumnRenamed("date", "_d")
-    in_touched = stored.join(touched, stored.date.eqNullSafe(touched._d), "left_semi")
-    survivors = in_touched.join(ids, in_touched.ingest_id == ids._id, "left_anti").select(*silver.MASTER_ROW_COLUMNS)
-    rebuilt = silver.with_combo_counts(survivors.unionByName(incoming))
     checkpoint_root(spark)
-    rebuilt = rebuilt.checkpoint()
-    empty_dates = touched.join(rebuilt, touched._d.eqNullSafe(rebuilt.date), "left_anti")
+    touched = rows.select("date").unionByName(replaced_dates).distinct().checkpoint()
+    in_touched = rows_of_dates(stored, touched)
+    survivors = in_touched.join(ids, in_touched.ingest_id == ids._id, "left_anti").select(*silver.MASTER_ROW_COLUMNS)
+    # The table cannot be overwritten while it is read, so the rebuilt dates are stored apart first: as
+    # Parquet, which takes a fraction of the space of checkpointed rows.
+    apart = scratch_path(spark, "merge")
+    silver.with_combo_counts(survivors.unionByName(incoming)).write.parquet(apart)
+    rebuilt = spark.read.parquet(apart)
+    empty_dates = touched.join(rebuilt, touched.date.eqNullSafe(rebuilt.date), "left_anti")
     # Touched dates are bounded by the calendar, so listing the emptied ones is small.
-    emptied = [r["_d"] for r in empty_dates.collect()]
+    emptied = [r["date"] for r in empty_dates.collect()]
     with partition_overwrite(spark):
         rebuilt.select(*_table_order(spark, table)).write.insertInto(table, overwrite=True)
     for d in emptied:

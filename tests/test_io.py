@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import uuid
 
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from table_checks import data_dir, same_rows, spark_rows
 from secmdm.operators import silver
 from secmdm.plans import jobs, pipeline
 from secmdm.plans.feeds import Feeds
-from secmdm.schemas import RAW_TABLES
-from secmdm.session import scratch_path
+from secmdm.schemas import RAW_SCHEMAS, RAW_TABLES
+from secmdm.session import checkpoint_root, scratch_path
 from secmdm.sources import catalog, raw, validate
 
 
@@ -97,6 +98,20 @@ def test_upsert_equals_batch_build_and_is_idempotent(spark):
     same_rows(spark_rows(spark.table(table).select(*silver.MASTER_COLUMNS)), want)
 
 
+def test_merge_stores_the_rebuilt_dates_as_parquet(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(glob.glob(f"{root}/merge-*"))
+    db = f"apart_{uuid.uuid4().hex[:8]}"
+    schema = ", ".join(f"{c} {'boolean' if c in ('is_adr', 'is_etf') else 'string'}" for c in RAW_SCHEMAS["raw_security_master_ingest"].names)
+    # Made-up deliveries: two on one day, of which the second arrives later, and one on another day.
+    first, second, other = [(i, f"2025-08-0{day}T10:00:00.000Z", "FactSet", "X", "C", "I", "S", "", "N", "Common", False, False, "G", "US", "H")
+                            for i, day in (("A", 1), ("B", 1), ("C", 2))]
+    pipeline.load_master(silver.master_rows(spark.createDataFrame([first, other], schema)), db)
+    pipeline.merge_master(silver.master_rows(spark.createDataFrame([second], schema)), db)
+    (apart,) = set(glob.glob(f"{root}/merge-*")) - before
+    assert sorted((r.ingest_id, r.id_combo_cnt) for r in spark.read.parquet(apart).collect()) == [("A", 2), ("B", 2)]
+
+
 def test_merge_moves_a_row_to_a_new_date(spark):
     db = f"mv_{uuid.uuid4().hex[:8]}"
     schema = ("ingest_id string, ingest_time string, vendor string, symbol string, cusip string, isin string, "
