@@ -122,6 +122,11 @@ def attach_entities(master: DataFrame, entities: DataFrame, how: str = "inner")
     return rows.join(ent, "_tk", how).drop("_tk")
 
 
+def first_dates(master: DataFrame) -> DataFrame:
+    """The earliest date of each identifier tuple: all that ``first_seen`` needs of the deliveries."""
+    return master.groupBy(*ID_FIELDS).agg(F.min("date").alias("date"))
+
+
 def vendor_rank(rules: Rules) -> F.Column:
     rank = F.lit(len(rules.vendor_priority))
     for i, v in reversed(list(enumerate(rules.vendor_priority))):

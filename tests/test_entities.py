@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from table_checks import data_dir
 from secmdm.operators import entities
+from secmdm.operators.sampling import global_positions
 from secmdm.plans.feeds import Feeds
 
 MASTER_COLS = ("ingest_id", "ingest_time", "vendor", "cusip", "isin", "sedol", "issuer_name", "share_class",
@@ -104,3 +107,25 @@ def test_overrides_take_latest_approved_comment(spark):
     r = entities.apply_overrides(golden, attached, comments).collect()[0]
     assert r.sector_code == "GSX-8" and r.is_adr is True and r.issuer_name == "Acme"
     assert r.overridden == ["is_adr", "sector_code"]
+
+
+def test_new_entities_are_dated_by_one_row_of_each_tuple(spark):
+    # Made-up identifiers: two tuples of one security, and many deliveries of the first.
+    days = [date(2025, 9, n) for n in range(1, 21)]
+    rows = [("C1", "I1", "S1", d) for d in days] + [("C1", "I1", "S2", date(2025, 8, 3)), (None, "", None, days[0]), ("C2", "I2", "S3", None)]
+    master = spark.createDataFrame(rows, "cusip string, isin string, sedol string, date date")
+    first = entities.first_dates(master)
+    assert first.count() == 4
+    seen = entities.first_seen(entities.attach_entities(first, entities.resolve_entities(master)))
+    assert {tuple(r) for r in seen.collect()} == {("C1|I1|S1", date(2025, 8, 3)), ("C2|I2|S3", None)}
+
+
+def test_numbering_few_rows_takes_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        numbered = global_positions(spark.range(500).withColumn("key", -F.col("id")), [F.col("key")]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert all(r.position == 499 - r.id for r in numbered)
+    assert len({r.task for r in numbered}) <= spark.sparkContext.defaultParallelism
