@@ -52,6 +52,17 @@ def test_daily_quality_shuffles_identifiers_once(spark):
     assert _plan(daily).count("Exchange hashpartitioning") <= 2  # by identifier, then by daily key
 
 
+def test_discordant_groups_copy_no_rows(spark):
+    day = date(2025, 8, 1)
+    rows = [  # made-up identifiers
+        (day, "A", "common", "C1", "I1", ""), (day, "A", "common", "C1", "I2", None), (day, "B", "common", "C2", "I3", ""), (day, "B", "common", "C2", "", "S1"),
+        (None, None, "adr", None, None, "S1"), (None, None, "adr", None, None, "S2"), (None, None, "adr", None, None, "S2"), (day, None, "adr", None, None, "S3"),
+    ]
+    found = quality.discordant_groups(spark.createDataFrame(rows, "date date, issuer_name string, share_class string, cusip string, isin string, sedol string"))
+    assert "Generate" not in _plan(found)
+    assert sorted(map(tuple, found.collect()), key=repr) == [(None, None, "adr"), (day, "A", "common")]
+
+
 def test_stored_rows_meet_the_touched_dates_without_a_shuffle(spark):
     rows = [(date(2025, 8, 1), 1), (date(2025, 8, 2), 2), (None, 3)]
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
