@@ -14,7 +14,7 @@ from __future__ import annotations
 from datetime import timedelta
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from secmdm.functions.cleanse import blank_as_null, has_value
@@ -127,6 +127,15 @@ def first_dates(master: DataFrame) -> DataFrame:
     return master.groupBy(*ID_FIELDS).agg(F.min("date").alias("date"))
 
 
+def merge_deliveries(master: DataFrame) -> DataFrame:
+    """Deliveries that differ in their time at most as one row: how many there are, and the latest time.
+
+    Golden records, their lineage and overrides give the same from these rows as from the deliveries.
+    """
+    return master.groupBy("vendor", "is_adr", "is_etf", HASH, *GOLDEN_ATTRS).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.max("ingest_time").alias("ingest_time"))
+
+
 def vendor_rank(rules: Rules) -> F.Column:
     rank = F.lit(len(rules.vendor_priority))
     for i, v in reversed(list(enumerate(rules.vendor_priority))):
@@ -139,11 +148,17 @@ def golden_records(attached: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
     Per attribute: the value on most rows; ties to the value whose best vendor ranks first,
     then to the latest delivery, then to the smallest value.  Deliveries that agree on all
-    attributes are merged before the attributes are taken apart.
+    attributes are merged before the attributes are taken apart.  ``attached`` holds deliveries, or
+    rows of ``merge_deliveries``.
     """
+    n = F.col("deliveries") if "deliveries" in attached.columns else F.lit(1)
+
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, n).otherwise(0))
+
     pairs = [F.struct(F.lit(a).alias("attr"), blank_as_null(F.col(a).cast("string")).alias("value")) for a in GOLDEN_ATTRS]
     shapes = attached.groupBy("entity_id", *GOLDEN_ATTRS).agg(
-        F.count(F.lit(1)).alias("n"), F.min(vendor_rank(rules)).alias("vr"), F.max("ingest_time").alias("t")
+        F.sum(n).alias("n"), F.min(vendor_rank(rules)).alias("vr"), F.max("ingest_time").alias("t")
     )
     long = shapes.select("entity_id", "n", "vr", "t", F.explode(F.array(*pairs)).alias("p"))
     per_value = long.where(F.col("p.value").isNotNull()).groupBy("entity_id", "p.attr", "p.value").agg(
@@ -155,9 +170,9 @@ def golden_records(attached: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
     wide = chosen.groupBy("entity_id").pivot("attr", list(GOLDEN_ATTRS)).agg(F.first("best.value"))
     flags = attached.groupBy("entity_id").agg(
-        F.count_if(F.col("is_adr")).alias("adr_t"), F.count_if(~F.col("is_adr")).alias("adr_f"),
-        F.count_if(F.col("is_etf")).alias("etf_t"), F.count_if(~F.col("is_etf")).alias("etf_f"),
-        F.count(F.lit(1)).alias("source_rows"),
+        rows_where(F.col("is_adr")).alias("adr_t"), rows_where(~F.col("is_adr")).alias("adr_f"),
+        rows_where(F.col("is_etf")).alias("etf_t"), rows_where(~F.col("is_etf")).alias("etf_f"),
+        F.sum(n).alias("source_rows"),
         F.count_distinct("vendor").alias("vendors"),
         F.count_distinct(HASH).alias("records"),
     )
@@ -279,17 +294,25 @@ def entity_crosswalk(master: DataFrame, entities: DataFrame) -> DataFrame:
     """One row per vendor record: its security, main vendor, first and last delivery.
 
     The security is that of most deliveries of the record, and so is the vendor; ties go to the
-    smallest. A record whose deliveries carry no identifier has no security.
+    smallest. A record whose deliveries carry no identifier has no security. Deliveries of a record with the
+    same vendor and identifiers are merged before they meet their security.
     """
-    rows = attach_entities(master.where(F.col(HASH).isNotNull()), entities, "left")
-    return rows.groupBy(HASH).agg(
-        F.mode("entity_id", True).alias("entity_id"),
-        F.count_distinct("entity_id").alias("entities"),
-        F.mode("vendor", True).alias("vendor"),
-        F.min("ingest_time").alias("first_delivery"),
-        F.max("ingest_time").alias("last_delivery"),
-        F.count_distinct("ingest_id").alias("deliveries"),
-    )
+    recorded = master.where(F.col(HASH).isNotNull())
+    shapes = recorded.groupBy(HASH, "vendor", *ID_FIELDS).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ingest_time").alias("first"), F.max("ingest_time").alias("last"))
+    parts = attach_entities(shapes, entities, "left").groupBy(HASH, "entity_id", "vendor").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+
+    def most(column: str) -> F.Column:
+        return F.min(F.when(F.col(column).isNotNull(), F.struct(-F.col(f"_{column}_rows"), column)))[column].alias(column)
+
+    for column in ("entity_id", "vendor"):
+        parts = parts.withColumn(f"_{column}_rows", F.sum("n").over(Window.partitionBy(HASH, column)))
+    found = parts.groupBy(HASH).agg(
+        most("entity_id"), F.count_distinct("entity_id").alias("entities"), most("vendor"),
+        F.min("first").alias("first_delivery"), F.max("last").alias("last_delivery"))
+    deliveries = recorded.groupBy(HASH).agg(F.count_distinct("ingest_id").alias("deliveries"))
+    return found.join(deliveries, HASH, "left")
 
 
 def vendor_accuracy(golden: DataFrame, attached: DataFrame, vendor: str = "vendor") -> DataFrame:

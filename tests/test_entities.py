@@ -90,6 +90,19 @@ def test_golden_record_ties_follow_vendor_then_recency(spark):
     assert (r.source_rows, r.vendors, r.records) == (4, 2, 2)
 
 
+def test_merged_deliveries_give_the_same_golden_records(spark):
+    t1, t2 = datetime(2025, 8, 1), datetime(2025, 9, 1)
+    # Made-up deliveries: the older name comes more often, a flag is tied, a time is missing.
+    old = ("factset", "C1", "I1", "S1", "Acme", "common", "GSX-1", "US", True, None, "H1")
+    new = ("bloomberg", "C1", "I1", "", "Acme Inc", "common", "GSX-2", "US", False, None, None)
+    m = _master(spark, [("1", t1, *old), ("2", t2, *old), ("3", None, *old), ("4", t2, *new), ("5", t1, *new), ("6", t1, *new[:-1], "H2")])
+    resolved, merged = entities.resolve_entities(m), entities.merge_deliveries(m)
+    assert merged.count() == 3
+    got = entities.golden_records(entities.attach_entities(merged, resolved)).collect()
+    assert got == entities.golden_records(entities.attach_entities(m, resolved)).collect()
+    assert (got[0].source_rows, got[0].vendors, got[0].records, got[0].is_adr, got[0].is_etf) == (6, 2, 2, True, None)
+
+
 def test_overrides_take_latest_approved_comment(spark):
     t = datetime(2025, 8, 1)
     # Made-up delivery and steward comments.
