@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from secmdm.functions.groups import with_group_figures
 from secmdm.operators.entities import HASH, LINEAGE_ATTRS, OVERRIDE_ATTRS, override_comments, record_entities
 from secmdm.operators.sampling import global_positions
+from secmdm.session import checkpoint_root
 
 
 def override_reporting_effect(golden: DataFrame, attached: DataFrame, comments: DataFrame, positions: DataFrame) -> DataFrame:
@@ -51,7 +52,9 @@ def steward_review_queue(states: DataFrame, crosswalk: DataFrame, comments: Data
     disputed = values.groupBy("entity_id", "attribute").agg(F.sort_array(F.collect_set("value")).alias("candidate_values")).where(F.size("candidate_values") > 1)
     said = comments.join(records, HASH).groupBy("entity_id", F.col("attribute_name").alias("attribute")).agg(
         F.count_if("is_approved").alias("approved"), F.count_if(F.col("approval_status") == "proposed").alias("pending"))
-    open_rows = disputed.join(said, ["entity_id", "attribute"], "left").where("coalesce(approved, 0) = 0")
+    checkpoint_root(states.sparkSession)
+    # Read twice, for the ranks and for the result: stored, so that the latest states are found once.
+    open_rows = disputed.join(said, ["entity_id", "attribute"], "left").where("coalesce(approved, 0) = 0").checkpoint()
 
     latest = positions.agg(F.max("date").alias("latest"))
     recent = positions.join(F.broadcast(latest), F.col("date") > F.date_sub("latest", days))  # one row

@@ -74,7 +74,9 @@ def test_review_queue_ranks_disputed_securities_by_exposure(spark):
     crosswalk = spark.createDataFrame([(f"H{i}", f"E{i // 2}") for i in range(8)] + [("H99", "E0")], "source_record_hash string, entity_id string")
     comments = spark.createDataFrame([comment("1", "H0", "sector_code", "T", "approved", None), comment("2", "H99", "issuer_name", "T", "proposed", None)], COMMENTS)
     held = spark.createDataFrame([("E0", D[30], 5.001), ("E1", D[30], 5.0), ("E2", D[30], 9.0), ("E0", D[0], 99.0), ("E3", D[30], 99.0)], "entity_id string, date date, exposure_usd double")
-    got = sorted(tuple(r) for r in stewards.steward_review_queue(states, crosswalk, comments, held).collect())
+    queue = stewards.steward_review_queue(states, crosswalk, comments, held)
+    assert "collect_set" not in queue._jdf.queryExecution().optimizedPlan().toString()  # disputes are found once and stored
+    got = sorted(tuple(r) for r in queue.collect())
     assert got == [("E0", "issuer_name", ["Acme", "Acme Plc"], 3, 1, 5.001, 2), ("E1", "issuer_name", ["Bold", "Bolt"], 2, 0, 5.0, 2), ("E2", "issuer_name", ["Cora", "Core"], 2, 0, 9.0, 1)]
 
 
