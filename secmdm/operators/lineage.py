@@ -2,12 +2,12 @@
 
 A record (``source_record_hash``) has lineage when a steward approved a comment on it, or
 when two or more vendors delivered it.  Master rows are first reduced to one row per cell
-and record, so the join to the lineage key set moves distinct records, not deliveries.
+and record, so what is shuffled to find its vendors and comments are distinct records, not deliveries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from secmdm.functions.calendar import date_range
@@ -45,9 +45,9 @@ def lineage_completeness(
     """Dense daily percentage of records with lineage per date, region and sub-product.
 
     ``denominator='rows'`` divides by deliveries, so repeats lower the value; ``'records'``
-    divides by distinct records.  Cells without data read 0.00.  The master is reduced once
-    to (cell, record, vendor) counts; the multi-vendor test, the cell statistics and the
-    region and sub-product sets all read that one aggregate, so the master is scanned once.
+    divides by distinct records.  Cells without data read 0.00.  The master is scanned once
+    and reduced to (cell, record, vendor) counts, which are then dealt out by record: the
+    multi-vendor test, the approved comments and the cell figures need no further shuffle of them.
 
     ``record_key`` names the master column that identifies a record (the vendor record hash
     by default).  With another key, such as a resolved entity id, ``record_map`` maps each
@@ -55,16 +55,11 @@ def lineage_completeness(
     then means two or more vendors for the key.
     """
     spark = master.sparkSession
-    key_col = F.col(record_key)
-    # One row per (cell, record, vendor): far smaller than the deliveries, and read three
-    # times below (multi-vendor test, cell statistics, region and sub-product sets), each
-    # needing different columns, so it is materialised once in the shared checkpoint folder
-    # rather than re-derived from the master by each reader.
-    checkpoint_root(spark)
-    base = master.groupBy(*K, key_col.alias("_rec"), "vendor").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    # A NULL key never counts (``with_lineage`` tests it) and cells outside the calendar never
-    # meet the scaffold, so ``base`` needs no filters.
-    multi = base.groupBy("_rec").agg(F.count_distinct("vendor").alias("_v")).where(F.col("_v") >= 2).select("_rec")
+    base = master.groupBy(*K, F.col(record_key).alias("_rec"), "vendor").agg(F.count(F.lit(1)).alias("n"))
+    # Dealt out by record for the window, the counts stay where they are for all steps up to the cells.
+    record = Window.partitionBy("_rec")
+    several = F.coalesce(F.min("vendor").over(record) != F.max("vendor").over(record), F.lit(False))
+    per_record = base.withColumn("_several", several).groupBy(*K, "_rec", "_several").agg(F.sum("n").alias("n"))
     approved = approved_records(comments)
     if record_key != HASH:
         if record_map is None:
@@ -72,20 +67,21 @@ def lineage_completeness(
         approved = approved.join(record_map.select(HASH, F.col(record_key).alias("_rec")), HASH).select("_rec")
     else:
         approved = approved.select(F.col(HASH).alias("_rec"))
-    lineage_set = approved.union(multi).distinct().select(F.struct("_rec").alias("_h"), F.lit(True).alias("_has"))
-    per_record = base.groupBy(*K, "_rec").agg(F.sum("n").alias("n"))
-    marked = per_record.withColumn("_h", F.struct("_rec")).join(lineage_set, "_h", "left")
-    with_lineage = F.count_if(F.col("_has") & F.col("_rec").isNotNull())
+    marked = per_record.join(approved.distinct().withColumn("_approved", F.lit(True)), "_rec", "left")
+    # A NULL key never counts, and cells outside the calendar never meet the scaffold.
+    with_lineage = F.count_if((F.col("_several") | F.col("_approved").isNotNull()) & F.col("_rec").isNotNull())
     if denominator == "rows":
         total = F.sum("n")
     elif denominator == "records":
         total = F.count_if(F.col("_rec").isNotNull())
     else:
         raise ValueError(f"denominator must be 'rows' or 'records', not {denominator!r}")
+    # A few rows for each day, read three times below: for the regions, the sub-products and the figures.
+    checkpoint_root(spark)
+    found = marked.groupBy(*K).agg(total.alias("total"), with_lineage.alias("with_lineage")).checkpoint()
     key = F.struct(*[F.col(k) for k in K])
-    stats = marked.groupBy(*K).agg(total.alias("total"), with_lineage.alias("with_lineage")).select(
-        key.alias("_k"), "total", "with_lineage")
-    cells = scaffold(spark, base, rules).withColumn("_k", key)
+    stats = found.select(key.alias("_k"), "total", "with_lineage")
+    cells = scaffold(spark, found, rules).withColumn("_k", key)
     out = cells.join(stats, "_k", "left")
     pct = F.expr("CAST(COALESCE(ROUND(try_divide(100.0 * with_lineage, total), 2), 0) AS DECIMAL(27,2))")
     return out.select(*K, pct.alias("lineage_completeness_pct"))

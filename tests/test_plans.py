@@ -10,6 +10,7 @@ from table_checks import data_dir, same_rows, spark_rows
 from secmdm.functions.calendar import rows_of_dates
 from secmdm.operators import entities, exposure, incident, kpis, lineage, profile, quality, reports, silver
 from secmdm.plans.feeds import Feeds
+from secmdm.schemas import RAW_SCHEMAS
 from secmdm.sources.raw import read_raw_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -63,6 +64,36 @@ def test_discordant_groups_copy_no_rows(spark):
     assert sorted(map(tuple, found.collect()), key=repr) == [(None, None, "adr"), (day, "A", "common")]
 
 
+def test_repeat_counts_do_not_sort_the_deliveries(spark):
+    """Single deliveries, NULL keys included, count one without a partner in the join."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the repeated groups were many
+    try:
+        times = ["2025-08-20T09:00:00.000Z", "2025-08-20T10:00:00.000Z", "2025-08-21T09:00:00.000Z", "NaT", "NaT"]
+        raw = spark.createDataFrame([(str(i), t) for i, t in enumerate(times)], "ingest_id string, ingest_time string")  # made-up deliveries
+        absent = {c: F.lit(None).cast("string") for c in RAW_SCHEMAS["raw_security_master_ingest"].names if c not in raw.columns}
+        master = silver.silver_security_master(raw.withColumns(absent))
+        assert "SortMergeJoin" not in _plan(master)
+        got = {r.ingest_id: (r.id_combo_cnt, r.identifier_conflict_flag, r.sub_product) for r in master.collect()}
+        assert got == {i: (1 if i == "2" else 2, i != "2", "shareclass") for i in "01234"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_lineage_stores_cells_and_not_records(spark):
+    day = date(2025, 8, 1)
+    rows = [  # made-up records: R1 has two vendors on different days, R2 a comment, R3 and the missing key neither
+        (day, "US", "etf", "R1", "factset"), (date(2025, 8, 2), "US", "etf", "R1", "bloomberg"), (day, "US", "etf", "R2", "factset"),
+        (day, "US", "etf", "R3", "factset"), (day, "US", "etf", None, "factset"), (day, "US", "etf", None, "bloomberg"),
+    ]
+    master = spark.createDataFrame(rows, "date date, region string, sub_product string, source_record_hash string, vendor string")
+    comments = spark.createDataFrame([("R2", True), ("R2", True), ("R3", False), (None, True)], "source_record_hash string, is_approved boolean")
+    found = lineage.lineage_completeness(master, comments)
+    assert "_rec" not in _plan(found) and "vendor" not in _plan(found)
+    got = {r.date.day: float(r.lineage_completeness_pct) for r in found.where("month(date) = 8 and lineage_completeness_pct > 0").collect()}
+    assert got == {1: 40.0, 2: 100.0}
+
+
 def test_stored_rows_meet_the_touched_dates_without_a_shuffle(spark):
     rows = [(date(2025, 8, 1), 1), (date(2025, 8, 2), 2), (None, 3)]
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -112,6 +112,12 @@ def test_a_hot_issuer_day_is_split_over_tasks(spark):
         assert counted.collect()[0][0] == 30_000
         final = counted._jdf.queryExecution().toString()
         assert "skew=true" in final[final.index("Final Plan"):final.index("Initial Plan")]
+        flags = {"is_adr", "is_etf", "adr_mapping_issue_flag"}
+        filled = {c: F.lit(False) if c in flags else F.col("notes") for c in silver.MASTER_ROW_COLUMNS if c not in rows.columns}
+        master = silver.with_combo_counts(rows.withColumns(filled)).agg(F.max("id_combo_cnt"), F.max(F.hash("isin", "id_combo_cnt")))
+        assert master.collect()[0][0] == 30_000
+        final = master._jdf.queryExecution().toString()
+        assert "skew=true" in final[final.index("Final Plan"):final.index("Initial Plan")]
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
